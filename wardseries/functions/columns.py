@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch() -> Column:
+    """The wall-clock epoch 1970-01-01 00:00:00 as ``timestamp_ntz``."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -67,8 +71,8 @@ def bucket_start(c, seconds: int) -> Column:
 
 def floor_to(c, seconds: int) -> Column:
     """Arithmetic form of ``bucket_start``, usable several times in one projection."""
-    whole = F.floor(interval_seconds(_col(c) - EPOCH) / F.lit(seconds)) * F.lit(seconds)
-    return EPOCH + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), whole.cast("decimal(18,6)"))
+    whole = F.floor(interval_seconds(_col(c) - epoch()) / F.lit(seconds)) * F.lit(seconds)
+    return epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), whole.cast("decimal(18,6)"))
 
 
 def interval_seconds(iv) -> Column:
@@ -91,7 +95,7 @@ def seconds_between(start, end) -> Column:
 
 def chunk_index(c, seconds: int) -> Column:
     """Index of the clock-aligned chunk of ``seconds`` holding ``c`` (0 at the epoch)."""
-    return F.floor(interval_seconds(_col(c) - EPOCH) / F.lit(seconds)).cast("long")
+    return F.floor(interval_seconds(_col(c) - epoch()) / F.lit(seconds)).cast("long")
 
 
 def add_seconds(c, seconds) -> Column:

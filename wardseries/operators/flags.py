@@ -23,16 +23,18 @@ def shift(df: DataFrame, column: str, k: int, entity: str, time: str, chunk_seco
 
 
 def flag_nearby(df: DataFrame, signal: str, threshold: float, before: int, after: int, flag: str,
-                entity: str, time: str, chunk_seconds: int) -> DataFrame:
+                entity: str, time: str, chunk_seconds: int, index: str | None = None) -> DataFrame:
     """Add ``flag``: true when ``signal > threshold`` on the row or within ``before`` rows
     before or ``after`` rows after it, counting rows of the same entity in time order.
 
     Rows are counted, not time steps, so the frame reaches across gaps. A
-    missing signal compares false, so the flag is never NULL.
+    missing signal compares false, so the flag is never NULL. With ``index``
+    set, the 0-based row position within the entity is kept under that name.
     """
     indexed = row_index(df.withColumn("_ex", exceeds(signal, threshold)), entity, time, chunk_seconds)
     frame = {flag: lambda w: F.max("_ex").over(w.rowsBetween(-before, after))}
-    return halo_window(indexed, entity, "_idx", max(before, after, 1), frame).drop("_idx", "_ex")
+    out = halo_window(indexed, entity, "_idx", max(before, after, 1), frame).drop("_ex")
+    return out.withColumnRenamed("_idx", index) if index else out.drop("_idx")
 
 
 def flagged_rows(df: DataFrame, flag: str) -> DataFrame:

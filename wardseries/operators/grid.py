@@ -94,6 +94,16 @@ def densify(means: DataFrame, entity: str, time: str, grid: GridSpec, spans: Dat
     return keys.join(means, on=[entity, time], how="left")
 
 
+def kept_observations(observations: DataFrame, roster: DataFrame | None, spec: SourceSpec,
+                      roster_spec: RosterSpec = RosterSpec()) -> DataFrame:
+    """Rows that feed a grid: entity and time present, valid value, listed variable, roster entity."""
+    kept = keep_variables(drop_missing(observations, spec.value), spec.variables, spec.variable)
+    kept = kept.where(F.col(spec.entity).isNotNull() & F.col(spec.time).isNotNull())
+    if roster is not None:
+        kept = restrict_to_roster(kept, roster, spec.entity, roster_spec)
+    return kept
+
+
 def regularise(observations: DataFrame, roster: DataFrame | None, spec: SourceSpec,
                grid: GridSpec = GridSpec(), roster_spec: RosterSpec = RosterSpec()) -> DataFrame:
     """Long observations to one row per entity per bucket, one mean column per variable.
@@ -103,9 +113,7 @@ def regularise(observations: DataFrame, roster: DataFrame | None, spec: SourceSp
     bucket with a kept row. Entities with no kept row produce no rows.
     Columns: entity, time (bucket start), then the variables in configured order.
     """
-    kept = keep_variables(drop_missing(observations, spec.value), spec.variables, spec.variable)
-    if roster is not None:
-        kept = restrict_to_roster(kept, roster, spec.entity, roster_spec)
+    kept = kept_observations(observations, roster, spec, roster_spec)
     means = bucket_means(kept, spec, grid)
     dense = densify(means, spec.entity, spec.time, grid, entity_spans(kept, spec.entity, spec.time, grid))
     return dense.select(spec.entity, spec.time, *[F.col(c) for c in spec.columns])

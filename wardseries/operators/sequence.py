@@ -22,19 +22,19 @@ from wardseries.functions.columns import chunk_index
 
 
 def row_index(df: DataFrame, entity: str | None, time: str, chunk_seconds: int,
-              index: str = "_idx") -> DataFrame:
+              index: str = "_idx", tiebreak: tuple[str, ...] = ()) -> DataFrame:
     """Add ``index``: the 0-based position of each row within its entity, ordered by ``time``.
 
-    ``time`` must be unique within an entity. With ``entity`` None the whole
-    table is numbered. Rows are numbered inside (entity, chunk) partitions;
-    per-chunk row counts (one row per entity and chunk) give each chunk its
-    offset through a running sum over chunks.
+    ``time`` (then ``tiebreak``) must order rows uniquely within an entity. With
+    ``entity`` None the whole table is numbered. Rows are numbered inside
+    (entity, chunk) partitions; per-chunk row counts (one row per entity and
+    chunk) give each chunk its offset through a running sum over chunks.
     """
     keys = [entity] if entity else []
     chunk = "_rchunk"
     with_chunk = df.withColumn(chunk, chunk_index(time, chunk_seconds))
     local = with_chunk.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys, chunk).orderBy(time)) - 1)
+        "_local", F.row_number().over(Window.partitionBy(*keys, chunk).orderBy(time, *tiebreak)) - 1)
     counts = with_chunk.groupBy(*keys, chunk).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -64,7 +64,8 @@ def halo_window(df: DataFrame, entity: str, index: str, reach: int,
         F.when(pos < reach, F.struct((block - 1).alias("_blk"), F.lit(True).alias("_halo"))),
         F.when(pos >= block_rows - reach, F.struct((block + 1).alias("_blk"), F.lit(True).alias("_halo"))),
     ))
-    spread = df.withColumn("_t", F.explode(targets)).select("*", "_t._blk", "_t._halo").drop("_t")
+    spread = (df.withColumn("_halo_target", F.explode(targets))
+                .select("*", "_halo_target._blk", "_halo_target._halo").drop("_halo_target"))
     w = Window.partitionBy(entity, "_blk").orderBy(index)
     out = spread.select("*", *[fn(w).alias(name) for name, fn in columns.items()])
     return out.where(~F.col("_halo")).drop("_blk", "_halo")

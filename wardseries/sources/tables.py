@@ -64,21 +64,21 @@ def read_catalogue(spark: SparkSession, root: str, name: str = "variablerefs") -
     return read_table(spark, table_path(root, name), schemas.VARIABLEREFS)
 
 
-def long_rows(df: DataFrame, source: str, time: str) -> DataFrame:
-    """One observation table in the common long layout, NaN values as NULL."""
+def long_rows(df: DataFrame, source: str, time: str, nan_as_null: bool = True) -> DataFrame:
+    """One observation table in the common long layout, NaN values as NULL unless asked otherwise."""
     return df.select(
         F.lit(source).alias("Source"),
         F.col("PatientID"),
         F.col(time).alias("Time"),
         F.col("VariableID"),
-        nan_to_null(F.col("Value")).alias("Value"),
+        (nan_to_null(F.col("Value")) if nan_as_null else F.col("Value")).alias("Value"),
         F.col("Entertime"),
         F.col("Status"),
     )
 
 
 def read_long(spark: SparkSession, root: str, tables: tuple[str, ...] = tuple(schemas.OBSERVATION_TABLES),
-              columns: tuple[str, ...] | None = None) -> DataFrame:
+              columns: tuple[str, ...] | None = None, nan_as_null: bool = True) -> DataFrame:
     """All rows of the observation tables as one long table.
 
     Columns: Source (table name), PatientID, Time (the table's measured time),
@@ -90,7 +90,7 @@ def read_long(spark: SparkSession, root: str, tables: tuple[str, ...] = tuple(sc
         time = schemas.TIME_COLUMNS[name]
         raw = read_observations(spark, root, name,
                                 tuple(c for c in schemas.OBSERVATION_TABLES[name] if c != "StringValue"))
-        part = long_rows(raw, name, time)
+        part = long_rows(raw, name, time, nan_as_null)
         if columns is not None:
             part = part.select(*columns)
         parts.append(part)
