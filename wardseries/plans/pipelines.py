@@ -57,14 +57,20 @@ def merge_grids(grids: list[tuple[DataFrame, str]], concepts: tuple[ConceptSpec,
 
 
 def source_grids(spark: SparkSession, root: str, grid: GridSpec = presets.GRID,
-                 sources: tuple[SourceSpec, ...] = presets.SOURCES) -> list[tuple[DataFrame, str]]:
-    roster = read_roster(spark, root)
+                 sources: tuple[SourceSpec, ...] = presets.SOURCES,
+                 roster: DataFrame | None = None) -> list[tuple[DataFrame, str]]:
+    """The regularised grid of each source, paired with its time column name."""
+    roster = read_roster(spark, root) if roster is None else roster
     return [(regularise_source(spark, root, s, grid, roster), s.time) for s in sources]
 
 
-def merge_sources(spark: SparkSession, root: str, grid: GridSpec = presets.GRID) -> DataFrame:
-    """The four per-minute grids aligned per patient and minute, plus SpO2, etCO2 and Temp."""
-    return merge_grids(source_grids(spark, root, grid), presets.CONCEPTS, "PatientID", grid.time)
+def merge_sources(spark: SparkSession, root: str, grid: GridSpec = presets.GRID,
+                  roster: DataFrame | None = None) -> DataFrame:
+    """The four per-minute grids aligned per patient and minute, plus SpO2, etCO2 and Temp.
+
+    ``roster`` restricts the patients (default: the stored roster).
+    """
+    return merge_grids(source_grids(spark, root, grid, roster=roster), presets.CONCEPTS, "PatientID", grid.time)
 
 
 def merged_sample(spark: SparkSession, root: str, merged: DataFrame | None = None,

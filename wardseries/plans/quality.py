@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardseries.functions.columns import is_valid, seconds_between
 from wardseries.operators.entities import distinct_roster
+from wardseries.sources.sinks import write_table
 from wardseries.sources.tables import read_catalogue, read_long, read_roster
 
 LONG_COLUMNS = ("Source", "PatientID", "Time", "VariableID", "Value", "Entertime", "Status")
@@ -189,8 +190,8 @@ def write_validated(spark: SparkSession, root: str, clean_path: str, quarantine_
     so clean plus quarantined rows always equal the input rows.
     """
     checked = with_reasons(read_long(spark, root), read_roster(spark, root), read_catalogue(spark, root))
-    checked.where(F.col("Reason").isNull()).drop("Reason").write.mode(mode).parquet(clean_path)
-    checked.where(F.col("Reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
+    write_table(checked.where(F.col("Reason").isNull()).drop("Reason"), clean_path, mode)
+    write_table(checked.where(F.col("Reason").isNotNull()), quarantine_path, mode)
 
 
 def latest_reading_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -230,8 +231,7 @@ def dedupe_exact_rows(spark: SparkSession, root: str) -> DataFrame:
 def write_deduplicated(spark: SparkSession, root: str, target: str, mode: str = "errorifexists") -> None:
     """Write each observation table without exact repeats, all columns kept, to ``target/<name>.parquet``."""
     for name in ("monvals", "dervals", "labres", "observrec"):
-        spark.read.parquet(f"{root}/{name}.parquet").dropDuplicates().write.mode(mode).parquet(
-            f"{target}/{name}.parquet")
+        write_table(spark.read.parquet(f"{root}/{name}.parquet").dropDuplicates(), f"{target}/{name}.parquet", mode)
 
 
 def hot_patients_topk(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -15,9 +15,18 @@ from wardseries.operators.entities import sample_entities
 from wardseries.specs import RosterSpec
 
 
+WRITE_MODES = ("errorifexists", "append", "ignore")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "zstd",
                 partition_by: tuple[str, ...] = ()) -> None:
-    """Write any DataFrame as Parquet."""
+    """Write any DataFrame as Parquet.
+
+    ``mode`` is one of errorifexists (the default), append or ignore; writers
+    never remove existing files, so overwrite is refused.
+    """
+    if mode not in WRITE_MODES:
+        raise ValueError(f"write mode must be one of {WRITE_MODES}")
     writer = df.write.mode(mode).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,0 +1,107 @@
+"""An entity store: a Parquet series table whose entities can be added or replaced.
+
+Rows are hash-bucketed by entity (``EntityBucket``) and written in
+generations: every write puts new files under ``data/gen=<id>/`` and then
+appends manifest rows (bucket, generation, add or replace) under ``manifest/``.
+A bucket's live generations are its last ``replace`` and every ``add`` after
+it. Readers join the small live set against the partition columns, so Spark
+prunes the other generations' files.
+
+Nothing is ever deleted or overwritten: replacing entities writes their
+buckets anew and marks the old generations of those buckets dead; files of
+untouched buckets are never rewritten. A write that fails before its manifest
+rows are appended leaves only invisible files, so it can simply be run again.
+There is no directory per entity, so the file count stays bounded.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+BUCKET = "EntityBucket"
+GEN = "gen"
+DEFAULT_BUCKETS = 64
+MANIFEST_SCHEMA = f"seq bigint, {GEN} string, {BUCKET} int, op string"
+
+
+def bucket_of(entity: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(entity)), F.lit(buckets)).cast("int")
+
+
+def _layout(df: DataFrame, entity: str, time_col: str, buckets: int) -> DataFrame:
+    return (df.withColumn(BUCKET, bucket_of(entity, buckets))
+              .repartitionByRange(BUCKET, entity, time_col)
+              .sortWithinPartitions(BUCKET, entity, time_col))
+
+
+def store_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds an entity store with at least one committed write."""
+    try:
+        spark.read.parquet(f"{path}/manifest").schema
+        return True
+    except Exception:
+        return False
+
+
+def _commit(spark: SparkSession, path: str, gen: str, buckets: DataFrame, op: str) -> None:
+    entries = buckets.select(F.lit(time.time_ns()).cast("bigint").alias("seq"), F.lit(gen).alias(GEN),
+                             F.col(BUCKET).cast("int").alias(BUCKET), F.lit(op).alias("op"))
+    entries.coalesce(1).write.mode("append").parquet(f"{path}/manifest")
+
+
+def _write_generation(df: DataFrame, path: str, entity: str, time_col: str, buckets: int) -> str:
+    gen = "g" + uuid.uuid4().hex
+    _layout(df, entity, time_col, buckets).write.partitionBy(BUCKET).parquet(f"{path}/data/{GEN}={gen}")
+    return gen
+
+
+def write_store(df: DataFrame, path: str, entity: str, time_col: str, append: bool = False,
+                buckets: int = DEFAULT_BUCKETS) -> None:
+    """Create an entity store from ``df``, or with ``append`` add new entities' rows to one.
+
+    Creating refuses an existing store. Appending assumes the entities are not
+    in the store yet; use ``replace_entities`` for entities that are.
+    """
+    spark = df.sparkSession
+    if not append and store_exists(spark, path):
+        raise ValueError(f"{path} already holds an entity store")
+    gen = _write_generation(df, path, entity, time_col, buckets)
+    written = spark.read.parquet(f"{path}/data/{GEN}={gen}").select(BUCKET).distinct()
+    _commit(spark, path, gen, written, "add")
+
+
+def live_generations(spark: SparkSession, path: str) -> DataFrame:
+    """(gen, bucket) pairs currently visible: each bucket's last replace and the adds after it."""
+    manifest = spark.read.parquet(f"{path}/manifest")
+    last_replace = F.max(F.when(F.col("op") == "replace", F.col("seq"))).over(Window.partitionBy(BUCKET))
+    return (manifest.withColumn("_since", F.coalesce(last_replace, F.lit(-1)))
+                    .where(F.col("seq") >= F.col("_since"))
+                    .select(GEN, BUCKET))
+
+
+def read_store(spark: SparkSession, path: str, with_bucket: bool = False) -> DataFrame:
+    """The live rows of an entity store, without the bucket column unless asked for."""
+    data = spark.read.parquet(f"{path}/data")
+    rows = data.join(F.broadcast(live_generations(spark, path)), on=[GEN, BUCKET], how="left_semi").drop(GEN)
+    return rows if with_bucket else rows.drop(BUCKET)
+
+
+def replace_entities(spark: SparkSession, path: str, rows: DataFrame, entities: DataFrame, entity: str,
+                     time_col: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Make ``rows`` the complete rows of every entity listed in ``entities``.
+
+    The buckets holding those entities are written as a new generation (their
+    other entities' rows copied unchanged) and marked as replacing the old
+    ones; an entity listed without rows disappears. Other buckets are untouched.
+    """
+    touched = entities.select(bucket_of(entity, buckets).alias(BUCKET)).distinct()
+    current = read_store(spark, path, with_bucket=True)
+    kept = (current.join(touched, on=BUCKET, how="left_semi")
+                   .join(entities.select(entity), on=entity, how="left_anti")
+                   .drop(BUCKET))
+    gen = _write_generation(kept.unionByName(rows.select(*kept.columns)), path, entity, time_col, buckets)
+    _commit(spark, path, gen, touched, "replace")
