@@ -93,9 +93,20 @@ def seconds_between(start, end) -> Column:
     return interval_seconds(_col(end) - _col(start)).cast("double")
 
 
+def epoch_whole_seconds(c) -> Column:
+    """Whole wall-clock seconds since 1970-01-01 00:00:00, from integer date and time fields.
+
+    Date and hour/minute/second fields of a ``timestamp_ntz`` never involve the
+    session time zone, and integer arithmetic keeps this cheap on hot paths.
+    """
+    c = _col(c)
+    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
 def chunk_index(c, seconds: int) -> Column:
-    """Index of the clock-aligned chunk of ``seconds`` holding ``c`` (0 at the epoch)."""
-    return F.floor(interval_seconds(_col(c) - epoch()) / F.lit(seconds)).cast("long")
+    """Index of the clock-aligned chunk of ``seconds`` (a whole number) holding ``c``; 0 at the epoch."""
+    return F.floor(epoch_whole_seconds(c) / F.lit(seconds)).cast("long")
 
 
 def add_seconds(c, seconds) -> Column:

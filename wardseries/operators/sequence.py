@@ -32,13 +32,16 @@ def row_index(df: DataFrame, entity: str | None, time: str, chunk_seconds: int,
     """
     keys = [entity] if entity else []
     chunk = "_rchunk"
-    with_chunk = df.withColumn(chunk, chunk_index(time, chunk_seconds))
-    local = with_chunk.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys, chunk).orderBy(time, *tiebreak)) - 1)
-    counts = with_chunk.groupBy(*keys, chunk).agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy(*keys, chunk)
+    local = (df.withColumn(chunk, chunk_index(time, chunk_seconds))
+               .withColumn("_local", F.row_number().over(within.orderBy(time, *tiebreak)) - 1)
+               .withColumn("_n", F.count(F.lit(1)).over(within)))
+    # The per-chunk counts come from the same shuffle as the numbering, so
+    # Spark reuses that exchange instead of reading the input a second time.
+    counts = local.groupBy(*keys, chunk).agg(F.max("_n").alias("_n"))
     before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, on=[*keys, chunk])
+    return (local.drop("_n").join(offsets, on=[*keys, chunk])
                  .withColumn(index, (F.col("_offset") + F.col("_local")).cast("long"))
                  .drop("_offset", "_local", chunk))
 

@@ -15,6 +15,7 @@ from wardseries.operators.combine import add_concepts, align
 from wardseries.operators.entities import admitted_after, keep_entities_with, restrict_to_roster, sample_entities
 from wardseries.operators.flags import flag_nearby, keep_any_present
 from wardseries.operators.grid import regularise
+from wardseries.session import materialize
 from wardseries.sources.tables import read_observations, read_roster
 from wardseries.specs import CohortSpec, ConceptSpec, GridSpec, RosterSpec, SourceSpec
 
@@ -88,8 +89,10 @@ def with_flags(merged: DataFrame, spec: CohortSpec, entity: str, time: str, grid
 
 def ventilation_flags(spark: SparkSession, root: str, merged: DataFrame | None = None) -> DataFrame:
     """Every merged row with etCO2 and the flag for etCO2 > 1 within three rows, all roster patients."""
-    merged = merge_sources(spark, root) if merged is None else merged
     spec = presets.COHORT
+    if merged is None:
+        # Flagging reads its input twice; write the three columns once rather than merge twice.
+        merged = materialize(merge_sources(spark, root).select("PatientID", "DateTime", spec.signal))
     return (with_flags(merged.select("PatientID", "DateTime", spec.signal), spec, "PatientID", "DateTime",
                        presets.GRID)
             .select("PatientID", "DateTime", spec.signal, spec.flag))
@@ -106,9 +109,11 @@ def cohort(merged: DataFrame, roster: DataFrame, spec: CohortSpec, entity: str,
     eligible = admitted_after(roster, spec.cutoff, roster_spec)
     needed = [c for c in dict.fromkeys([entity, time, spec.signal, *spec.key_columns, *spec.export_columns])
               if c != spec.flag]
-    rows = restrict_to_roster(merged.select(*needed), eligible, entity, roster_spec)
+    # Flagging and the whole-entity test each read their input twice, so both
+    # inputs are written once instead of recomputing the merge four times.
+    rows = materialize(restrict_to_roster(merged.select(*needed), eligible, entity, roster_spec))
     flagged = with_flags(rows, spec, entity, time, grid)
-    kept = keep_any_present(flagged, spec.key_columns)
+    kept = materialize(keep_any_present(flagged, spec.key_columns))
     return keep_entities_with(kept, spec.flag, entity).select(*spec.export_columns)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -23,3 +23,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint folder for this run's intermediate data."""
     return f"{checkpoint_root(spark)}/wardseries/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once under the checkpoint folder and continue from the written copy.
+
+    For plans that read one intermediate result twice, such as numbering rows
+    and counting them per chunk, or testing entities and then exporting their
+    rows. Without it Spark recomputes the whole lineage (every source grid and
+    the merge) for each read, because pruned branches never share an exchange.
+    The copy is reliable: a lost executor re-reads it instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
