@@ -1,8 +1,15 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables.
+
+Small results are compared in memory with a float tolerance. Results too large
+for one process (dense minute grids over multi-year stays) are written to
+Parquet by Spark and compared inside DuckDB as multisets, with doubles rounded,
+so the whole result is checked without collecting it.
+"""
 
 from __future__ import annotations
 
 import os
+import tempfile
 
 import duckdb
 import numpy as np
@@ -76,5 +83,46 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rel: float
             assert not bad, f"column {c}: {len(bad)} values differ, first at {bad[0]}: {xs[bad[0]]} != {ys[bad[0]]}"
 
 
-def check(spark_df, root: str, sql: str, **kw) -> None:
-    assert_frames_match(spark_df.toPandas(), run_sql(root, sql), **kw)
+IN_MEMORY_ROWS = 2_000_000
+
+
+def _normalised_select(con: duckdb.DuckDBPyConnection, relation: str, float_digits: int) -> str:
+    cols = []
+    for name, kind, *_ in con.execute(f"DESCRIBE {relation}").fetchall():
+        q = '"' + name.replace('"', '""') + '"'
+        kind = kind.upper()
+        if kind in ("DOUBLE", "FLOAT", "REAL") or kind.startswith("DECIMAL"):
+            cols.append(f"round(CAST({q} AS DOUBLE), {float_digits}) AS {q}")
+        elif kind in ("TINYINT", "SMALLINT", "INTEGER", "BIGINT", "HUGEINT", "UTINYINT", "USMALLINT",
+                      "UINTEGER", "UBIGINT"):
+            cols.append(f"CAST({q} AS DOUBLE) AS {q}")
+        elif kind.startswith("TIMESTAMP") or kind == "DATE":
+            cols.append(f"CAST({q} AS TIMESTAMP) AS {q}")
+        else:
+            cols.append(q)
+    return f"SELECT {', '.join(cols)} FROM {relation}"
+
+
+def check(spark_df, root: str, sql: str, float_digits: int = 6, **kw) -> None:
+    scratch = tempfile.mkdtemp(prefix="wardseries-check-")
+    actual_path = os.path.join(scratch, "actual")
+    spark_df.write.parquet(actual_path)
+    con = connect(root)
+    con.execute(f"SET temp_directory = '{os.path.join(scratch, 'spill')}'")
+    con.execute(f"CREATE VIEW actual AS SELECT * FROM read_parquet('{actual_path}/*.parquet')")
+    con.execute(f"CREATE VIEW expected AS {sql}")
+    actual_cols = [r[0] for r in con.execute("DESCRIBE actual").fetchall()]
+    expected_cols = [r[0] for r in con.execute("DESCRIBE expected").fetchall()]
+    assert actual_cols == expected_cols, (actual_cols, expected_cols)
+    n_actual = con.execute("SELECT count(*) FROM actual").fetchone()[0]
+    if n_actual <= IN_MEMORY_ROWS:
+        assert_frames_match(con.execute("SELECT * FROM actual").fetch_df(),
+                            con.execute("SELECT * FROM expected").fetch_df(), float_digits=float_digits, **kw)
+        return
+    n_expected = con.execute("SELECT count(*) FROM expected").fetchone()[0]
+    assert n_actual == n_expected, f"row count {n_actual} != {n_expected}"
+    a = _normalised_select(con, "actual", float_digits)
+    e = _normalised_select(con, "expected", float_digits)
+    extra = con.execute(f"SELECT count(*) FROM ({a} EXCEPT ALL {e})").fetchone()[0]
+    missing = con.execute(f"SELECT count(*) FROM ({e} EXCEPT ALL {a})").fetchone()[0]
+    assert extra == 0 and missing == 0, f"{extra} rows only in the result, {missing} only in the SQL"
