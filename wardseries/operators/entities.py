@@ -37,6 +37,11 @@ def admitted_after(roster: DataFrame, cutoff: str, spec: RosterSpec = RosterSpec
     return roster.where(F.col(spec.admitted) > F.lit(cutoff).cast("timestamp_ntz"))
 
 
+def sampled_roster(roster: DataFrame, stride: int, spec: RosterSpec = RosterSpec()) -> DataFrame:
+    """Roster rows at positions stride, 2*stride, ...; the choice depends on the position only."""
+    return roster.where((F.col(spec.position) > 0) & (F.col(spec.position) % stride == 0))
+
+
 def sample_entities(df: DataFrame, roster: DataFrame, stride: int, entity: str = "PatientID",
                     spec: RosterSpec = RosterSpec()) -> DataFrame:
     """All rows of every ``stride``-th roster entity by stored position (stride, 2*stride, ...).
@@ -44,8 +49,7 @@ def sample_entities(df: DataFrame, roster: DataFrame, stride: int, entity: str =
     The choice depends on the position only; entities without rows keep their
     position but add nothing.
     """
-    chosen = roster.where((F.col(spec.position) > 0) & (F.col(spec.position) % stride == 0))
-    return restrict_to_roster(df, chosen, entity, spec)
+    return restrict_to_roster(df, sampled_roster(roster, stride, spec), entity, spec)
 
 
 def keep_entities_with(df: DataFrame, flag: str, entity: str = "PatientID") -> DataFrame:

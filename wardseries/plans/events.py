@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardseries import presets
-from wardseries.operators.entities import sample_entities
+from wardseries.operators.entities import admitted_after, sampled_roster
 from wardseries.operators.grid import regularise
 from wardseries.plans.pipelines import cohort, merge_grids
 from wardseries.sources import schemas
@@ -38,22 +38,34 @@ def events_hourly_grid(spark: SparkSession, root: str) -> DataFrame:
     return regularise(read_events(spark, root), None, presets.EVENT_ALL, presets.EVENT_GRID)
 
 
-def events_merge_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Four hourly event-type grids per customer, aligned, with the activity concept."""
+def events_merge_hourly(spark: SparkSession, root: str, roster: DataFrame | None = None) -> DataFrame:
+    """Four hourly event-type grids per customer, aligned, with the activity concept.
+
+    ``roster`` restricts the customers (default: every customer).
+    """
     events = read_events(spark, root)
-    roster = customer_roster(spark, root)
+    roster = customer_roster(spark, root) if roster is None else roster
     grids = [(regularise(events, roster, s, presets.EVENT_GRID, presets.EVENT_ROSTER), s.time)
              for s in presets.EVENT_SOURCES]
     return merge_grids(grids, presets.EVENT_CONCEPTS, "user_id", "ts")
 
 
 def events_merged_sample(spark: SparkSession, root: str) -> DataFrame:
-    """All merged hourly rows of every fifth customer by roster position."""
-    return sample_entities(events_merge_hourly(spark, root), customer_roster(spark, root),
-                           presets.EVENT_SAMPLE_STRIDE, "user_id", presets.EVENT_ROSTER)
+    """All merged hourly rows of every fifth customer by roster position.
+
+    The customers are chosen before their events are regularised, since each
+    customer's merged rows depend on their own events only.
+    """
+    chosen = sampled_roster(customer_roster(spark, root), presets.EVENT_SAMPLE_STRIDE, presets.EVENT_ROSTER)
+    return events_merge_hourly(spark, root, chosen)
 
 
 def events_cohort(spark: SparkSession, root: str) -> DataFrame:
-    """Customers first ordering after 1995-03-01 with high activity: key rows flagged near activity > 100."""
-    return cohort(events_merge_hourly(spark, root), customer_roster(spark, root), presets.EVENT_COHORT,
+    """Customers first ordering after 1995-03-01 with high activity: key rows flagged near activity > 100.
+
+    Only customers past the cutoff are regularised and merged.
+    """
+    roster = customer_roster(spark, root)
+    eligible = admitted_after(roster, presets.EVENT_COHORT.cutoff, presets.EVENT_ROSTER)
+    return cohort(events_merge_hourly(spark, root, eligible), roster, presets.EVENT_COHORT,
                   "user_id", "ts", presets.EVENT_GRID, presets.EVENT_ROSTER)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wardseries import presets
 from wardseries.operators.combine import add_concepts, align
-from wardseries.operators.entities import admitted_after, keep_entities_with, restrict_to_roster, sample_entities
+from wardseries.operators.entities import (admitted_after, keep_entities_with, restrict_to_roster, sample_entities,
+                                          sampled_roster)
 from wardseries.operators.flags import flag_nearby, keep_any_present
 from wardseries.operators.grid import regularise
 from wardseries.session import materialize
@@ -76,9 +77,17 @@ def merge_sources(spark: SparkSession, root: str, grid: GridSpec = presets.GRID,
 
 def merged_sample(spark: SparkSession, root: str, merged: DataFrame | None = None,
                   stride: int = presets.SAMPLE_STRIDE) -> DataFrame:
-    """All merged rows of every ``stride``-th roster patient by stored position."""
-    merged = merge_sources(spark, root) if merged is None else merged
-    return sample_entities(merged, read_roster(spark, root), stride, "PatientID", presets.ROSTER)
+    """All merged rows of every ``stride``-th roster patient by stored position.
+
+    Without a merged table, the sampled patients are chosen first and only
+    their readings are regularised and merged: each patient's merged rows
+    depend on that patient's readings alone, so this is the same result for a
+    ``stride``-th of the work.
+    """
+    roster = read_roster(spark, root)
+    if merged is None:
+        return merge_sources(spark, root, roster=sampled_roster(roster, stride, presets.ROSTER))
+    return sample_entities(merged, roster, stride, "PatientID", presets.ROSTER)
 
 
 def with_flags(merged: DataFrame, spec: CohortSpec, entity: str, time: str, grid: GridSpec) -> DataFrame:
@@ -118,7 +127,12 @@ def cohort(merged: DataFrame, roster: DataFrame, spec: CohortSpec, entity: str,
 
 
 def ventilation_cohort(spark: SparkSession, root: str, merged: DataFrame | None = None) -> DataFrame:
-    """Key measurements of patients admitted after 2008 with evidence of mechanical ventilation."""
-    merged = merge_sources(spark, root) if merged is None else merged
-    return cohort(merged, read_roster(spark, root), presets.COHORT, "PatientID", "DateTime",
-                  presets.GRID, presets.ROSTER)
+    """Key measurements of patients admitted after 2008 with evidence of mechanical ventilation.
+
+    Without a merged table, only patients admitted after the cutoff are
+    regularised and merged; the others could never enter the cohort.
+    """
+    roster = read_roster(spark, root)
+    if merged is None:
+        merged = merge_sources(spark, root, roster=admitted_after(roster, presets.COHORT.cutoff, presets.ROSTER))
+    return cohort(merged, roster, presets.COHORT, "PatientID", "DateTime", presets.GRID, presets.ROSTER)
