@@ -2,8 +2,9 @@
 
 Exact percentiles are found by counting: values are first reduced to distinct
 values with their multiplicity, cumulated over coarse value chunks, and only
-the chunk holding each wanted rank is opened. No group's values are ever
-sorted in one task. Approximate statistics use Spark's mergeable sketches.
+the chunk holding each wanted rank is opened. Chunks are log-scaled, so a
+group has a few thousand chunks at most whatever its value range, and no
+group's values are ever sorted in one task. Approximate statistics use Spark's mergeable sketches.
 Trimming is iterative: each pass is one scan and one aggregate, and only the
 per-variable state (a few numbers per variable) is carried between passes.
 """
@@ -18,15 +19,26 @@ from wardseries.functions.columns import seconds_between
 from wardseries.sources.tables import read_long
 
 
+def log_chunk(value: str, per_octave: int = 64):
+    """An order-preserving chunk number: ``per_octave`` chunks per doubling of ``|value|``.
+
+    v <= w implies chunk(v) <= chunk(w); negative values mirror positive ones
+    below zero. Any double falls in one of about 2 * 1024 * ``per_octave`` chunks.
+    """
+    octaves = F.floor(F.log2(F.lit(1.0) + F.abs(F.col(value).cast("double"))) * F.lit(per_octave)).cast("long")
+    return F.when(F.col(value) >= 0, octaves).otherwise(F.lit(-1).cast("long") - octaves)
+
+
 def nearest_rank_percentiles(df: DataFrame, group: list[str], value: str, percents: tuple[int, ...],
-                             resolution: float = 1.0) -> DataFrame:
+                             per_octave: int = 64) -> DataFrame:
     """Per group, for each whole percent p, the smallest value L with at least p% of rows <= L.
 
     Output: the group columns, ``Rows``, ``P<p>`` per percent and ``Max``.
-    ``resolution`` is the width of the value chunks used to locate ranks.
+    Ranks are located in log-scaled value chunks (``per_octave`` per doubling);
+    only the chunk holding a wanted rank is opened, one task per chunk.
     """
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    chunked = counts.withColumn("_chunk", F.floor(F.col(value) / F.lit(resolution)).cast("long"))
+    chunked = counts.withColumn("_chunk", log_chunk(value, per_octave))
     per_chunk = chunked.groupBy(*group, "_chunk").agg(F.sum("_c").alias("_cc"), F.max(value).alias("_max"))
     upto = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*group)
