@@ -13,7 +13,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.driver.memory", "4g")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):

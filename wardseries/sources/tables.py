@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardseries.functions.columns import nan_to_null
+from wardseries.operators.entities import ROSTER_BROADCAST_ROWS, broadcast_if_small
 from wardseries.sources import schemas
 
 
@@ -41,9 +42,14 @@ def read_table(spark: SparkSession, path: str, schema: dict[str, str],
     return stored.select(*cols)
 
 
-def read_roster(spark: SparkSession, root: str, name: str = "generaldata") -> DataFrame:
-    """The patient roster, with its declared columns; repeated exports stay as stored."""
-    return read_table(spark, table_path(root, name), schemas.ROSTER, optional=("Sex", "BirthYear"))
+def read_roster(spark: SparkSession, root: str, name: str = "generaldata",
+                broadcast_rows: int | None = ROSTER_BROADCAST_ROWS) -> DataFrame:
+    """The patient roster, with its declared columns; repeated exports stay as stored.
+
+    Marked for broadcast joins when it has at most ``broadcast_rows`` rows.
+    """
+    roster = read_table(spark, table_path(root, name), schemas.ROSTER, optional=("Sex", "BirthYear"))
+    return broadcast_if_small(roster, broadcast_rows)
 
 
 def read_observations(spark: SparkSession, root: str, name: str,
