@@ -203,7 +203,7 @@ def roster_without_data(spark: SparkSession, root: str) -> DataFrame:
     roster = read_roster(spark, root)
     with_data = None
     for spec in presets.SOURCES:
-        ids = _kept(spark, root, spec, roster).select("PatientID")
+        ids = _kept(spark, root, spec, roster).select("PatientID").distinct()
         with_data = ids if with_data is None else with_data.unionByName(ids)
     raw = read_long(spark, root, columns=("PatientID",)).groupBy("PatientID").agg(
         F.count(F.lit(1)).alias("RawRows"))

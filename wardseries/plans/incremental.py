@@ -123,7 +123,9 @@ def resume_regularise(spark: SparkSession, root: str, target: str, spec: SourceS
     if todo.limit(1).count() == 0:
         return read_store(spark, target)
     obs = read_observations(spark, root, spec.name, (entity, time, spec.variable, spec.value))
-    rows = regularise(obs, todo.select(F.col(entity).alias("PatientID")), spec, grid)
+    # Patients that only the target has get no rows, so replacing them removes them.
+    due = todo.join(expected, on=entity, how="left_semi").select(F.col(entity).alias("PatientID"))
+    rows = regularise(obs, due, spec, grid)
     missing = todo.where(~F.col("_partial")).select(entity)
     partial = todo.where(F.col("_partial")).select(entity)
     write_store(rows.join(missing, on=entity, how="left_semi"), target, entity, time, append=True)
@@ -156,17 +158,19 @@ def append_new_admissions(spark: SparkSession, root: str, target: str, sample_ta
     """Append merged rows of roster patients not yet in the merged store; update the sample too.
 
     Only the new patients' observations are regularised and merged; rows of
-    patients already present are never rewritten. Returns the final rows.
+    patients already present are never rewritten. The sample gets every sampled
+    patient of the merged store that it lacks, so a run that stopped between the
+    two writes is made good by the next one. Returns the final rows.
     """
     roster = read_roster(spark, root)
     present = read_store(spark, target).select("PatientID").distinct()
     new = distinct_roster(roster).join(present, on="PatientID", how="left_anti").checkpoint()
-    if new.limit(1).count() == 0:
-        return read_store(spark, target)
-    rows = pipelines.merge_sources(spark, root, presets.GRID, roster=new)
-    staged_path = fresh_location(spark, "new-admissions")
-    rows.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    write_store(staged, target, "PatientID", "DateTime", append=True)
-    write_store(sample_entities(staged, roster, stride), sample_target, "PatientID", "DateTime", append=True)
+    if new.limit(1).count() > 0:
+        rows = pipelines.merge_sources(spark, root, presets.GRID, roster=new)
+        staged_path = fresh_location(spark, "new-admissions")
+        rows.write.parquet(staged_path)
+        write_store(spark.read.parquet(staged_path), target, "PatientID", "DateTime", append=True)
+    sampled = read_store(spark, sample_target).select("PatientID").distinct()
+    due = sample_entities(read_store(spark, target), roster, stride).join(sampled, on="PatientID", how="left_anti")
+    write_store(due, sample_target, "PatientID", "DateTime", append=True)
     return read_store(spark, target)

@@ -12,7 +12,7 @@ per-variable state (a few numbers per variable) is carried between passes.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardseries.functions.columns import seconds_between
@@ -93,6 +93,15 @@ def distinct_patients_approx(spark: SparkSession, root: str, rsd: float = 0.01)
             .agg(F.count(F.lit(1)).alias("Rows"), F.approx_count_distinct("PatientID", rsd).alias("Patients")))
 
 
+def _mean(v: Column) -> Column:
+    """The mean; of equal values exactly that value, which rounding in a sum can miss."""
+    return F.when(F.min(v) == F.max(v), F.min(v)).otherwise(F.avg(v))
+
+
+def _deviation(v: Column) -> Column:
+    return F.when((F.min(v) == F.max(v)) & (F.count(v) > 1), F.lit(0.0)).otherwise(F.stddev_samp(v))
+
+
 def trim_outliers(values: DataFrame, key: list[str], value: str = "Value", k: float = 4.0) -> DataFrame:
     """Per key, repeatedly drop values beyond ``k`` sample standard deviations of the mean until stable.
 
@@ -105,8 +114,8 @@ def trim_outliers(values: DataFrame, key: list[str], value: str = "Value", k: fl
     """
     spark = values.sparkSession
     v = F.col(value)
-    stats = values.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.avg(v).alias("m"),
-                                     F.stddev_samp(v).alias("s"))
+    stats = values.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), _mean(v).alias("m"),
+                                     _deviation(v).alias("s"))
     state = stats.select(*key, "n", "m", "s", F.array().cast("array<struct<m:double,s:double>>").alias("passes"),
                          F.lit(0).alias("rounds"), (F.col("n") < 2).alias("done")).checkpoint()
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
@@ -117,8 +126,8 @@ def trim_outliers(values: DataFrame, key: list[str], value: str = "Value", k: fl
             bounds = active.select(*key, F.array_append("passes", F.struct("m", "s")).alias("_passes"))
             kept = (values.join(F.broadcast(bounds), on=key)
                           .where(F.forall("_passes", lambda p: F.abs(v - p["m"]) <= F.lit(k) * p["s"])))
-            after = kept.groupBy(*key).agg(F.count(F.lit(1)).alias("n2"), F.avg(v).alias("m2"),
-                                           F.stddev_samp(v).alias("s2"))
+            after = kept.groupBy(*key).agg(F.count(F.lit(1)).alias("n2"), _mean(v).alias("m2"),
+                                           _deviation(v).alias("s2"))
             stepped = (active.join(after, on=key, how="left")
                              .select(*key, "n", "m", "s", "passes", "rounds", "n2", "m2", "s2"))
             removed = F.coalesce(F.col("n2"), F.lit(0)) < F.col("n")

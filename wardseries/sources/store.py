@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 BUCKET = "EntityBucket"
 GEN = "gen"
@@ -64,13 +65,16 @@ def write_store(df: DataFrame, path: str, entity: str, time_col: str, append: bo
     """Create an entity store from ``df``, or with ``append`` add new entities' rows to one.
 
     Creating refuses an existing store. Appending assumes the entities are not
-    in the store yet; use ``replace_entities`` for entities that are.
+    in the store yet; use ``replace_entities`` for entities that are. Appending no
+    rows leaves the store as it is.
     """
     spark = df.sparkSession
     if not append and store_exists(spark, path):
         raise ValueError(f"{path} already holds an entity store")
     gen = _write_generation(df, path, entity, time_col, buckets)
-    written = spark.read.parquet(f"{path}/data/{GEN}={gen}").select(BUCKET).distinct()
+    # Without rows there are no files to infer a schema from, and the write adds no bucket.
+    schema = StructType([*df.schema, StructField(BUCKET, IntegerType())])
+    written = spark.read.schema(schema).parquet(f"{path}/data/{GEN}={gen}").select(BUCKET).distinct()
     _commit(spark, path, gen, written, "add")
 
 

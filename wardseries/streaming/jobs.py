@@ -5,9 +5,8 @@ Observation files arrive in a folder per source and are read with
 arrive days after it was measured and still change earlier minutes, so the
 grid and flag jobs do not keep per-minute streaming state: each micro-batch
 
-1. lands its rows in a landing table under ``batch_id=<n>`` (skipped when a
-   replay finds that batch already committed, so a restart neither loses nor
-   repeats rows),
+1. lands its rows in a landing table and records the batch as complete (skipped
+   when a replay finds that record, so a restart neither loses nor repeats rows),
 2. finds the patients with a kept row in the batch, and
 3. recomputes those patients from every landed row and replaces them in the
    output entity store (only their hash buckets are rewritten).
@@ -20,11 +19,13 @@ arrival hour.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardseries import presets
 from wardseries.functions.columns import bucket_start, seconds_between
@@ -52,30 +53,39 @@ def long_stream(spark: SparkSession, folders: dict[str, str], files_per_batch: i
     return out
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def _completed(spark: SparkSession, landing: str) -> DataFrame:
+    """The batches that have landed whole, each with the attempt that did it."""
+    record = spark.createDataFrame([], "batch_id bigint, attempt string")
+    place = f"{landing}/completed"
+    record.write.mode("ignore").parquet(place)
+    return spark.read.schema(record.schema).parquet(place)
 
 
 def land_batch(batch: DataFrame, landing: str, batch_id: int, entity: str = "PatientID",
                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Append a micro-batch to the landing table once; returns that batch's landed rows."""
+    """Append a micro-batch to the landing table once; returns that batch's landed rows.
+
+    Every attempt writes to a folder of its own and is recorded when it is complete.
+    What a stopped attempt has left is never read. A batch may have no rows.
+    """
     spark = batch.sparkSession
-    path = f"{landing}/batch_id={batch_id}"
-    if not _committed(spark, path):
-        batch.withColumn(BUCKET, bucket_of(entity, buckets)).write.mode("append").partitionBy(BUCKET).parquet(path)
-    return spark.read.parquet(path)
+    done = _completed(spark, landing).where(F.col("batch_id") == batch_id).select("attempt").first()
+    attempt = done[0] if done else uuid.uuid4().hex
+    path = f"{landing}/rows/attempt={attempt}"
+    if not done:
+        batch.withColumn(BUCKET, bucket_of(entity, buckets)).write.partitionBy(BUCKET).parquet(path)
+        record = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+        record.coalesce(1).write.mode("append").parquet(f"{landing}/completed")
+    return spark.read.schema(StructType([*batch.schema, StructField(BUCKET, IntegerType())])).parquet(path)
 
 
 def landed_rows(spark: SparkSession, landing: str, entities: DataFrame, entity: str = "PatientID",
                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Every landed row of the listed entities, reading only their buckets."""
     touched = entities.select(bucket_of(entity, buckets).alias(BUCKET)).distinct()
-    rows = spark.read.parquet(landing).join(F.broadcast(touched), on=BUCKET, how="left_semi")
-    return rows.join(entities.select(entity), on=entity, how="left_semi").drop(BUCKET, "batch_id")
+    rows = (spark.read.parquet(f"{landing}/rows").join(_completed(spark, landing), on="attempt", how="left_semi")
+            .join(F.broadcast(touched), on=BUCKET, how="left_semi"))
+    return rows.join(entities.select(entity), on=entity, how="left_semi").drop(BUCKET, "attempt")
 
 
 def _upsert(spark: SparkSession, target: str, rows: DataFrame, entities: DataFrame, entity: str, time: str) -> None:
