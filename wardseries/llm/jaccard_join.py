@@ -68,50 +68,63 @@ def _by_range(ranges: int):
     return run
 
 
-def _repeated(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owners, shingles and owner counts of the entries whose shingle has several owners, by owner."""
-    owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
-    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
-    order = np.lexsort((owners, hashes))
-    owners, hashes = owners[order], hashes[order]
-    fresh = np.ones(len(owners), bool)
-    fresh[1:] = (owners[1:] != owners[:-1]) | (hashes[1:] != hashes[:-1])
-    owners, hashes = owners[fresh], hashes[fresh]
-    _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    counts = counts[which]
-    kept = np.flatnonzero(counts > 1)
-    kept = kept[np.argsort(owners[kept], kind="stable")]
-    return owners[kept], hashes[kept], counts[kept]
-
-
-def _count_repeated(table: pa.Table) -> pa.Table:
-    owners, counts = np.unique(_repeated(table)[0], return_counts=True)
-    return pa.table({"key": pa.array(owners, pa.int64()), "repeated": pa.array(counts, pa.int64())})
-
-
-def _list_repeated(table: pa.Table) -> pa.Table:
-    owners, hashes, counts = _repeated(table)
-    own, starts = np.unique(owners, return_index=True)
-    cuts = np.append(starts, len(owners))
-    return pa.table({"id": pa.array(own, pa.int64()),
-                     "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                     "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+def _packed_by_owner(parts: int, listed: bool):
+    """Count each shingle's owners within a hash range and deal the result out by owner.
+
+    With ``listed``, an owner gets each shingle that others have too, with the
+    number of its owners, and one entry that counts those it has alone (shingle 0,
+    count negative). Otherwise it only gets how many it shares.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
+        hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
+        order = np.lexsort((owners, hashes))
+        owners, hashes = owners[order], hashes[order]
+        fresh = np.ones(len(owners), bool)
+        fresh[1:] = (owners[1:] != owners[:-1]) | (hashes[1:] != hashes[:-1])
+        owners, hashes = owners[fresh], hashes[fresh]
+        _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        counts = counts[which]
+        shared = counts > 1
+        if listed:
+            single, times = np.unique(owners[~shared], return_counts=True)
+            owners, hashes, counts = (np.concatenate(x) for x in (
+                (owners[shared], single), (hashes[shared], np.zeros(len(single), np.uint64)), (counts[shared], -times)))
+        else:
+            owners, counts = np.unique(owners[shared], return_counts=True)
+            hashes = np.empty(0, np.uint64)
+        to = (mix(owners.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(to, kind="stable")
+        present = np.unique(to)
+        cuts = np.append(np.searchsorted(to[order], present), len(to))
+        pieces = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+        return pa.table({"part": pa.array(present, pa.int32()), **{
+            name: pa.array([values[piece].tobytes() if len(values) else b"" for piece in pieces], pa.binary())
+            for name, values in (("owners", owners), ("hashes", hashes), ("counts", counts))}})
+    return run
+
+
+def _sum_shared(table: pa.Table) -> pa.Table:
+    keys, which = np.unique(np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64), return_inverse=True)
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
+    return pa.table({"key": keys, "repeated": np.bincount(which, counts, len(keys)).astype(np.int64)})
 
 
 def _rarest(percent: int):
-    """(shingle, id) for the repeated shingles among the rarest ones, of which similar sets share one."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for i, size, parts in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes = np.frombuffer(b"".join(p["hashes"] for p in parts), np.uint64)
-                need = least_overlap(size, percent)
-                if len(hashes) >= need:
-                    counts = np.frombuffer(b"".join(p["counts"] for p in parts), np.int64)
-                    found.append(hashes[np.lexsort((hashes, counts))][:len(hashes) - need + 1])
-                    ids.append(np.full(len(found[-1]), i))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
-                                              pa.array(np.concatenate(ids), pa.int64())], ["shingle", "id"])
+    """(shingle, id) for the shared shingles among each owner's rarest, of which similar sets have one in common."""
+    def run(table: pa.Table) -> pa.Table:
+        owners, hashes, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (
+            ("owners", np.int64), ("hashes", np.uint64), ("counts", np.int64)))
+        order = np.lexsort((hashes, counts, owners))
+        owners, hashes, counts = owners[order], hashes[order], counts[order]
+        _, starts, which = np.unique(owners, return_index=True, return_inverse=True)
+        alone = np.bincount(which, np.where(counts < 0, -counts, 0)).astype(np.int64)
+        entries = np.bincount(which, counts < 0).astype(np.int64)
+        shared = np.bincount(which, counts > 0).astype(np.int64)
+        leading = alone + shared - least_overlap(alone + shared, percent) + 1 - alone
+        rank = np.arange(len(owners)) - starts[which] - entries[which]
+        chosen = (counts > 0) & (rank < leading[which])
+        return pa.table({"shingle": hashes[chosen].view(np.int64), "id": owners[chosen]})
     return run
 
 
@@ -174,10 +187,11 @@ def jaccard_classes(documents: DataFrame, width: int = 5, percent: int = 80) ->
         _signatures(percent, width), "id bigint, size bigint, key bigint, shingles binary"), "signatures")
     classes = signed.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.min("size").alias("size"))
 
-    repeated = (signed.where("key is not null").select("key", "shingles")
-                .mapInArrow(_by_range(_ranges(signed)), DEALT)
-                .groupBy("range").applyInArrow(_count_repeated, "key bigint, repeated bigint")
-                .groupBy("key").agg(F.sum("repeated").alias("repeated")))
+    packed = "part int, owners binary, hashes binary, counts binary"
+    ranges = _ranges(signed)
+    repeated = (signed.where("key is not null").select("key", "shingles").mapInArrow(_by_range(ranges), DEALT)
+                .groupBy("range").applyInArrow(_packed_by_owner(ranges, listed=False), packed)
+                .groupBy("part").applyInArrow(_sum_shared, "key bigint, repeated bigint"))
     fewest = F.floor(F.ceil(F.col("size") * percent / 100) * EXTRA_PERCENT / 100) + 1
     chosen = repeated.join(classes, "key").where(F.col("repeated") >= fewest).select(F.col("id").alias("doc_id"))
 
@@ -189,11 +203,10 @@ def jaccard_classes(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     sets = settle(documents.select("doc_id", "text").join(chosen, "doc_id").mapInArrow(
         full_sets, "id bigint, size bigint, shingles binary"), "shingle-sets")
-    rare = (sets.select("id", "shingles").mapInArrow(_by_range(_ranges(sets)), DEALT)
-            .groupBy("range").applyInArrow(_list_repeated, "id bigint, hashes binary, counts binary")
-            .groupBy("id").agg(F.collect_list(F.struct("hashes", "counts")).alias("parts"))
-            .join(sets.select("id", "size"), "id").select("id", "size", "parts")
-            .mapInArrow(_rarest(percent), "shingle bigint, id bigint"))
+    ranges = _ranges(sets)
+    rare = (sets.select("id", "shingles").mapInArrow(_by_range(ranges), DEALT)
+            .groupBy("range").applyInArrow(_packed_by_owner(ranges, listed=True), packed)
+            .groupBy("part").applyInArrow(_rarest(percent), "shingle bigint, id bigint"))
     rare = settle(rare, "rare-shingles")
     first = rare.groupBy("shingle").agg(F.min("id").alias("v"))
     groups = connected_components(rare.join(first, "shingle").select(F.col("id").alias("u"), "v"))
