@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardseries.llm.edit_distance import within_edits
-from wardseries.llm.spans import DEALT, dealt_to_ranges, hash_spans, mix, text_blocks
+from wardseries.llm.spans import DEALT, SubstringHashes, dealt_to_ranges, hash_spans, mix, text_blocks
 from wardseries.llm.storage import meeting_blocks, read_table, settle
 
 RANGE_ENTRIES = 400_000
 BLOCK_LINES = 1_000
 TASK_LINES = 20_000
 PAIRS_AT_ONCE = 100_000
+SLOTS = 1 << 24
 
 
 def line_spans(buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,6 +43,7 @@ def line_spans(buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def segment_keys(buf: np.ndarray, starts: np.ndarray, lengths: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield (lines, keys): each line's own segments (odd keys) and the substrings it looks up (even keys)."""
+    hashes = SubstringHashes(buf)
     for shorter in range(edits + 1):
         base = (lengths - shorter) // (edits + 1)
         for k in range(edits + 1):
@@ -49,7 +51,7 @@ def segment_keys(buf: np.ndarray, starts: np.ndarray, lengths: np.ndarray, edits
             for shift in range(max(-k, shorter - (edits - k)), min(k, shorter + edits - k) + 1):
                 at = k * base + shift
                 lines = np.flatnonzero((at >= 0) & (at + size <= lengths) & (size > 0))
-                keys = hash_spans(buf, starts[lines] + at[lines], size[lines])
+                keys = hashes.of(starts[lines] + at[lines], size[lines])
                 keys = mix(keys + (lengths[lines] - shorter).astype(np.uint64) * np.uint64(64) + np.uint64(k))
                 own = np.uint64(shorter == 0 and shift == 0)
                 yield lines, keys & ~np.uint64(1) | own
@@ -100,14 +102,30 @@ def _meetings(table: pa.Table) -> pa.Table:
     return pa.table({"segment": keys[kept].astype(np.int64), "line": owners[kept]})
 
 
-def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [(w["line"], doc_id, w["number"], lines[w["number"]])
-                for doc_id, text, wanted in zip(*(c.to_pylist() for c in batch.columns))
-                for lines in [text.encode().split(b"\n")] for w in wanted]
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                                         ["line", "doc_id", "number", "content"])
+def _marked_slots(lines: DataFrame) -> np.ndarray:
+    """A bit for each hash slot that one of ``lines`` has; its size is fixed, whatever the number of lines."""
+    slot = F.pmod("line", F.lit(SLOTS))
+    words = (lines.groupBy(F.floor(slot / 64).cast("int").alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(line, {SLOTS}) % 64 as int))")).alias("bits")).toArrow())
+    marked = np.zeros(SLOTS // 64, np.int64)
+    marked[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return marked
+
+
+def _line_texts(shortest: int, marked: np.ndarray):
+    """Lines with a marked slot: all that are wanted and a few others."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, buf, offsets in text_blocks(batch.column(0)):
+                starts, lengths, _, _ = line_spans(buf, offsets)
+                starts, lengths = starts[lengths >= shortest], lengths[lengths >= shortest]
+                lines, once = np.unique(hash_spans(buf, starts, lengths).view(np.int64), return_index=True)
+                slots = lines % SLOTS
+                found = np.flatnonzero(marked[slots // 64] >> (slots % 64) & 1)
+                raw, begins, ends = buf.tobytes(), starts[once[found]].tolist(), (starts + lengths)[once[found]].tolist()
+                yield pa.RecordBatch.from_arrays([pa.array(lines[found], pa.int64()), pa.array(
+                    [raw[a:b] for a, b in zip(begins, ends)], pa.binary())], ["line", "content"])
+    return run
 
 
 def _later_lines(edits: int):
@@ -177,10 +195,10 @@ def without_repeated_lines(documents: DataFrame, edits: int = 2, shortest: int =
     ranges = firsts.count() * 2 * (edits + 1) ** 2 // RANGE_ENTRIES + 1
     meetings = settle(texts.select("text").mapInArrow(_segments(shortest, edits, ranges), DEALT)
                       .groupBy("range").applyInArrow(_meetings, "segment bigint, line bigint"), "meetings")
-    wanted = (firsts.join(meetings.select("line").distinct(), "line")
-              .groupBy("doc_id").agg(F.collect_list(F.struct("line", "number")).alias("wanted")))
-    contents = settle(texts.join(settle(wanted, "wanted"), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
-        _line_texts, "line bigint, doc_id bigint, number bigint, content binary"), "line-texts")
+    wanted = meetings.select("line").distinct()
+    contents = (texts.select("text").mapInArrow(_line_texts(shortest, _marked_slots(wanted)), "line bigint, content binary")
+                .groupBy("line").agg(F.min("content").alias("content")))
+    contents = settle(firsts.join(wanted, "line").join(contents, "line"), "line-texts")
     tasks = meetings.count() // TASK_LINES + 1
     near = (meeting_blocks(meetings, "segment", "line", BLOCK_LINES).drop("chunk").join(contents, "line")
             .groupBy(F.pmod(F.xxhash64("segment", "block_a", "block_b"), F.lit(tasks)))

@@ -6,6 +6,7 @@ multiple of ``BLOCK_BYTES`` (or of the longest single text).
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,6 +63,32 @@ def hash_spans(buf: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return out
 
 
+@functools.lru_cache(2)
+def _powers(base: int, count: int) -> np.ndarray:
+    out = np.ones(count, np.uint64)
+    done = 1
+    while done < count:
+        out[done:2 * done] = out[:min(done, count - done)] * np.uint64(pow(base, done, 1 << 64))
+        done *= 2
+    return out
+
+
+class SubstringHashes:
+    """Hashes of any substrings of one block, each in constant time, from running sums over its bytes."""
+
+    BASE = 0x9E3779B97F4A7C15
+    _LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
+
+    def __init__(self, buf: np.ndarray):
+        room = 1 << max(20, len(buf).bit_length())
+        self.back = _powers(pow(self.BASE, -1, 1 << 64), room)
+        self.sums = np.zeros(len(buf) + 1, np.uint64)
+        np.cumsum(self._LETTERS[buf] * _powers(self.BASE, room)[:len(buf)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return mix((self.sums[starts + lengths] - self.sums[starts]) * self.back[starts])
+
+
 def word_hashes(buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words (runs of bytes other than ASCII white space) and each row's place among them."""
     size = int(offsets[-1])
