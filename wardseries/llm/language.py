@@ -45,7 +45,7 @@ def subword_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
         eights = np.ndarray(size, "<u8", raw, strides=(1,))
         gap = buf == 0x20
         left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(size)
-        buckets, inside = np.empty((size, len(SUBWORD_BYTES)), np.uint32), np.zeros(size, bool)
+        buckets, inside = np.empty((size, len(SUBWORD_BYTES)), np.uint16), np.zeros(size, bool)
         for i, length in enumerate(SUBWORD_BYTES):
             part = (eights & np.uint64((1 << 8 * length) - 1)) * np.uint64(0x9E3779B97F4A7C15)
             if length > 2:
@@ -91,21 +91,28 @@ def train(texts: pa.Array, labels: list[str], dimensions: int = 16, steps: int =
     """Fit a model on labelled texts, a fifth of which only serve to calibrate it.
 
     Every step sees one window of random length from one text, so that short texts
-    are learned too. Afterwards a common factor on all scores is chosen that makes
+    are learned too, and only these windows are held in memory. Afterwards a common factor on all scores is chosen that makes
     the probabilities fit the calibration texts.
     """
     languages = tuple(sorted(set(labels)))
     rng = np.random.default_rng(seed)
     answers = np.searchsorted(languages, labels)
-    rows = [b[s:e] for b, o in subword_buckets(texts) for s, e in zip(o[:-1], o[1:])]
-    order = rng.permutation(len(rows))
+    order = rng.permutation(len(labels))
     held, learned = order[::5], np.delete(order, np.s_[::5]) if len(order) > 5 else order
+    turns = np.resize(learned, steps)
+    repeats, windows = np.bincount(turns, minlength=len(labels)).tolist(), []
+    for buckets, offsets in subword_buckets(texts):
+        for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            own = []
+            for _ in range(repeats[len(windows)]):
+                length = int(min(end - begin, 20 * 50 ** rng.uniform()))
+                start = int(rng.integers(begin, end - length + 1))
+                own.append(buckets[start:start + length].copy())
+            windows.append(own)
     embeddings = rng.normal(0, 0.1, (1 << BUCKET_BITS, dimensions))
     weights, bias = np.zeros((dimensions, len(languages))), np.zeros(len(languages))
-    for done, row in enumerate(np.resize(rng.permutation(learned), steps).tolist()):
-        length = int(min(len(rows[row]), 20 * 50 ** rng.uniform()))
-        begin = int(rng.integers(0, len(rows[row]) - length + 1))
-        used, counts = np.unique(rows[row][begin:begin + length], return_counts=True)
+    for done, row in enumerate(turns.tolist()):
+        used, counts = np.unique(windows[row].pop(), return_counts=True)
         used, counts = used[used > 0], counts[used > 0]
         if len(used):
             shares = counts / counts.sum()
