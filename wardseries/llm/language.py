@@ -146,8 +146,11 @@ def fit_language_model(documents: DataFrame, per_language: int = SAMPLE_PER_LANG
     """
     usable = documents.where("lang is not null and text is not null and length(text) > 0")
     texts = usable.groupBy("lang", F.xxhash64("text").alias("place")).agg(F.min("doc_id").alias("doc_id"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
-    chosen = texts.withColumn("place", place).where(F.col("place") <= per_language).select("doc_id")
+    # A common language is first cut down within 64 parts, so no task sorts all its texts.
+    for group in (["lang", F.pmod("doc_id", F.lit(64))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("place", "doc_id"))
+        texts = texts.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
+    chosen = texts.select("doc_id")
     sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
     return train(sample["text"].combine_chunks(), sample["lang"].to_pylist()) if len(sample) else None
 

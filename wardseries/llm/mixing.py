@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardseries.llm.storage import read_table, settle
 
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
