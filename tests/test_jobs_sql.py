@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tests.oracle import check
-from wardseries.plans import analysis, events, incremental, pipelines, readings, roster, stats
+from wardseries.plans import analysis, events, incremental, pipelines, readings, roster, stats, studies
 from wardseries.plans.reference_sql import sql_text
 
 JOBS = {
@@ -24,6 +24,12 @@ JOBS = {
     "hourly_grid_merged": analysis.hourly_grid_merged,
     "cohort_hourly_export": analysis.cohort_hourly_export,
     "ventilation_episodes": analysis.ventilation_episodes,
+    "merged_hourly_episodes": analysis.merged_hourly_episodes,
+    "merged_roster_order": studies.merged_roster_order,
+    "cohort_last_known": studies.cohort_last_known,
+    "cohort_release_diff": studies.cohort_release_diff,
+    "pneumonia_incidence": studies.pneumonia_incidence,
+    "ventilator_day_surveillance": studies.ventilator_day_surveillance,
     "first_ventilation": analysis.first_ventilation,
     "patients_ever_ventilated": analysis.patients_ever_ventilated,
     "cohort_patient_summary": analysis.cohort_patient_summary,

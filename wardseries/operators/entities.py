@@ -7,41 +7,14 @@ from pyspark.sql import functions as F
 
 from wardseries.specs import RosterSpec
 
-# Roster rows up to which a roster is broadcast to its joins: a million-patient
-# roster is a few tens of MB; beyond the limit the joins shuffle both sides.
-ROSTER_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(roster: DataFrame, max_rows: int | None = ROSTER_BROADCAST_ROWS) -> DataFrame:
-    """``roster`` marked for broadcast joins when it has at most ``max_rows`` rows.
-
-    The rows are counted first: one small job over a dimension table, so the
-    hint is given only with a proof of size. The hint follows the roster
-    through projections and filters into every join it feeds. Observation rows
-    semi-joined to a broadcast roster keep their partitioning and are shuffled
-    once, by the aggregation that follows, rather than first by entity alone,
-    which would put a hot entity's rows into one task. ``max_rows=None``
-    leaves the choice to Spark's size estimate.
-    """
-    if max_rows is not None and roster.count() <= max_rows:
-        return F.broadcast(roster)
-    return roster
-
-
-def roster_keys(roster: DataFrame, spec: RosterSpec, entity: str | None = None) -> DataFrame:
-    """Distinct roster entity keys, renamed to ``entity`` when given."""
-    keys = roster.select(F.col(spec.entity).alias(entity or spec.entity)).distinct()
-    return keys
-
 
 def restrict_to_roster(df: DataFrame, roster: DataFrame, entity: str = "PatientID",
                        spec: RosterSpec = RosterSpec()) -> DataFrame:
     """Keep rows whose entity is on the roster (an equi semi-join).
 
     A semi-join never multiplies rows, so repeated roster rows are harmless.
-    A roster from ``read_roster`` carries a broadcast hint when its counted
-    size allows (see ``broadcast_if_small``); otherwise the join is shuffled
-    and adaptive execution splits skewed partitions.
+    Spark broadcasts a roster below its size threshold; for a larger one the
+    join is shuffled and adaptive execution splits skewed partitions.
     """
     keys = roster.select(F.col(spec.entity).alias(entity))
     return df.join(keys, on=entity, how="left_semi")

@@ -7,6 +7,7 @@ partitions, and carry what crosses a chunk boundary through small per-chunk
 summaries:
 
 * ``row_index`` numbers rows within their entity (a two-level prefix count);
+* ``carry_forward`` finds each row's last known values, however old;
 * ``halo_window`` evaluates a fixed ``rowsBetween(-k, k)`` frame exactly, by
   copying the ``k`` rows at each block edge into the neighbouring block.
 """
@@ -36,8 +37,7 @@ def row_index(df: DataFrame, entity: str | None, time: str, chunk_seconds: int,
     local = (df.withColumn(chunk, chunk_index(time, chunk_seconds))
                .withColumn("_local", F.row_number().over(within.orderBy(time, *tiebreak)) - 1)
                .withColumn("_n", F.count(F.lit(1)).over(within)))
-    # The per-chunk counts come from the same shuffle as the numbering, so
-    # Spark reuses that exchange instead of reading the input a second time.
+    # The counts read the input again; callers with a costly one write it first.
     counts = local.groupBy(*keys, chunk).agg(F.max("_n").alias("_n"))
     before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -46,6 +46,27 @@ def row_index(df: DataFrame, entity: str | None, time: str, chunk_seconds: int,
                  .drop("_offset", "_local", chunk))
 
 
+def carry_forward(df: DataFrame, entity: str, time: str, columns: dict[str, str], chunk_seconds: int) -> DataFrame:
+    """Add, for each of ``columns`` (value column: new name), a struct of its last known value.
+
+    The struct holds ``at`` and ``value`` of the row itself or the latest earlier
+    row of the entity with a value; it is NULL before the first. Rows look back
+    within their (entity, chunk) partition; each chunk's last values, one row a
+    chunk, bring in what is older. ``df`` is read twice.
+    """
+    rows = df.withColumn("_cchunk", chunk_index(time, chunk_seconds))
+    known = {new: F.when(F.col(c).isNotNull(), F.struct(F.col(time).alias("at"), F.col(c).alias("value")))
+             for c, new in columns.items()}
+    last = rows.groupBy(entity, "_cchunk").agg(*[F.max(k).alias(new) for new, k in known.items()])
+    chunks = Window.partitionBy(entity).orderBy("_cchunk").rowsBetween(Window.unboundedPreceding, -1)
+    older = last.select(entity, "_cchunk", *[F.last(new, ignorenulls=True).over(chunks).alias(f"_older_{new}") for new in known])
+    within = Window.partitionBy(entity, "_cchunk").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.join(older, on=[entity, "_cchunk"])
+                .withColumns({new: F.coalesce(F.last(k, ignorenulls=True).over(within), F.col(f"_older_{new}"))
+                              for new, k in known.items()})
+                .drop("_cchunk", *[f"_older_{new}" for new in known]))
+
+
 def halo_window(df: DataFrame, entity: str, index: str, reach: int,
                 columns: dict[str, Callable[[Window], Column]], block_rows: int = 4096) -> DataFrame:
     """Evaluate window columns whose frames reach at most ``reach`` rows either way.

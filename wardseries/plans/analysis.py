@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from wardseries import presets
 from wardseries.functions.columns import present_count, seconds_between
 from wardseries.operators.entities import distinct_roster
-from wardseries.operators.flags import flag_nearby
+from wardseries.operators.flags import flag_nearby, flagged_rows
 from wardseries.operators.grid import bucket_means, entity_spans, kept_observations
 from wardseries.operators.sequence import halo_window, row_index
 from wardseries.plans import pipelines
 from wardseries.plans.readings import busiest_patient
+from wardseries.session import materialize
 from wardseries.sources.tables import read_long, read_observations, read_roster
 from wardseries.specs import GridSpec, SourceSpec
 
@@ -49,33 +50,43 @@ def cohort_hourly_export(spark: SparkSession, root: str) -> DataFrame:
                             presets.HOURLY_GRID, presets.ROSTER)
 
 
-def _flags(spark: SparkSession, root: str, extra: tuple[str, ...] = (), index: str | None = None) -> DataFrame:
+def flagged_series(spark: SparkSession, root: str, extra: tuple[str, ...] = (), index: str | None = None,
+                   grid: GridSpec = presets.GRID) -> DataFrame:
+    """Every merged row with the ventilation flag and the ``extra`` columns, all roster patients.
+
+    Flagging reads its input twice, so the few columns needed are written once.
+    """
     spec = presets.COHORT
-    merged = pipelines.merge_sources(spark, root)
     cols = list(dict.fromkeys(["PatientID", "DateTime", spec.signal, *extra]))
-    return flag_nearby(merged.select(*cols), spec.signal, spec.threshold, spec.before, spec.after,
-                                 spec.flag, "PatientID", "DateTime", presets.GRID.chunk_seconds, index)
+    merged = materialize(pipelines.merge_sources(spark, root, grid).select(*cols))
+    return flag_nearby(merged, spec.signal, spec.threshold, spec.before, spec.after, spec.flag,
+                       "PatientID", "DateTime", grid.chunk_seconds, index)
 
 
-def ventilation_episodes(spark: SparkSession, root: str) -> DataFrame:
+def ventilation_episodes(spark: SparkSession, root: str, grid: GridSpec = presets.GRID) -> DataFrame:
     """Maximal runs of consecutive flagged merged rows per patient: start, end and row count.
 
     Row position minus position among flagged rows is constant along a run, so
     runs become groups of one aggregate.
     """
-    flag = presets.COHORT.flag
-    flagged = _flags(spark, root, index="_pos").where(F.col(flag)).select("PatientID", "DateTime", "_pos")
-    ranked = row_index(flagged, "PatientID", "DateTime", presets.GRID.chunk_seconds, index="_rank")
+    flagged = flagged_rows(flagged_series(spark, root, index="_pos", grid=grid), presets.COHORT.flag)
+    ranked = row_index(flagged.select("PatientID", "DateTime", "_pos"), "PatientID", "DateTime", grid.chunk_seconds,
+                       index="_rank")
     return (ranked.groupBy("PatientID", (F.col("_pos") - F.col("_rank")).alias("_run"))
                   .agg(F.min("DateTime").alias("EpisodeStart"), F.max("DateTime").alias("EpisodeEnd"),
                        F.count(F.lit(1)).alias("Rows"))
                   .select("PatientID", "EpisodeStart", "EpisodeEnd", "Rows"))
 
 
+def merged_hourly_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Ventilation episodes on the hourly merged grid, for studies at coarser resolution."""
+    return ventilation_episodes(spark, root, presets.HOURLY_GRID)
+
+
 def first_ventilation(spark: SparkSession, root: str) -> DataFrame:
     """Time from admission to the first flagged merged row, per patient with an admission time."""
     flag = presets.COHORT.flag
-    first = _flags(spark, root).where(F.col(flag)).groupBy("PatientID").agg(F.min("DateTime").alias("FirstFlagged"))
+    first = flagged_series(spark, root).where(F.col(flag)).groupBy("PatientID").agg(F.min("DateTime").alias("FirstFlagged"))
     admitted = (distinct_roster(read_roster(spark, root)).where(F.col("AdmissionTime").isNotNull())
                 .select("PatientID", "AdmissionTime"))
     return first.join(admitted, on="PatientID").select(
@@ -86,7 +97,7 @@ def first_ventilation(spark: SparkSession, root: str) -> DataFrame:
 def patients_ever_ventilated(spark: SparkSession, root: str) -> DataFrame:
     """Per patient with a flagged merged row: merged rows, flagged rows and flagged share."""
     flag = presets.COHORT.flag
-    per = _flags(spark, root).groupBy("PatientID").agg(F.count(F.lit(1)).alias("Rows"),
+    per = flagged_series(spark, root).groupBy("PatientID").agg(F.count(F.lit(1)).alias("Rows"),
                                                        F.count_if(F.col(flag)).alias("FlaggedRows"))
     return per.where(F.col("FlaggedRows") > 0).select(
         "PatientID", "Rows", "FlaggedRows", (F.col("FlaggedRows") / F.col("Rows")).alias("FlaggedShare"))
@@ -111,7 +122,7 @@ def _eligibility(spark: SparkSession, root: str) -> DataFrame:
     cutoff) can be read off the flags of all patients.
     """
     spec = presets.COHORT
-    flags = _flags(spark, root, extra=spec.key_columns)
+    flags = flagged_series(spark, root, extra=spec.key_columns)
     any_key = present_count(*spec.key_columns) > 0
     per = flags.groupBy("PatientID").agg(
         F.max(F.col(spec.flag)).alias("_ever"),
@@ -297,7 +308,7 @@ def daily_census(spark: SparkSession, root: str) -> DataFrame:
     patient counts need no row duplication.
     """
     flag = presets.COHORT.flag
-    per = (_flags(spark, root)
+    per = (flagged_series(spark, root)
            .groupBy(F.col("DateTime").cast("date").alias("Day"), "PatientID")
            .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(F.col(flag)).alias("_flagged")))
     return per.groupBy("Day").agg(

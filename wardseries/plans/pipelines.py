@@ -1,8 +1,8 @@
 """The main stages: regularise each source, merge, sample, flag and export a cohort.
 
 Each function takes a SparkSession and the folder holding the input tables
-(``<root>/<name>.parquet``) and returns a lazy DataFrame; nothing runs until an
-action or a write.
+(``<root>/<name>.parquet``) and returns a DataFrame. The flags and the cohort read
+merged rows more than once, so they write these when called; the rest is lazy.
 """
 
 from __future__ import annotations
@@ -22,9 +22,14 @@ from wardseries.specs import CohortSpec, ConceptSpec, GridSpec, RosterSpec, Sour
 
 
 def regularise_source(spark: SparkSession, root: str, spec: SourceSpec, grid: GridSpec = presets.GRID,
-                      roster: DataFrame | None = None) -> DataFrame:
-    """One source on the regular grid, restricted to the roster."""
-    obs = read_observations(spark, root, spec.name, (spec.entity, spec.time, spec.variable, spec.value))
+                      roster: DataFrame | None = None, entered_by: str | None = None) -> DataFrame:
+    """One source on the regular grid, restricted to the roster and to rows archived up to ``entered_by``."""
+    columns = (spec.entity, spec.time, spec.variable, spec.value)
+    if entered_by is None:
+        obs = read_observations(spark, root, spec.name, columns)
+    else:
+        obs = (read_observations(spark, root, spec.name, (*columns, "Entertime"))
+               .where(F.col("Entertime") <= F.lit(entered_by).cast("timestamp_ntz")))
     roster = read_roster(spark, root) if roster is None else roster
     return regularise(obs, roster, spec, grid, presets.ROSTER)
 
@@ -60,19 +65,20 @@ def merge_grids(grids: list[tuple[DataFrame, str]], concepts: tuple[ConceptSpec,
 
 def source_grids(spark: SparkSession, root: str, grid: GridSpec = presets.GRID,
                  sources: tuple[SourceSpec, ...] = presets.SOURCES,
-                 roster: DataFrame | None = None) -> list[tuple[DataFrame, str]]:
+                 roster: DataFrame | None = None, entered_by: str | None = None) -> list[tuple[DataFrame, str]]:
     """The regularised grid of each source, paired with its time column name."""
     roster = read_roster(spark, root) if roster is None else roster
-    return [(regularise_source(spark, root, s, grid, roster), s.time) for s in sources]
+    return [(regularise_source(spark, root, s, grid, roster, entered_by), s.time) for s in sources]
 
 
 def merge_sources(spark: SparkSession, root: str, grid: GridSpec = presets.GRID,
-                  roster: DataFrame | None = None) -> DataFrame:
+                  roster: DataFrame | None = None, entered_by: str | None = None) -> DataFrame:
     """The four per-minute grids aligned per patient and minute, plus SpO2, etCO2 and Temp.
 
-    ``roster`` restricts the patients (default: the stored roster).
+    ``roster`` restricts the patients (default: the stored roster), and
+    ``entered_by`` the readings to those archived by then (default: all).
     """
-    return merge_grids(source_grids(spark, root, grid, roster=roster), presets.CONCEPTS, "PatientID", grid.time)
+    return merge_grids(source_grids(spark, root, grid, roster=roster, entered_by=entered_by), presets.CONCEPTS, "PatientID", grid.time)
 
 
 def merged_sample(spark: SparkSession, root: str, merged: DataFrame | None = None,

@@ -26,13 +26,16 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once under the checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet under the checkpoint folder and continue from the written copy.
 
     For plans that read one intermediate result twice, such as numbering rows
     and counting them per chunk, or testing entities and then exporting their
     rows. Without it Spark recomputes the whole lineage (every source grid and
     the merge) for each read, because pruned branches never share an exchange.
-    The copy is reliable: a lost executor re-reads it instead of recomputing.
+    Each reader takes only the columns it needs, and a lost executor's work is
+    read again instead of recomputed. Copies stay until the checkpoint folder is
+    cleared, so that results that are read later stay valid.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    place = fresh_location(df.sparkSession, "rows")
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)

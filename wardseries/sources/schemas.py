@@ -15,6 +15,12 @@ ROSTER = {
     "Position": "bigint",
 }
 
+OUTCOMES = {
+    "PatientID": "bigint",
+    "DiagnosisTime": "timestamp_ntz",
+    "Pneumonia": "boolean",
+}
+
 
 def observation_schema(time: str, extra: dict[str, str] | None = None) -> dict[str, str]:
     """Schema of a long observation table whose measured time is ``time``."""

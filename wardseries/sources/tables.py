@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardseries.functions.columns import nan_to_null
-from wardseries.operators.entities import ROSTER_BROADCAST_ROWS, broadcast_if_small
 from wardseries.sources import schemas
 
 
@@ -42,14 +41,14 @@ def read_table(spark: SparkSession, path: str, schema: dict[str, str],
     return stored.select(*cols)
 
 
-def read_roster(spark: SparkSession, root: str, name: str = "generaldata",
-                broadcast_rows: int | None = ROSTER_BROADCAST_ROWS) -> DataFrame:
-    """The patient roster, with its declared columns; repeated exports stay as stored.
+def read_roster(spark: SparkSession, root: str, name: str = "generaldata") -> DataFrame:
+    """The patient roster, with its declared columns; repeated exports stay as stored."""
+    return read_table(spark, table_path(root, name), schemas.ROSTER, optional=("Sex", "BirthYear"))
 
-    Marked for broadcast joins when it has at most ``broadcast_rows`` rows.
-    """
-    roster = read_table(spark, table_path(root, name), schemas.ROSTER, optional=("Sex", "BirthYear"))
-    return broadcast_if_small(roster, broadcast_rows)
+
+def read_outcomes(spark: SparkSession, root: str, name: str = "outcomes") -> DataFrame:
+    """Pneumonia diagnoses, one row per assessed patient."""
+    return read_table(spark, table_path(root, name), schemas.OUTCOMES).dropDuplicates(["PatientID"])
 
 
 def read_observations(spark: SparkSession, root: str, name: str,
@@ -118,7 +117,3 @@ def read_series(spark: SparkSession, path: str, keys: tuple[str, ...] = ("Patien
 def entity_slice(df: DataFrame, entity: str, value) -> DataFrame:
     """Rows of one entity; the equality reaches the Parquet scan as a pushed filter."""
     return df.where(F.col(entity) == F.lit(value))
-
-
-def as_column(c) -> Column:
-    return c if isinstance(c, Column) else F.col(c)
