@@ -6,6 +6,7 @@ generated scale carries the long-stay patient and every source.
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.oracle import check
@@ -71,6 +72,15 @@ def test_job_matches_sql(spark, data_dir, name, folder):
     check(JOBS[name](spark, root), root, sql_text(name))
 
 
+def test_ordered_export_is_stored_in_order(spark, data_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(studies, "FILE_ROWS", 20_000)
+    path = os.path.join(scratch_dir, "export")
+    rows = studies.merged_roster_order(spark, os.path.join(data_dir, "sf0.001"), path).count()
+    files = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
+    stored = [n for f in files for n in pq.read_table(os.path.join(path, f), columns=["RowNumber"])["RowNumber"].to_pylist()]
+    assert len(files) > 1 and stored == list(range(1, rows + 1))
+
+
 def test_all_stages_write_expected_counts(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     check(incremental.run_all_stages(spark, root), root, sql_text("run_all_stages"))

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wardseries.operators.flags import flag_nearby, shift
-from wardseries.operators.sequence import halo_window, row_index
+from wardseries.operators.sequence import carry_forward, halo_window, row_index
 
 START = dt.datetime(2010, 3, 28, 0, 0)
 
@@ -33,6 +33,16 @@ def _plain(df):
     return Window.partitionBy("e").orderBy("t")
 
 
+def test_carry_forward_looks_back_over_chunks(spark):
+    df = _series(spark).withColumn("x", F.when(F.col("x") > 1, F.col("x")))
+    got = carry_forward(df, "e", "t", {"x": "known"}, chunk_seconds=3600).select("e", "t", "known.at", "known.value")
+    past = _plain(df).rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("e", "t", F.last(F.when(F.col("x").isNotNull(), F.col("t")), ignorenulls=True).over(past).alias("at"),
+                     F.last("x", ignorenulls=True).over(past).alias("value"))
+    assert got.count() == want.count() == df.count()
+    assert got.exceptAll(want).isEmpty() and not got.where("value is null").isEmpty()
+
+
 def test_row_index_matches_row_number(spark):
     df = _series(spark)
     got = row_index(df, "e", "t", chunk_seconds=3600, index="i")
