@@ -86,7 +86,8 @@ def fair_mix(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budge
     copies = (queued.where("size > 0").select(
         "doc_id", "size", F.explode(F.sequence(F.lit(0), F.lit(most_copies - 1))).alias("copy"), "sent", "source_size", "target")
         .withColumn("finish", (F.col("sent") + F.col("copy") * F.col("source_size")) / F.col("target"))
-        .withColumn("bucket", F.floor(F.least(F.col("finish"), F.lit(2.0)) * slices)))
+        # Copies far beyond their source's target are spread by logarithm, which keeps buckets even and few.
+        .withColumn("bucket", F.floor(F.when(F.col("finish") <= 1, F.col("finish")).otherwise(1 + F.log("finish")) * slices)))
     taken = (_sent_before(copies.select("doc_id", "size", "copy", "finish", "bucket", F.lit(0).alias("all")), ["all"],
                           ["finish", "doc_id", "copy"])
              .where(F.col("sent") - F.col("size") / 2 <= F.lit(spent)).groupBy("doc_id").agg(F.count("*").alias("copies")))
