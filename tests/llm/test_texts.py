@@ -187,3 +187,14 @@ def test_main_text_of_a_template_without_article_element(spark):
     assert found == [*(f"Title {n}\nSome long text {n} & more of it here.\nEnd of {n}" for n in (1, 2, 3)), "",
                      "plain bold < 5 text", "", "A\nb\nc\nd"]
     assert main_texts(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("around", ["<body class='single has-sidebar'>{}", "<body><form action=/>{}</form>",
+                                    "<body><div id=share-layout>{}</div>", "<head><meta charset=utf-8><body>{}"])
+@pytest.mark.parametrize("slot", ["article", "div"])
+def test_main_text_within_elements_named_like_asides(spark, around, slot):
+    rows = [(n, f"http://a.example/{n}", "<html>" + around.format(  # made-up pages
+        f"<nav>Home</nav><{slot}><h1>Title {n}</h1><p>A longer text about {n}.</p><div class=share>Send</div></{slot}>"
+        "<div class=sidebar><p>Other things to read</p></div>")) for n in range(3)]
+    found = main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == [f"Title {n}\nA longer text about {n}." for n in range(3)]

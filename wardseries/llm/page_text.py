@@ -36,10 +36,11 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CONTAINERS = frozenset("article body center div main section table tbody td tr".split())
-# Elements that never hold main text.
-ASIDE_ELEMENTS = frozenset("aside button canvas dialog fieldset footer form head iframe menu nav noscript object search select "
-                           "svg template video audio".split())
+CONTAINERS = frozenset("article body center div form html main section table tbody td tr".split())
+# Elements whose content is never read.
+UNREAD = frozenset("audio button canvas dialog head iframe noscript object select svg template video".split())
+# Elements that hold no main text, unless they lie around all of it.
+ASIDE_ELEMENTS = frozenset("aside fieldset footer form menu nav search".split())
 # Words in class, id or role that mark menus, adverts, notices, forms, comments and the like.
 ASIDE_WORDS = frozenset("ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
                         "consent contentinfo cookie cookies disclaimer disqus footer gdpr login masthead menu modal nav navbar "
@@ -48,23 +49,27 @@ ASIDE_WORDS = frozenset("ad ads advert advertisement advertising adverts alert b
 HEADER_WORDS = frozenset({"header", "banner", "masthead"})
 #: A template element occurs on at least this share of its host's pages.
 SUPPORT = 0.5
+#: An element named like an aside, without the page's title, needs this many times the text outside to be taken for a wrapper.
+OUTWEIGHS = 4
 
 
-def read_page(page: str) -> tuple[Counter, dict[int, tuple[int, str]], list[tuple[tuple[int, ...], str]]]:
-    """Count a page's block elements by path and list its text blocks, without those set aside by name.
+def read_page(page: str) -> tuple[Counter, dict[int, tuple[int, str, bool]], list[tuple[tuple[int, ...], str]]]:
+    """Count a page's block elements by path and list its text blocks.
 
-    Returns how often each path occurs, each path's parent and element name, and
-    (paths around it, text) for each block. A path is a hash of the elements'
-    names, classes and ids from the root down, numbers left out.
+    Returns how often each path occurs; each path's parent, element name and whether
+    its name marks an aside; and (paths around it, text) for each block. The paths
+    reach outwards to the nearest aside, so its text counts for what lies in it but
+    not for what lies around it. A path is a hash of the elements' names, classes and
+    ids from the root down, numbers left out.
     """
-    counts, known, blocks, parts = Counter({0: 1}), {0: (0, "body")}, [], []
-    stack = [("", 0, False, False)]  # element, path, set aside, within article
+    counts, known, blocks, parts = Counter({0: 1}), {0: (0, "body", False)}, [], []
+    stack = [("", 0, False, False, 0)]  # element, path, unread, within article, depth of the nearest aside
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append((tuple(dict.fromkeys(path for _, path, _, _ in stack)), text))
+            blocks.append((tuple(dict.fromkeys(path for _, path, *_ in stack[stack[-1][4]:])), text))
 
     at = 0
     for found in _MARKUP.finditer(page):
@@ -87,17 +92,22 @@ def read_page(page: str) -> tuple[Counter, dict[int, tuple[int, str]], list[tupl
         if name not in ("p", "li") or stack[-1][0] == name:
             while len(stack) > 1 and (stack[-1][0] == "p" or stack[-1][0] == name == "li"):
                 stack.pop()
-        _, path, aside, inside = stack[-1]
+        if stack[-1][0] == "head" and name not in UNREAD:  # its end tag may be missing
+            stack.pop()
+        _, path, unread, inside, nearest = stack[-1]
         attributes = found[4] or found[7] or ""
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ""
         words = {w.lower() for w in _NAME_PART.findall(names)} if names else set()
         own = zlib.crc32(f"{name} {' '.join(sorted(words))}".encode(), path & 0xFFFFFFFF) | (path * 31 + 7 & 0x7FFFFFFF) << 32
-        if not aside:
-            aside = (name in ASIDE_ELEMENTS or bool(words & (ASIDE_WORDS - HEADER_WORDS if inside else ASIDE_WORDS | HEADER_WORDS))
-                     or name == "header" and not inside)
+        unread = unread or name in UNREAD
+        if not unread:
+            aside = name not in ("html", "body") and (
+                name in ASIDE_ELEMENTS or bool(words & (ASIDE_WORDS - HEADER_WORDS if inside else ASIDE_WORDS | HEADER_WORDS))
+                or name == "header" and not inside)
+            nearest = len(stack) if aside else nearest
             counts[own] += 1
-            known[own] = path, name
-        stack.append((name, own, aside, inside or name in ("article", "main") or "main" in words))
+            known[own] = path, name, aside
+        stack.append((name, own, unread, inside or name in ("article", "main") or "main" in words, nearest))
     if not stack[-1][2]:
         parts.append(page[at:])
     flush()
@@ -127,11 +137,11 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 total[3] += within[path]
                 origin[path] = known[path]
         keys = list(totals)
-        columns = [[h for h, _ in keys], [p for _, p in keys], [origin[p][0] for _, p in keys], [origin[p][1] for _, p in keys],
+        columns = [[h for h, _ in keys], [p for _, p in keys], *([origin[p][i] for _, p in keys] for i in range(3)),
                    *([totals[k][i] for k in keys] for i in range(4))]
-        types = [pa.string(), pa.int64(), pa.int64(), pa.string()] + [pa.int64()] * 4
+        types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_()] + [pa.int64()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                         ["host", "path", "parent", "element", "pages", "once", "occurrences", "text_size"])
+                                         ["host", "path", "parent", "element", "aside", "pages", "once", "occurrences", "text_size"])
 
 
 def deduce_slot(elements: list[dict]) -> int:
@@ -141,7 +151,8 @@ def deduce_slot(elements: list[dict]) -> int:
     elements lies in one of a valid class; those that occur once a page are the
     template's frame. An ``article`` or ``main`` in the frame is the slot. Otherwise
     follow the frame inwards while one container has two thirds of the text and the
-    one around it has no heading of its own.
+    one around it has no heading of its own. What is named like an aside, or lies in
+    one, only counts if it holds the page's title or far more text than there is outside.
     """
     by_path = {e["path"]: e for e in elements}
     classes = defaultdict(list)
@@ -155,7 +166,20 @@ def deduce_slot(elements: list[dict]) -> int:
         growing = not new <= valid
         valid |= new
     frame = [e for e in elements if e["path"] in valid and e["path"] and e["once"] == e["pages"]]
-    named = [e for e in frame if e["element"] in ("article", "main")]
+    titled, asides = set(), set()
+    for e in frame:
+        around = [e["path"]]
+        while around[-1] in by_path and around[-1]:
+            around.append(by_path[around[-1]]["parent"])
+        if e["element"] == "h1":
+            titled.update(around)
+        if any(by_path[path]["aside"] for path in around if path in by_path):
+            asides.add(e["path"])
+
+    def outweighs(e: dict, outside: int) -> bool:
+        return e["path"] in titled or e["text_size"] > OUTWEIGHS * by_path[outside]["text_size"]
+
+    named = [e for e in frame if e["element"] in ("article", "main") and (e["path"] not in asides or outweighs(e, 0))]
     if named:
         return max(named, key=lambda e: (e["text_size"], e["element"] == "main", e["path"]))["path"]
     slot = 0
@@ -163,14 +187,24 @@ def deduce_slot(elements: list[dict]) -> int:
         inner = [e for e in frame if e["parent"] == slot]
         if any(re.fullmatch("h[1-3]", e["element"]) for e in inner):
             break
-        best = max((e for e in inner if e["element"] in CONTAINERS or e["element"] == "html"), default=None,
+        best = max((e for e in inner if e["element"] in CONTAINERS and (not e["aside"] or outweighs(e, slot))), default=None,
                    key=lambda e: (e["text_size"], e["path"]))
-        if best is None or 3 * best["text_size"] < 2 * by_path[slot]["text_size"]:
+        if best is None or 3 * best["text_size"] < 2 * (by_path[slot]["text_size"] + best["aside"] * best["text_size"]):
             break
         slot = best["path"]
     return slot
 
 
+def _own_slot(counts: Counter, known: dict, blocks: list) -> int:
+    """The slot of a page that lacks its host's, from this page alone."""
+    within = Counter()
+    for paths, text in blocks:
+        for path in paths:
+            within[path] += len(text)
+    return deduce_slot([{"path": path, "parent": known[path][0], "element": known[path][1], "aside": known[path][2], "pages": 1,
+                         "once": int(times == 1), "occurrences": times, "text_size": within[path]} for path, times in counts.items()])
+
+
 def _deduce(table: pa.Table) -> pa.Table:
     return pa.table({"host": table["host"][:1], "slot": pa.array([deduce_slot(table.to_pylist())], pa.int64())})
 
@@ -179,8 +213,8 @@ def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for page, slot in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            _, known, blocks = read_page(page or "")
-            slot = slot if slot in known else 0
+            counts, known, blocks = read_page(page or "")
+            slot = slot if slot in known else _own_slot(counts, known, blocks)
             texts.append("\n".join(text for paths, text in blocks if slot in paths))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                           pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
@@ -191,15 +225,15 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Needs ``page_id`` (bigint), ``url`` and ``html``. Text within a block has single
     spaces, and a line break parts the blocks. Pages whose url is null or has no host
-    share one template. A page without its host's slot gives all text that isn't set
-    aside by name; null or empty html gives an empty text.
+    share one template. A page without its host's slot is read by its own elements
+    alone; null or empty html gives an empty text.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html").withColumn("host", host)
     elements = settle(pages.select("host", "page_id", "html").mapInArrow(
-        _elements, "host string, path bigint, parent bigint, element string, pages bigint, once bigint, occurrences bigint, text_size bigint")
-        .groupBy("host", "path").agg(F.min("parent").alias("parent"), F.min("element").alias("element"), F.sum("pages").alias("pages"),
-                                     F.sum("once").alias("once"), F.bit_xor("occurrences").alias("occurrences"),
+        _elements, "host string, path bigint, parent bigint, element string, aside boolean, pages bigint, once bigint, occurrences bigint, text_size bigint")
+        .groupBy("host", "path").agg(F.min("parent").alias("parent"), F.min("element").alias("element"),
+                                     F.max("aside").alias("aside"), F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.bit_xor("occurrences").alias("occurrences"),
                                      F.sum("text_size").alias("text_size")), "elements")
     sizes = elements.where("path = 0").select("host", F.col("pages").alias("host_pages"))
     slots = settle(elements.join(sizes, "host").where(F.col("pages") >= F.col("host_pages") * SUPPORT).drop("host_pages")
