@@ -198,3 +198,16 @@ def test_main_text_within_elements_named_like_asides(spark, around, slot):
         "<div class=sidebar><p>Other things to read</p></div>")) for n in range(3)]
     found = main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()
     assert [r.text for r in found] == [f"Title {n}\nA longer text about {n}." for n in range(3)]
+
+
+def test_main_text_on_a_host_with_a_front_page(spark):
+    def page(*titles):  # made-up pages
+        articles = "<article><figure></figure>" + "</article><article>".join(  # only the first has a figure
+            f"<h2>{t}</h2><p>Text of {t}.</p>" for t in titles) + "</article>"
+        return f"<body><div class=top>Daily</div><div class=teasers>Read this too</div>{articles}<p>Printed in town</p></body>"
+
+    pages = [page("one", "two", "three"), *(page(t) for t in ("one", "two", "three", "four"))]
+    rows = spark.createDataFrame([(i, "http://a.example/", p) for i, p in enumerate(pages)], "page_id bigint, url string, html string")
+    found = [r.text for r in main_texts(rows).orderBy("page_id").collect()]
+    assert found[1:] == [f"{t}\nText of {t}." for t in ("one", "two", "three", "four")]
+    assert found[0] == "\n".join(found[1:4])

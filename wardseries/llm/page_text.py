@@ -49,6 +49,8 @@ ASIDE_WORDS = frozenset("ad ads advert advertisement advertising adverts alert b
 HEADER_WORDS = frozenset({"header", "banner", "masthead"})
 #: A template element occurs on at least this share of its host's pages.
 SUPPORT = 0.5
+#: An element of the frame occurs just once on at least this share of the pages that have it.
+SINGLE = 2 / 3
 #: An element named like an aside, without the page's title, needs this many times the text outside to be taken for a wrapper.
 OUTWEIGHS = 4
 
@@ -148,8 +150,8 @@ def deduce_slot(elements: list[dict]) -> int:
     """The path of the template slot that holds the article, from the elements most pages of a host have.
 
     Elements with equal occurrences are a class. A class is valid if each of its
-    elements lies in one of a valid class; those that occur once a page are the
-    template's frame. An ``article`` or ``main`` in the frame is the slot. Otherwise
+    elements lies in one of a valid class; those that most pages have just once are
+    the template's frame, though a front page may repeat them. An ``article`` or ``main`` in the frame is the slot. Otherwise
     follow the frame inwards while one container has two thirds of the text and the
     one around it has no heading of its own. What is named like an aside, or lies in
     one, only counts if it holds the page's title or far more text than there is outside.
@@ -163,9 +165,11 @@ def deduce_slot(elements: list[dict]) -> int:
     while growing:
         new = {e["path"] for members in classes.values() if all(e["parent"] in valid or any(
             e["parent"] == other["path"] for other in members) for e in members) for e in members}
+        if new <= valid:  # elements out of place hold up a class; the others needn't wait for them
+            new = {e["path"] for e in elements if e["parent"] in valid and e["once"] >= SINGLE * e["pages"]}
         growing = not new <= valid
         valid |= new
-    frame = [e for e in elements if e["path"] in valid and e["path"] and e["once"] == e["pages"]]
+    frame = [e for e in elements if e["path"] in valid and e["path"] and e["once"] >= SINGLE * e["pages"]]
     titled, asides = set(), set()
     for e in frame:
         around = [e["path"]]
@@ -225,7 +229,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Needs ``page_id`` (bigint), ``url`` and ``html``. Text within a block has single
     spaces, and a line break parts the blocks. Pages whose url is null or has no host
-    share one template. A page without its host's slot is read by its own elements
+    share one template. A page that repeats its host's slot, as a list of articles does,
+    gives the text of each. A page without its host's slot is read by its own elements
     alone; null or empty html gives an empty text.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
