@@ -211,3 +211,15 @@ def test_main_text_on_a_host_with_a_front_page(spark):
     found = [r.text for r in main_texts(rows).orderBy("page_id").collect()]
     assert found[1:] == [f"{t}\nText of {t}." for t in ("one", "two", "three", "four")]
     assert found[0] == "\n".join(found[1:4])
+
+
+def test_main_text_without_notices_of_the_template(spark):
+    def page(n):  # made-up pages
+        return (f"<body><article><h1>Title {n}</h1><p>All rights are kept by us.</p><p>First part of {n}.</p><div>Buy a boat</div>"
+                f"<p>{'Second part.' if n < 3 else f'Other part of {n}.'}</p></article></body>")
+
+    copies = [("http://b.example/", page(0))] * 5 + [("http://b.example/", page(9))]
+    rows = [(i, *p) for i, p in enumerate([*(("http://a.example/", page(n)) for n in range(8)), *copies])]
+    found = [r.text for r in main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()]
+    assert found[:8] == [f"Title {n}\nFirst part of {n}.\n" + ("Second part." if n < 3 else f"Other part of {n}.") for n in range(8)]
+    assert all("First part of 0." in text for text in found[8:13])

@@ -1,10 +1,10 @@
 """Main text of web pages, found by deducing the template that a site's pages share.
 
-Pages of one host mostly come from one template. Elements that occur equally often
-on every page of the host form an equivalence class; classes whose elements nest
-in one another make up the template, and what varies between pages fills its
-slots. The slot that holds the article is chosen once for each host and then read
-from each of its pages.
+Pages of one host mostly come from one template. Elements and texts that occur
+equally often on every page of the host form an equivalence class; classes whose
+elements nest in one another make up the template, and what varies between pages
+fills its slots. The slot that holds the article is chosen once for each host and
+then read from each of its pages, without the texts that belong to the template.
 
 Occurrences are compared by hashes summed over pages, so a host with a third of
 all pages is still aggregated before its few template elements come together.
@@ -12,6 +12,7 @@ all pages is still aggregated before its few template elements come together.
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
 import zlib
@@ -53,6 +54,9 @@ SUPPORT = 0.5
 SINGLE = 2 / 3
 #: An element named like an aside, without the page's title, needs this many times the text outside to be taken for a wrapper.
 OUTWEIGHS = 4
+#: Fewer pages than this can't show that a text belongs to the template.
+LEAST_PAGES = 3
+TEXT = "#text"
 
 
 def read_page(page: str) -> tuple[Counter, dict[int, tuple[int, str, bool]], list[tuple[tuple[int, ...], str]]]:
@@ -116,17 +120,30 @@ def read_page(page: str) -> tuple[Counter, dict[int, tuple[int, str, bool]], lis
     return counts, known, blocks
 
 
+def text_token(path: int, text: str) -> int:
+    """A text block's own path, below that of the element it stands in."""
+    return zlib.crc32(text.encode(), path & 0xFFFFFFFF) | (path * 31 + 11 & 0x7FFFFFFF) << 32
+
+
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and path of a batch: pages, pages with it once, hash of its occurrences, text within."""
+    """For each host and path of a batch: pages, pages with it once, hash of its occurrences, text within, contents.
+
+    ``contents`` has one of 64 bits for the longest texts of each page, so that copies of a page count as one.
+    """
     for batch in batches:
-        totals: dict = defaultdict(lambda: [0, 0, 0, 0])
+        totals: dict = defaultdict(lambda: [0, 0, 0, 0, 0])
         origin = {}
         for host, page_id, page in zip(*(c.to_pylist() for c in batch.columns)):
             counts, known, blocks = read_page(page or "")
             within = Counter()
-            for paths, text in blocks:
-                for path in paths:
+            for around, text in blocks:
+                token = text_token(around[-1], text)
+                counts[token] += 1
+                known[token] = around[-1], TEXT, False
+                for path in (*around, token):
                     within[path] += len(text)
+            longest = heapq.nlargest(3, {text for _, text in blocks}, key=lambda text: (len(text), text))
+            content = 1 << zlib.crc32("\n".join(longest).encode()) % 64
             paths = np.fromiter(counts, np.int64, len(counts)).view(np.uint64)
             times = np.fromiter(counts.values(), np.uint64, len(counts))
             own = mix(np.array([page_id], np.int64).view(np.uint64))
@@ -137,26 +154,23 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 total[1] += counts[path] == 1
                 total[2] ^= mark
                 total[3] += within[path]
+                total[4] |= content
                 origin[path] = known[path]
         keys = list(totals)
         columns = [[h for h, _ in keys], [p for _, p in keys], *([origin[p][i] for _, p in keys] for i in range(3)),
-                   *([totals[k][i] for k in keys] for i in range(4))]
-        types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_()] + [pa.int64()] * 4
+                   *([totals[k][i] for k in keys] for i in range(4)), np.array([totals[k][4] for k in keys], np.uint64).view(np.int64)]
+        types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_()] + [pa.int64()] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                         ["host", "path", "parent", "element", "aside", "pages", "once", "occurrences", "text_size"])
+                                         ["host", "path", "parent", "element", "aside", "pages", "once", "occurrences", "text_size",
+                                          "contents"])
 
 
-def deduce_slot(elements: list[dict]) -> int:
-    """The path of the template slot that holds the article, from the elements most pages of a host have.
+def template_paths(elements: list[dict]) -> set[int]:
+    """The paths of all template elements and texts, from those that most pages of a host have.
 
     Elements with equal occurrences are a class. A class is valid if each of its
-    elements lies in one of a valid class; those that most pages have just once are
-    the template's frame, though a front page may repeat them. An ``article`` or ``main`` in the frame is the slot. Otherwise
-    follow the frame inwards while one container has two thirds of the text and the
-    one around it has no heading of its own. What is named like an aside, or lies in
-    one, only counts if it holds the page's title or far more text than there is outside.
+    elements lies in one of a valid class.
     """
-    by_path = {e["path"]: e for e in elements}
     classes = defaultdict(list)
     for e in elements:
         classes[e["occurrences"]].append(e)
@@ -169,6 +183,20 @@ def deduce_slot(elements: list[dict]) -> int:
             new = {e["path"] for e in elements if e["parent"] in valid and e["once"] >= SINGLE * e["pages"]}
         growing = not new <= valid
         valid |= new
+    return valid
+
+
+def deduce_slot(elements: list[dict], valid: set[int]) -> int:
+    """The path of the template slot that holds the article.
+
+    The template's elements that most pages have just once are its frame, though a
+    front page may repeat them. An ``article`` or ``main`` in the frame is the slot.
+    Otherwise follow the frame inwards while one container has two thirds of the text
+    and the one around it has no heading of its own. What is named like an aside, or
+    lies in one, only counts if it holds the page's title or far more text than there
+    is outside.
+    """
+    by_path = {e["path"]: e for e in elements}
     frame = [e for e in elements if e["path"] in valid and e["path"] and e["once"] >= SINGLE * e["pages"]]
     titled, asides = set(), set()
     for e in frame:
@@ -205,21 +233,44 @@ def _own_slot(counts: Counter, known: dict, blocks: list) -> int:
     for paths, text in blocks:
         for path in paths:
             within[path] += len(text)
-    return deduce_slot([{"path": path, "parent": known[path][0], "element": known[path][1], "aside": known[path][2], "pages": 1,
-                         "once": int(times == 1), "occurrences": times, "text_size": within[path]} for path, times in counts.items()])
+    elements = [{"path": path, "parent": known[path][0], "element": known[path][1], "aside": known[path][2], "pages": 1,
+                 "once": int(times == 1), "occurrences": times, "text_size": within[path]} for path, times in counts.items()]
+    return deduce_slot(elements, template_paths(elements))
+
+
+def template_texts(elements: list[dict], valid: set[int], slot: int) -> list[int]:
+    """The template's texts within the slot: those that stand at one place in most pages, whatever else these say."""
+    by_path = {e["path"]: e for e in elements}
+    variety = {e["path"]: (e["contents"] & (1 << 64) - 1).bit_count() for e in elements}
+    found = []
+    for e in elements:
+        if e["element"] == TEXT and e["path"] in valid and variety[e["path"]] >= max(2, SUPPORT * variety[0]):
+            around = e["parent"]
+            while around != slot and around in by_path and around:
+                around = by_path[around]["parent"]
+            if around == slot:
+                found.append(e["path"])
+    return found
 
 
 def _deduce(table: pa.Table) -> pa.Table:
-    return pa.table({"host": table["host"][:1], "slot": pa.array([deduce_slot(table.to_pylist())], pa.int64())})
+    elements = table.to_pylist()
+    valid = template_paths(elements)
+    slot = deduce_slot(elements, valid)
+    return pa.table({"host": table["host"][:1], "slot": pa.array([slot], pa.int64()),
+                     "template": pa.array([template_texts(elements, valid, slot)], pa.list_(pa.int64()))})
 
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page, slot in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        for page, slot, template in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
             counts, known, blocks = read_page(page or "")
             slot = slot if slot in known else _own_slot(counts, known, blocks)
-            texts.append("\n".join(text for paths, text in blocks if slot in paths))
+            inside = [(paths[-1], text) for paths, text in blocks if slot in paths]
+            template = set(template or ())
+            own = [text for path, text in inside if text_token(path, text) not in template] if template else []
+            texts.append("\n".join(own or [text for _, text in inside]))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                           pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
@@ -231,19 +282,23 @@ def main_texts(pages: DataFrame) -> DataFrame:
     spaces, and a line break parts the blocks. Pages whose url is null or has no host
     share one template. A page that repeats its host's slot, as a list of articles does,
     gives the text of each. A page without its host's slot is read by its own elements
-    alone; null or empty html gives an empty text.
+    alone; null or empty html gives an empty text. Texts that most of a host's pages
+    have at the same place are left out, unless a page has nothing else.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html").withColumn("host", host)
     elements = settle(pages.select("host", "page_id", "html").mapInArrow(
-        _elements, "host string, path bigint, parent bigint, element string, aside boolean, pages bigint, once bigint, occurrences bigint, text_size bigint")
-        .groupBy("host", "path").agg(F.min("parent").alias("parent"), F.min("element").alias("element"),
-                                     F.max("aside").alias("aside"), F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.bit_xor("occurrences").alias("occurrences"),
-                                     F.sum("text_size").alias("text_size")), "elements")
+        _elements, "host string, path bigint, parent bigint, element string, aside boolean, pages bigint, once bigint, occurrences bigint, "
+        "text_size bigint, contents bigint")
+        # A path has one parent, element and aside; as keys they leave only numbers to aggregate, which needs no sorting.
+        .groupBy("host", "path", "parent", "element", "aside")
+        .agg(F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.bit_xor("occurrences").alias("occurrences"),
+             F.sum("text_size").alias("text_size"), F.bit_or("contents").alias("contents"))
+        .where((F.col("element") != TEXT) | (F.col("pages") >= LEAST_PAGES)), "elements")
     sizes = elements.where("path = 0").select("host", F.col("pages").alias("host_pages"))
     slots = settle(elements.join(sizes, "host").where(F.col("pages") >= F.col("host_pages") * SUPPORT).drop("host_pages")
-                   .groupBy("host").applyInArrow(_deduce, "host string, slot bigint"), "slots")
-    return (pages.join(slots, "host", "left").select("page_id", "url", "html", "slot")
+                   .groupBy("host").applyInArrow(_deduce, "host string, slot bigint, template array<bigint>"), "slots")
+    return (pages.join(slots, "host", "left").select("page_id", "url", "html", "slot", "template")
             .mapInArrow(_main_texts, "page_id bigint, url string, text string, n_chars bigint"))
 
 
