@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each line's first occurrence, and drop documents that have nothing else."""
-    cleaned = without_repeated_lines(docs).where((F.col("removed") == 0) | (F.trim("text") != ""))
+    cleaned = without_repeated_lines(docs).where((F.col("removed") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 

@@ -64,7 +64,7 @@ def test_edit_distance_of_random_pairs(edits):
 def test_repeated_lines_against_all_pairs(spark):
     rng = random.Random(0)
     lines = ["".join(rng.choices("abcd efghé", k=rng.randint(15, 40))) for _ in range(12)]
-    texts = [None, "", "\n", "short\nshort"]
+    texts = [None, "", "\n", "short\nshort\n \n \n\u00e9", "short\n\n\u00e9\nshorn"]
     for _ in range(40):
         own = []
         for line in rng.choices(lines, k=rng.randint(1, 5)):
@@ -78,16 +78,19 @@ def test_repeated_lines_against_all_pairs(spark):
         left = []
         for line in (text or "").split("\n"):
             raw = line.encode()
-            if len(raw) < 20 or all(abs(len(raw) - len(o)) > 2 or edit_distance(raw, o) > 2 for o in seen):
+            if len(raw) < 20:
+                repeated = line.strip() and raw in seen
+            else:
+                repeated = any(len(o) >= 20 and abs(len(raw) - len(o)) <= 2 and edit_distance(raw, o) <= 2 for o in seen)
+            if not repeated:
                 left.append(line)
-            if len(raw) >= 20:
-                seen.append(raw)
+            seen.append(raw)
         expected.append(text and "\n".join(left))
     rows = without_repeated_lines(documents(spark, texts, lines=["x"] * len(texts))).orderBy("doc_id").collect()
     assert [r.text for r in rows] == expected
     assert [r.lines - r.removed for r in rows] == [len(t.split("\n")) if t else 0 for t in expected] or any(
         t == "" and r.lines for t, r in zip(expected, rows))
-    assert rows[0].lines == 0 and rows[3].removed == 0
+    assert rows[0].lines == 0 and rows[3].removed == 1 and rows[4].text == "\nshorn"
 
 
 def test_similar_documents_against_all_pairs(spark):

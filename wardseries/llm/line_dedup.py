@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardseries.llm.edit_distance import within_edits
-from wardseries.llm.spans import DEALT, SubstringHashes, dealt_to_ranges, hash_spans, mix, text_blocks
+from wardseries.llm.spans import DEALT, SubstringHashes, dealt_to_ranges, hash_spans, mix, text_blocks, white_bytes
 from wardseries.llm.storage import meeting_blocks, read_table, settle
 
 RANGE_ENTRIES = 400_000
@@ -26,6 +26,7 @@ BLOCK_LINES = 1_000
 TASK_LINES = 20_000
 PAIRS_AT_ONCE = 100_000
 SLOTS = 1 << 24
+WHITE = " \t\n\x0b\x0c\r"
 
 
 def line_spans(buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,8 +64,9 @@ def _first_lines(shortest: int):
             ids = batch.column(0).to_numpy()
             for first, buf, offsets in text_blocks(batch.column(1)):
                 starts, lengths, rows, numbers = (x for x in line_spans(buf, offsets))
-                long = lengths >= shortest
-                starts, lengths, docs, numbers = starts[long], lengths[long], ids[first + rows[long]], numbers[long]
+                solid = np.concatenate(([0], np.cumsum(~white_bytes(buf))))
+                used = (lengths >= shortest) | (solid[starts + lengths] > solid[starts])
+                starts, lengths, docs, numbers = starts[used], lengths[used], ids[first + rows[used]], numbers[used]
                 lines = hash_spans(buf, starts, lengths).view(np.int64)
                 order = np.lexsort((numbers, docs, lines))
                 order = order[np.concatenate(([True], np.diff(lines[order]) != 0))] if len(order) else order
@@ -168,7 +170,7 @@ def _without(shortest: int):
             texts, counts, removed = [], [], []
             for text, kept in zip(batch["text"].to_pylist(), batch["_kept"].to_pylist()):
                 lines, kept = text.split("\n") if text else [], set(kept or ())
-                left = [x for i, x in enumerate(lines) if i in kept or len(x) < shortest and len(x.encode()) < shortest]
+                left = [x for i, x in enumerate(lines) if i in kept or len(x) < shortest and not x.strip(WHITE)]
                 texts.append("\n".join(left) if text else text)
                 counts.append(len(lines))
                 removed.append(len(lines) - len(left))
@@ -182,7 +184,8 @@ def without_repeated_lines(documents: DataFrame, edits: int = 2, shortest: int =
     """Keep only the first of all lines that are equal or within ``edits`` of an earlier line.
 
     Order is by doc_id, then by place in the text. Lengths and edits count UTF-8
-    bytes; lines under ``shortest`` bytes always stay, as do blank ones among them.
+    bytes. Lines under ``shortest`` bytes only go if they are equal to an earlier one,
+    and blank ones among them (of ASCII white space) always stay.
     Needs ``doc_id`` (bigint, unique) and ``text``. Returns every document with all
     its columns, ``text`` without the lines that go, and the new columns ``lines``
     (how many it had) and ``removed``, which replace any of these names. Null texts

@@ -26,6 +26,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def white_bytes(buf: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return _WHITE[buf]
+
+
 def text_blocks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, row offsets) for runs of rows; eight zero bytes follow the last row.
 
