@@ -116,5 +116,10 @@ def test_captures_meet_the_list_of_their_day(spark):
         spark.createDataFrame(entries, "entry string, category string, changed_at timestamp, listed boolean")).orderBy("page_id").collect()
     assert [(r.blocked, r.matches, r.entry) for r in found] == [
         (False, 0, None), (True, 2, "a.b.example/x"), (False, 0, None), (True, 1, "b.example"), *[(False, 0, None)] * 4]
+    paths = spark.createDataFrame([(i, f"https://b.example/{p}/x", day(6)) for i, p in enumerate(["Spam", "spam"])],
+                                  "page_id bigint, url string, fetched_at timestamp")
+    listed = spark.createDataFrame([("B.example/Spam", "spam", day(5), True)],
+                                   "entry string, category string, changed_at timestamp, listed boolean")
+    assert [r.entry for r in filter_captures(paths, listed).orderBy("page_id").collect()] == ["b.example/Spam", None]
     keys = spark.range(1).select(url_keys(F.lit("https://u@A.b.org:80/x//y?q#z"))).first()[0]
     assert keys == ["a.b.org", "b.org", "org", "a.b.org/x", "a.b.org/x/y"]
