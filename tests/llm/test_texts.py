@@ -175,6 +175,18 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in identify_languages(rows, None).collect()} == {UNKNOWN}
 
 
+@pytest.mark.parametrize("learned", [["xa"], ["xa", "xb"]])
+def test_languages_that_were_not_learned_are_rejected(spark, learned):
+    rng = random.Random(3)
+    words = {"xa": ["lorka", "mishto", "pelun", "darvi"], "xb": ["thung", "grewk", "ostrim", "blenk"],  # made up
+             "xc": ["zuqqy", "vawwo", "juffix", "cybbu"]}
+    labels = [x for x in [*learned, "xc"] for _ in range(100)]
+    rows = documents(spark, [" ".join(rng.choices(words[x], k=rng.randint(10, 30))) for x in labels], lang=labels)
+    found = identify_languages(rows, fit_language_model(rows.where("lang != 'xc'"))).orderBy("doc_id").collect()
+    accepted = {x: sum(r.accepted for r, label in zip(found, labels) if label == x) for x in set(labels)}
+    assert accepted.pop("xc") <= 5 and min(accepted.values()) >= 95
+
+
 def test_main_text_of_a_template_without_article_element(spark):
     def page(n):  # a made-up site without semantic elements
         return (f"<html><head><title>T</title></head><body><div class=top><a href=/>Home {n}</a></div><div id='wrap'>"

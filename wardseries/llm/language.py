@@ -27,7 +27,6 @@ SUBWORD_BYTES = (2, 3, 4)
 SAMPLE_PER_LANGUAGE = 2_000
 #: Share of correctly recognised sample texts that the rejection threshold may cost.
 REJECTED_SHARE = 0.001
-HIGHEST_THRESHOLD = 0.4
 # Everything in ASCII but letters counts as a gap between words.
 _LETTERS = bytes(i if chr(i).isalpha() or i >= 0x80 else 0x20 for i in range(256))
 
@@ -136,7 +135,16 @@ def train(texts: pa.Array, labels: list[str], dimensions: int = 16, steps: int =
     factor = min((2.0 ** k for k in range(-4, 5)), key=loss)
     right = softmax(raw * factor)[np.arange(len(held)), truth][raw.argmax(1) == truth]
     threshold = float(np.quantile(right, REJECTED_SHARE)) if len(right) else 0.0
-    return LanguageModel(languages, (scores * factor).astype(np.float32), bias * factor, min(threshold, HIGHEST_THRESHOLD))
+    return LanguageModel(languages, (scores * factor).astype(np.float32), bias * factor, threshold)
+
+
+def with_contrast(texts: pa.Array, labels: list[str]) -> tuple[pa.Array, list[str]]:
+    """Texts of a single language, and the same with each letter moved on by one, as unknown.
+
+    A softmax over one language is always certain; this gives it something to tell it from.
+    """
+    moved = ["".join(chr(ord(c) + 1) if c.isalpha() else c for c in text.lower()) for text in texts.to_pylist()]
+    return pa.concat_arrays([texts, pa.array(moved, texts.type)]), labels + [UNKNOWN] * len(moved)
 
 
 def fit_language_model(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
@@ -152,7 +160,10 @@ def fit_language_model(documents: DataFrame, per_language: int = SAMPLE_PER_LANG
         texts = texts.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
     chosen = texts.select("doc_id")
     sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
-    return train(sample["text"].combine_chunks(), sample["lang"].to_pylist()) if len(sample) else None
+    if not len(sample):
+        return None
+    texts, labels = sample["text"].combine_chunks(), sample["lang"].to_pylist()
+    return train(*(with_contrast(texts, labels) if len(set(labels)) == 1 else (texts, labels)))
 
 
 def _judged(text: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,14 +175,14 @@ def _judged(text: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np
     chances = model.probabilities(text)
     score = np.where(known, chances.max(1, initial=0), 0.0)
     best = np.array(model.languages, object)[chances.argmax(1)]
-    return np.where(known, best, UNKNOWN), score, known & (score >= model.reject_below)
+    return np.where(known, best, UNKNOWN), score, known & (score >= model.reject_below) & (best != UNKNOWN)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``accepted`` for each whole text.
 
     Null texts and texts without a letter are "und" with score 0, as is everything
-    without a model. ``accepted`` is false for these and below the model's threshold.
+    without a model. ``accepted`` is false for all "und" and below the model's threshold.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
