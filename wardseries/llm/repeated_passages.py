@@ -35,7 +35,7 @@ from wardseries.llm.storage import read_table, settle
 #: Any difference modulo 31 is the difference of two of these residues.
 PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
 #: Covered positions, and positions with the bytes around them, that one task sorts at a time.
-BUCKET_ENTRIES, BUCKET_CONTEXTS = 4_000_000, 400_000
+BUCKET_ENTRIES, BUCKET_CONTEXTS = 1_000_000, 100_000
 #: Entries that are compared where they are read, before they go to their buckets.
 HELD_ENTRIES = 2_000_000
 #: A string in more texts than this among those read together is taken as repeated without asking its bucket.
@@ -72,10 +72,9 @@ def useful_keys(keys: np.ndarray, owners: np.ndarray, common: int | None = None)
     starts = np.flatnonzero(np.append(True, strings[1:] != strings[:-1])) if len(keys) else np.empty(0, np.int64)
     sizes = np.diff(starts, append=len(keys))
     last = starts + sizes - 1
-    useful = keys[starts] != keys[last]
-    first_residue = (keys[starts] & np.uint64(7)) == 0
+    useful = (keys[starts] != keys[last]) | ((keys[starts] & np.uint64(7)) == 0)
     if len(starts):
-        useful |= first_residue & (np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts))
+        useful &= np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
     if common:
         useful |= sizes > common
     return np.repeat(useful, sizes)
@@ -112,7 +111,7 @@ def _sample(buckets: int, width: int) -> Callable:
             first = np.append(True, sorted_keys[1:] != sorted_keys[:-1])
             asked = np.sort(order[first | ~known])  # in the order of the texts, where owners repeat and compress well
             back = order[known]
-            rows = [(-1, owner, None, values) for owner, values in _by_owner(owners[back], _short(keys[back]))]
+            rows = [(_own_bucket(owner, buckets), owner, None, values) for owner, values in _by_owner(owners[back], _short(keys[back]))]
             bucket = (mix(keys[asked] >> np.uint64(3)) % np.uint64(buckets)).astype(np.int64)
             rows += [(number, None, o, k) for number, o, k in _dealt(bucket, owners[asked], _short(keys[asked]))]
             return _batch(rows, _ENTRIES)
@@ -133,6 +132,11 @@ def _sample(buckets: int, width: int) -> Callable:
     return run
 
 
+def _own_bucket(owner: int, buckets: int) -> int:
+    """A bucket below zero for answers that are known already and only return to their document."""
+    return -1 - owner % buckets
+
+
 def _short(keys: np.ndarray) -> np.ndarray:
     """Half of a key. Different strings that agree in it cost some needless comparisons, no wrong results."""
     return ((keys >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFFFF8)) | (keys & np.uint64(7)).astype(np.uint32)
@@ -144,6 +148,8 @@ def _joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
 
 def _repeated_keys(table: pa.Table) -> pa.Table:
     """The keys in a bucket that may lie in repeated passages, for each document."""
+    if table["bucket"][0].as_py() < 0:
+        return table.select(["doc_id", "keys"])
     keys, owners = _joined(table["keys"], np.uint32), _joined(table["owners"], np.int64)
     order = np.argsort(keys, kind="stable")
     order = order[useful_keys(keys[order].astype(np.uint64), owners[order])]
@@ -153,7 +159,7 @@ def _repeated_keys(table: pa.Table) -> pa.Table:
 
 def _context_type(length: int) -> np.dtype:
     """A covered position of a document, and the bytes around it that a repeat through it can touch."""
-    return np.dtype([("owner", "<i8"), ("at", "<i8"), ("before", "u1"), ("after", "<i4"),
+    return np.dtype([("owner", "<i8"), ("at", "<i4"), ("before", "u1"), ("after", "<i4"),
                      ("left", "u1", PERIOD - 1), ("right", "u1", length)])
 
 
@@ -233,7 +239,7 @@ def _surroundings(buckets: int, width: int, length: int) -> Callable:
         before, after = contexts["before"][later].astype(np.int64), contexts["after"][later].astype(np.int64)
         whole = before + after >= length
         at = contexts["at"][later]
-        rows = [(-1, owner, entries) for owner, entries in
+        rows = [(_own_bucket(owner, buckets), owner, entries) for owner, entries in
                 _span_rows(contexts["owner"][later], np.where(whole, at - before, 0), np.where(whole, at + after, 0))]
         asked = np.sort(order[owners == first])
         bucket = (mix(keys[asked] >> np.uint64(3)) % np.uint64(buckets)).astype(np.int64)
@@ -243,7 +249,7 @@ def _surroundings(buckets: int, width: int, length: int) -> Callable:
         held_contexts, held_keys, held = [], [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            wanted = [np.frombuffer(b"".join(parts), np.uint32) for parts in batch.column(2).to_pylist()]
+            wanted = [np.frombuffer(b"".join(parts), np.uint32) for parts in pc.fill_null(batch.column(2), []).to_pylist()]
             for first, buf, offsets, rows, at, keys in covered_positions(batch.column(1), width):
                 here = wanted[first:first + len(offsets) - 1]
                 pairs = np.concatenate([np.uint64(i) << np.uint64(32) | part.astype(np.uint64) for i, part in enumerate(here)])
@@ -272,6 +278,8 @@ def _surroundings(buckets: int, width: int, length: int) -> Callable:
 
 def _sort_bucket(length: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
+        if table["bucket"][0].as_py() < 0:
+            return table.select(["doc_id", "entries"])
         contexts = _joined(table["entries"], _context_type(length))
         starts, ends = repeated_spans(contexts, length)
         return pa.Table.from_batches([_batch(list(_span_rows(contexts["owner"], starts, ends)),
@@ -298,21 +306,18 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     width = length - PERIOD + 1
     if width < 8:
         raise ValueError(f"length must be at least {PERIOD + 7}")
-    texts = documents.select("doc_id", "text").where(F.octet_length("text") >= length)
+    texts = documents.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    sampled = settle(texts.mapInArrow(_sample(size * len(COVER) // PERIOD // BUCKET_ENTRIES + 1, width),
-                                      "bucket bigint, doc_id bigint, owners binary, keys binary"), "sampled-suffixes")
-    answers = (sampled.where("bucket >= 0").select("bucket", "owners", "keys").groupBy("bucket")
-               .applyInArrow(_repeated_keys, "doc_id bigint, keys binary"))
-    wanted = settle(answers.unionByName(sampled.where("bucket < 0").select("doc_id", "keys")), "repeated-suffixes")
+    wanted = settle(texts.mapInArrow(_sample(size * len(COVER) // PERIOD // BUCKET_ENTRIES + 1, width),
+                                     "bucket bigint, doc_id bigint, owners binary, keys binary")
+                    .groupBy("bucket").applyInArrow(_repeated_keys, "doc_id bigint, keys binary"), "repeated-suffixes")
     positions = (wanted.agg(F.sum(F.octet_length("keys").cast("bigint"))).first()[0] or 0) // 4
 
+    # A left join keeps the shuffled texts free of filters, so that one that follows can use them again.
     per_document = wanted.groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
-    dealt = settle(texts.join(per_document, "doc_id").select("doc_id", "text", "keys").mapInArrow(
-        _surroundings(positions // BUCKET_CONTEXTS + 1, width, length), "bucket bigint, doc_id bigint, entries binary"), "suffixes")
-    found = (dealt.where("bucket >= 0").select("bucket", "entries").groupBy("bucket")
-             .applyInArrow(_sort_bucket(length), "doc_id bigint, entries binary"))
-    found = found.unionByName(dealt.where("bucket < 0").select("doc_id", "entries"))
+    found = (texts.join(per_document.hint("merge"), "doc_id", "left").select("doc_id", "text", "keys")
+             .mapInArrow(_surroundings(positions // BUCKET_CONTEXTS + 1, width, length), "bucket bigint, doc_id bigint, entries binary")
+             .groupBy("bucket").applyInArrow(_sort_bucket(length), "doc_id bigint, entries binary"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -333,7 +338,7 @@ def without_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     null), ``n_bytes`` (before), ``n_removed`` and ``n_spans``. Ids, copies and short
     texts are treated as in ``repeated_passages``.
     """
-    spans = settle(repeated_passages(documents, length), "repeated-spans")
+    spans = repeated_passages(documents, length).hint("merge")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -148,8 +148,10 @@ def source_divergence(documents: DataFrame, least_documents: int = 30, smoothing
              .join(kept.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_count").alias("lang_total")), "lang", "left")
              .na.fill(0).withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("kept") / TERM_BLOCK))))
     block = F.pmod(F.xxhash64("term"), F.col("blocks"))
-    place = F.row_number().over(Window.partitionBy("lang", "block").orderBy("term")) - 1
-    numbered = kept.join(langs, "lang").withColumn("block", block).withColumn("id", place)
+    # Numbered by one column: rows that a join left sorted by lang alone would all count as in place already.
+    place = F.row_number().over(Window.partitionBy("group").orderBy("term")) - 1
+    numbered = (kept.join(langs, "lang").withColumn("block", block).withColumn("group", F.struct("lang", "block"))
+                .withColumn("id", place).drop("group"))
     uses = settle(counted.drop("holders").join(numbered, ["lang", "term"]), "uses")
 
     totals = uses.groupBy("lang", "source").agg(F.sum("count").alias("total"))
