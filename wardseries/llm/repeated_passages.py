@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,7 +218,7 @@ _SPANS = pa.schema([("bucket", pa.int64()), ("doc_id", pa.int64()), ("entries",
 
 def _span_rows(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, bytes]]:
     found = ends > starts
-    yield from _by_owner(owners[found], np.column_stack((starts, ends))[found].astype(np.int64))
+    yield from _by_owner(owners[found], np.column_stack((starts, ends))[found].astype(np.int32))
 
 
 def _surroundings(buckets: int, width: int, length: int) -> Callable:
@@ -243,7 +244,7 @@ def _surroundings(buckets: int, width: int, length: int) -> Callable:
                 _span_rows(contexts["owner"][later], np.where(whole, at - before, 0), np.where(whole, at + after, 0))]
         asked = np.sort(order[owners == first])
         bucket = (mix(keys[asked] >> np.uint64(3)) % np.uint64(buckets)).astype(np.int64)
-        return _batch(rows + [(number, None, entries) for number, entries in _dealt(bucket, contexts[asked])], _SPANS)
+        return _batch(rows + [(number, None, zstandard.compress(entries, 1)) for number, entries in _dealt(bucket, contexts[asked])], _SPANS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_contexts, held_keys, held = [], [], 0
@@ -267,7 +268,7 @@ def _surroundings(buckets: int, width: int, length: int) -> Callable:
                 held_contexts.append(contexts)
                 held_keys.append(keys)
                 held += len(at)
-                if held > HELD_ENTRIES // 16:
+                if held > HELD_ENTRIES // 8:
                     yield settled(np.concatenate(held_contexts), np.concatenate(held_keys))
                     held_contexts, held_keys, held = [], [], 0
         if held:
@@ -280,7 +281,7 @@ def _sort_bucket(length: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
             return table.select(["doc_id", "entries"])
-        contexts = _joined(table["entries"], _context_type(length))
+        contexts = np.frombuffer(b"".join(map(zstandard.decompress, table["entries"].to_pylist())), _context_type(length))
         starts, ends = repeated_spans(contexts, length)
         return pa.Table.from_batches([_batch(list(_span_rows(contexts["owner"], starts, ends)),
                                              pa.schema([("doc_id", pa.int64()), ("entries", pa.binary())]))])
@@ -321,8 +322,8 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [merged_spans(np.frombuffer(b"".join(parts), np.int64).reshape(-1, 2)) for parts in batch.column(1).to_pylist()]
-            flat = np.concatenate([np.empty((0, 2), np.int64), *spans])
+            spans = [merged_spans(np.frombuffer(b"".join(parts), np.int32).reshape(-1, 2)) for parts in batch.column(1).to_pylist()]
+            flat = np.concatenate([np.empty((0, 2), np.int32), *spans]).astype(np.int64)
             pairs = pa.StructArray.from_arrays([pa.array(flat[:, 0]), pa.array(flat[:, 1])], ["start", "end"])
             ends = np.cumsum([0, *map(len, spans)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pairs)], ["doc_id", "spans"])
