@@ -1,33 +1,148 @@
 """Update jobs in ordinary situations: nothing to write, repeated and interrupted runs. All rows are made up."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
+from tests import golden
+from wardseries import presets
+from wardseries.operators.entities import sample_entities
+from wardseries.plans import incremental, pipelines
 from wardseries.plans.stats import trim_outliers
-from wardseries.sources.store import read_store, write_store
-from wardseries.streaming.jobs import land_batch, landed_rows
+from wardseries.sources.revisions import add_revision, last_revision, read_current
+from wardseries.sources.sinks import write_series
+from wardseries.sources.tables import read_roster, table_path
+from wardseries.streaming import jobs
+
+KEYS = ("PatientID", "DateTime")
 
 
-def rows(spark, ids):
-    return spark.createDataFrame([(i,) for i in ids], "PatientID bigint").withColumn(
+def rows(spark, ids, value=0.0):
+    return spark.createDataFrame([(i, value) for i in ids], "PatientID bigint, Value double").withColumn(
         "DateTime", F.lit("2010-01-01").cast("timestamp_ntz"))
 
 
-def test_appending_no_rows_keeps_the_store(spark, scratch_dir):
-    target = f"{scratch_dir}/store"
-    write_store(rows(spark, [1, 2]), target, "PatientID", "DateTime")
-    write_store(rows(spark, []), target, "PatientID", "DateTime", append=True)
-    write_store(rows(spark, [3]), target, "PatientID", "DateTime", append=True)
-    assert sorted(r.PatientID for r in read_store(spark, target).collect()) == [1, 2, 3]
+def content(df):
+    return sorted(map(tuple, df.select(sorted(df.columns)).collect()), key=repr)
+
+
+@pytest.fixture()
+def case(spark, scratch_dir):
+    return golden.write_tables(spark, f"{scratch_dir}/tables")
+
+
+def test_last_revision_of_each_patient_counts(spark, scratch_dir):
+    target = f"{scratch_dir}/table"
+    assert last_revision(spark, target) == 0
+    add_revision(rows(spark, []), target, rows(spark, []), *KEYS)
+    assert read_current(spark, target, *KEYS).columns == ["PatientID", "Value", "DateTime"]
+    assert read_current(spark, target, *KEYS).count() == 0
+    add_revision(rows(spark, [1, 2, 3]), target, rows(spark, [1, 2, 3]), *KEYS)
+    add_revision(rows(spark, [2, 4], 5.0), target, rows(spark, [2, 3, 4]), *KEYS)
+    add_revision(rows(spark, []), target, rows(spark, []), *KEYS)
+    found = {r.PatientID: r.Value for r in read_current(spark, target, *KEYS).collect()}
+    assert found == {1: 0.0, 2: 5.0, 4: 5.0}
 
 
-def test_batches_land_once_and_whole(spark, scratch_dir):
-    landing = f"{scratch_dir}/landing"
-    assert land_batch(rows(spark, []), landing, 0).count() == 0
-    # A part of batch 1 as an interrupted attempt would leave it: written, never recorded.
-    rows(spark, [10]).withColumn("EntityBucket", F.lit(0)).write.partitionBy("EntityBucket").parquet(f"{landing}/rows/attempt=stopped")
+def test_interrupted_revision_is_not_seen(spark, scratch_dir):
+    target = f"{scratch_dir}/table"
+    add_revision(rows(spark, [1]), target, rows(spark, [1]), *KEYS)
+    # An update that stopped after its rows and before it said that they are complete.
+    write_series(rows(spark, [1, 2], 7.0), f"{target}/Revision=2")
+    assert content(read_current(spark, target, *KEYS)) == content(rows(spark, [1]))
+    add_revision(rows(spark, [1, 2], 9.0), target, rows(spark, [1, 2]), *KEYS)
+    assert content(read_current(spark, target, *KEYS)) == content(rows(spark, [1, 2], 9.0))
+
+
+def test_resume_from_nothing_and_again(spark, scratch_dir, case):
+    target = f"{scratch_dir}/grid"
+    full = content(pipelines.regularise_monitor(spark, case))
+    assert content(incremental.resume_regularise(spark, case, target)) == full
+    revisions = last_revision(spark, target)
+    assert content(incremental.resume_regularise(spark, case, target)) == full
+    assert last_revision(spark, target) == revisions
+    # Part of one patient is missing, and a patient outside the roster has rows.
+    grid = pipelines.regularise_monitor(spark, case)
+    damaged = grid.where("PatientID = 7 and Datetime < '2010-03-01 10:02:00'").unionByName(
+        grid.where("PatientID = 8").withColumn("PatientID", F.lit(99).cast("bigint")))
+    add_revision(damaged, target, damaged.select("PatientID"), "PatientID", "Datetime")
+    assert content(incremental.resume_regularise(spark, case, target)) == full
+
+
+def test_new_admissions_start_from_an_empty_sample(spark, scratch_dir, case):
+    target, sample = f"{scratch_dir}/merged", f"{scratch_dir}/sample"
+    earlier = read_roster(spark, case).where("Position = 1")
+    merged = pipelines.merge_sources(spark, case, roster=earlier)
+    add_revision(merged, target, earlier.select("PatientID"), *KEYS)
+    add_revision(merged.limit(0), sample, earlier.select("PatientID").limit(0), *KEYS)
+    full = pipelines.merge_sources(spark, case)
     for _ in range(2):
-        assert land_batch(rows(spark, range(10, 35)), landing, 1).count() == 25
-    assert landed_rows(spark, landing, rows(spark, [10, 11])).count() == 2
+        assert content(incremental.append_new_admissions(spark, case, target, sample, stride=3)) == content(full)
+        assert content(read_current(spark, sample, *KEYS)) == content(sample_entities(full, read_roster(spark, case), 3))
+
+
+def test_withdrawn_patients_leave_every_table(spark, scratch_dir, case):
+    old, new, again = (f"{scratch_dir}/{name}" for name in ("old", "new", "again"))
+    incremental.run_all_stages(spark, case, old)
+    withdrawn = spark.createDataFrame([(7,), (7,), (1234,)], "PatientID bigint")
+    report = {r.TableName: (r.RemovedRows, r.RemainingRows) for r in incremental.withdraw_patients(spark, old, new, withdrawn).collect()}
+    assert set(report) == set(incremental.STAGE_TABLES) and report[presets.COHORT_TABLE] == (4, 0)
+    for table in incremental.STAGE_TABLES:
+        before, after = spark.read.parquet(f"{old}/{table}"), spark.read.parquet(f"{new}/{table}")
+        assert after.schema == before.schema and content(after) == content(before.where("PatientID != 7"))
+        assert report[table] == (before.count() - after.count(), after.count())
+    second = incremental.withdraw_patients(spark, new, again, withdrawn).collect()
+    assert {r.TableName: (r.RemovedRows, r.RemainingRows) for r in second} == {t: (0, n) for t, (_, n) in report.items()}
+
+
+def test_cohort_stream_follows_late_readings_and_restarts(spark, scratch_dir, case):
+    feed, target, checkpoint = (f"{scratch_dir}/{name}" for name in ("feed", "target", "checkpoint"))
+    roster = read_roster(spark, case)
+    names = ("monvals", "dervals", "labres", "observrec")
+
+    def arrive(condition, *tables):
+        for name in tables or names:
+            spark.read.parquet(table_path(case, name)).where(condition).write.mode("append").parquet(table_path(feed, name))
+
+    def run(files):
+        jobs.cohort_stream(spark, feed, roster, target, checkpoint, files_per_batch=files).awaitTermination()
+        return content(read_current(spark, target, *KEYS))
+
+    arrive("false")
+    assert run(1) == []
+    arrive("PatientID % 2 = 1 and hour(Entertime) = 10")
+    partial = run(1)
+    assert partial
+    arrive("not (PatientID % 2 = 1 and hour(Entertime) = 10)")
+    complete = content(pipelines.ventilation_cohort(spark, case))
+    assert run(100) == complete != partial
+    assert run(1) == complete
+    # Later readings of the same minute pull patient 7's end-tidal CO2 below the threshold.
+    late = dt.datetime(2010, 3, 1, 10, 4, 30)
+    schema = spark.read.parquet(table_path(case, "monvals")).schema
+    spark.createDataFrame([(7, late, late, 2200, -900.0, 0)], schema).write.mode("append").parquet(table_path(feed, "monvals"))
+    assert run(1) == []
+
+
+def test_hand_derived_cohort(spark, case):
+    def at(clock):
+        return golden.t(clock)
+
+    # Patient 7 is flagged up to three rows from 10:04; 10:00 is a row further away. Minutes without key
+    # measurements are left out. Patient 9 keeps no flagged row, 8 stays at the threshold, 3 was admitted at the cutoff.
+    assert sorted(map(tuple, pipelines.ventilation_cohort(spark, case).collect())) == [
+        (7, at("10:00"), 55.0, None, False, None, None),
+        (7, at("10:01"), None, None, True, None, 37.5),
+        (7, at("10:04"), None, 5.0, True, None, None),
+        (7, at("12:00"), None, None, True, 11.0, None),
+    ]
+
+
+def test_existing_target_is_refused(spark, scratch_dir, case):
+    incremental.run_all_stages(spark, case, f"{scratch_dir}/stages")
+    with pytest.raises(Exception, match="already exists"):
+        incremental.run_all_stages(spark, case, f"{scratch_dir}/stages")
 
 
 def test_equal_values_are_never_trimmed(spark):

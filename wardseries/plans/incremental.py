@@ -6,9 +6,10 @@
 * ``upsert_late_readings`` folds readings that arrived after a cut time into a
   written grid, recomputing only the patients they touch.
 * ``append_new_admissions`` adds merged rows for patients new to the roster.
+* ``withdraw_patients`` writes the stage tables anew without certain patients.
 
-Grids that are updated in place use the entity store layout
-(``sources.store``): only hash buckets holding changed patients are rewritten.
+Grids that are kept up to date append the rows of changed patients as a new
+revision (``sources.revisions``); files with other patients' rows stay as they are.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from wardseries.operators.entities import distinct_roster, sample_entities
 from wardseries.operators.grid import entity_spans, kept_observations, regularise
 from wardseries.plans import pipelines
 from wardseries.session import fresh_location
+from wardseries.sources.revisions import add_revision, last_revision, read_current
 from wardseries.sources.sinks import write_series
-from wardseries.sources.store import read_store, replace_entities, store_exists, write_store
 from wardseries.sources.tables import read_observations, read_roster, read_series
 from wardseries.specs import GridSpec, SourceSpec
 
@@ -98,79 +99,83 @@ def resume_regularise(spark: SparkSession, root: str, target: str, spec: SourceS
     """Finish a grid run that stopped midway; returns the target's final rows.
 
     A patient is complete when the target holds exactly its expected number of
-    distinct grid keys, from its first to its last bucket, with no key twice.
-    Missing patients are appended; a partly written patient's bucket is
-    rewritten with its full rows. A run on a complete target writes nothing.
+    distinct grid keys, from its first to its last bucket, with no key twice. Missing
+    and partly written patients get their full rows; patients that only the target
+    has are taken out. A run on a complete target writes nothing. The target may be
+    missing altogether.
     """
     entity, time = spec.entity, spec.time
     expected = expected_spans(spark, root, spec, grid)
-    if store_exists(spark, target):
-        have = read_store(spark, target).groupBy(entity).agg(
-            F.count(F.lit(1)).alias("_n"), F.countDistinct(time).alias("_keys"),
-            F.min(time).alias("_lo"), F.max(time).alias("_hi"))
-    else:
-        have = spark.createDataFrame([], f"{entity} bigint, _n bigint, _keys bigint, _lo timestamp_ntz, "
-                                         f"_hi timestamp_ntz")
-    status = expected.join(have, on=entity, how="left").select(
-        entity,
-        F.col("_n").isNull().alias("_missing"),
-        (F.col("_n").isNotNull() & ~((F.col("_n") == F.col("_rows")) & (F.col("_keys") == F.col("_rows"))
-                                     & (F.col("_lo") == F.col("_first")) & (F.col("_hi") == F.col("_last"))))
-        .alias("_partial"))
-    stray = have.join(expected, on=entity, how="left_anti").select(entity)
-    todo = status.where(F.col("_missing") | F.col("_partial")).select(entity, "_partial")
-    todo = todo.unionByName(stray.withColumn("_partial", F.lit(True))).checkpoint()
-    if todo.limit(1).count() == 0:
-        return read_store(spark, target)
     obs = read_observations(spark, root, spec.name, (entity, time, spec.variable, spec.value))
-    # Patients that only the target has get no rows, so replacing them removes them.
-    due = todo.join(expected, on=entity, how="left_semi").select(F.col(entity).alias("PatientID"))
-    rows = regularise(obs, due, spec, grid)
-    missing = todo.where(~F.col("_partial")).select(entity)
-    partial = todo.where(F.col("_partial")).select(entity)
-    write_store(rows.join(missing, on=entity, how="left_semi"), target, entity, time, append=True)
-    if partial.limit(1).count() > 0:
-        replace_entities(spark, target, rows.join(partial, on=entity, how="left_semi"), partial, entity, time)
-    return read_store(spark, target)
+    if not last_revision(spark, target):
+        nobody = expected.select(entity).limit(0)
+        add_revision(regularise(obs, nobody.withColumnRenamed(entity, "PatientID"), spec, grid), target, nobody, entity, time)
+    have = read_current(spark, target, entity, time).groupBy(entity).agg(
+        F.count(F.lit(1)).alias("_n"), F.countDistinct(time).alias("_keys"), F.min(time).alias("_lo"), F.max(time).alias("_hi"))
+    complete = ((F.col("_n") == F.col("_rows")) & (F.col("_keys") == F.col("_rows"))
+                & (F.col("_lo") == F.col("_first")) & (F.col("_hi") == F.col("_last")))
+    due = (expected.join(have, on=entity, how="full").where(~F.coalesce(complete, F.lit(False)))
+           .select(F.col(entity).alias("PatientID")).checkpoint())
+    if not due.isEmpty():
+        add_revision(regularise(obs, due.join(read_roster(spark, root), "PatientID", "left_semi"), spec, grid), target, due, entity, time)
+    return read_current(spark, target, entity, time)
 
 
 def upsert_late_readings(spark: SparkSession, root: str, target: str, cut: str,
                          spec: SourceSpec = presets.MONITOR, grid: GridSpec = presets.GRID) -> DataFrame:
     """Fold readings entered after ``cut`` into a grid built from those entered up to it.
 
-    Patients with a late kept reading are recomputed from all their readings
-    and replaced as a whole (late rows can lengthen the grid or change means);
-    buckets holding no such patient are not rewritten. Returns the final rows.
+    Patients with a late kept reading are recomputed from all their readings and
+    replaced as a whole (late rows can lengthen the grid or change means). Rows of
+    other patients are neither read nor written. Returns the final rows.
     """
     entity, time = spec.entity, spec.time
     obs = read_observations(spark, root, spec.name, (entity, time, "Entertime", spec.variable, spec.value))
     roster = read_roster(spark, root)
     late = kept_observations(obs.where(F.col("Entertime") > F.lit(cut).cast("timestamp_ntz")), roster, spec)
-    affected = late.select(entity).distinct().checkpoint()
-    if affected.limit(1).count() > 0:
-        rows = regularise(obs.drop("Entertime"), affected, spec, grid)
-        replace_entities(spark, target, rows, affected, entity, time)
-    return read_store(spark, target)
+    affected = late.select(F.col(entity).alias("PatientID")).distinct().checkpoint()
+    if not affected.isEmpty():
+        add_revision(regularise(obs.drop("Entertime"), affected, spec, grid), target, affected, entity, time)
+    return read_current(spark, target, entity, time)
 
 
 def append_new_admissions(spark: SparkSession, root: str, target: str, sample_target: str,
                           stride: int = presets.SAMPLE_STRIDE) -> DataFrame:
-    """Append merged rows of roster patients not yet in the merged store; update the sample too.
+    """Append merged rows of roster patients not yet in the merged table; update the sample too.
 
     Only the new patients' observations are regularised and merged; rows of
     patients already present are never rewritten. The sample gets every sampled
-    patient of the merged store that it lacks, so a run that stopped between the
+    patient of the merged table that it lacks, so a run that stopped between the
     two writes is made good by the next one. Returns the final rows.
     """
+    keys = ("PatientID", "DateTime")
     roster = read_roster(spark, root)
-    present = read_store(spark, target).select("PatientID").distinct()
+    present = read_current(spark, target, *keys).select("PatientID").distinct()
     new = distinct_roster(roster).join(present, on="PatientID", how="left_anti").checkpoint()
-    if new.limit(1).count() > 0:
-        rows = pipelines.merge_sources(spark, root, presets.GRID, roster=new)
-        staged_path = fresh_location(spark, "new-admissions")
-        rows.write.parquet(staged_path)
-        write_store(spark.read.parquet(staged_path), target, "PatientID", "DateTime", append=True)
-    sampled = read_store(spark, sample_target).select("PatientID").distinct()
-    due = sample_entities(read_store(spark, target), roster, stride).join(sampled, on="PatientID", how="left_anti")
-    write_store(due, sample_target, "PatientID", "DateTime", append=True)
-    return read_store(spark, target)
+    if not new.isEmpty():
+        add_revision(pipelines.merge_sources(spark, root, presets.GRID, roster=new), target, new.select("PatientID"), *keys)
+    sampled = read_current(spark, sample_target, *keys).select("PatientID").distinct()
+    due = sample_entities(read_current(spark, target, *keys), roster, stride).join(sampled, on="PatientID", how="left_anti")
+    entities = due.select("PatientID").distinct().checkpoint()
+    if not entities.isEmpty():
+        add_revision(due, sample_target, entities, *keys)
+    return read_current(spark, target, *keys)
+
+
+def withdraw_patients(spark: SparkSession, tables: str, target: str, patients: DataFrame) -> DataFrame:
+    """Write the seven stage tables under ``tables`` to ``target`` without any row of ``patients``.
+
+    ``patients`` has a ``PatientID`` column; repeats and patients without rows are
+    allowed. All other rows stay as they were, and an emptied table keeps its columns.
+    Returns ``TableName``, ``RemovedRows`` and ``RemainingRows``. The old tables are only
+    read: delete them once the new ones are in use. Until then a run that stopped can be
+    repeated with another ``target``, and a run on the new tables removes nothing.
+    """
+    withdrawn = patients.select("PatientID").distinct().checkpoint()
+    keys = {s.output: s.time for s in presets.SOURCES}
+    for table in STAGE_TABLES:
+        kept = spark.read.parquet(os.path.join(tables, table)).join(withdrawn, on="PatientID", how="left_anti")
+        write_series(kept, os.path.join(target, table), "PatientID", keys.get(table, "DateTime"))
+    before = table_counts(spark, tables).withColumnRenamed("RowCount", "_before")
+    return (before.join(table_counts(spark, target), "TableName")
+            .select("TableName", (F.col("_before") - F.col("RowCount")).alias("RemovedRows"), F.col("RowCount").alias("RemainingRows")))

@@ -1,184 +1,156 @@
-"""Streaming versions of the grid, flag and arrival-lag jobs.
-
-Observation files arrive in a folder per source and are read with
-``readStream`` (``maxFilesPerTrigger`` bounds a micro-batch). A reading may
-arrive days after it was measured and still change earlier minutes, so the
-grid and flag jobs do not keep per-minute streaming state: each micro-batch
-
-1. lands its rows in a landing table and records the batch as complete (skipped
-   when a replay finds that record, so a restart neither loses nor repeats rows),
-2. finds the patients with a kept row in the batch, and
-3. recomputes those patients from every landed row and replaces them in the
-   output entity store (only their hash buckets are rewritten).
-
-The landing table is bucketed like the store, so step 3 reads only the
-affected buckets. The arrival-lag job is an ordinary streaming aggregation in
-update mode whose changed rows are upserted into a store keyed by source and
-arrival hour.
+"""Streaming versions of the grid, flag, cohort and arrival-lag jobs.
+
+Observations arrive as Parquet files in a folder for each table,
+``<folder>/<table>.parquet/``. Such a folder is a stream of new rows and, at the
+same time, a table of all rows so far. A reading may arrive days after it was
+measured and still change earlier minutes, so the patient jobs keep no state of
+their own. Each micro-batch
+
+1. finds the patients with a kept row in the batch, and
+2. recomputes them from all their rows and adds these to the output table as its
+   next revision (``sources.revisions``).
+
+A batch that is replayed after a restart does the same again, so no row is lost or
+counted twice, and files without rows need no care. The arrival-lag job is an
+ordinary streaming aggregation whose changed counts are added in the same way.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardseries import presets
 from wardseries.functions.columns import bucket_start, seconds_between
-from wardseries.operators.grid import kept_observations, regularise
+from wardseries.operators.entities import admitted_after
+from wardseries.operators.grid import kept_observations
 from wardseries.plans import pipelines
+from wardseries.session import materialize
 from wardseries.sources import schemas
-from wardseries.sources.store import BUCKET, DEFAULT_BUCKETS, bucket_of, replace_entities, store_exists, write_store
-from wardseries.sources.tables import long_rows
-from wardseries.specs import GridSpec, SourceSpec
+from wardseries.sources.revisions import add_revision, last_revision, read_current
+from wardseries.sources.tables import long_rows, table_path
+from wardseries.specs import SourceSpec
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of observation table ``name`` arriving in ``folder``."""
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
+    """Stream the files of observation table ``name`` arriving under ``folder``."""
     schema = ", ".join(f"`{c}` {t}" for c, t in schemas.OBSERVATION_TABLES[name].items())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table_path(folder, name))
 
 
-def long_stream(spark: SparkSession, folders: dict[str, str], files_per_batch: int = 1) -> DataFrame:
+def long_stream(spark: SparkSession, folder: str, names: tuple[str, ...] = tuple(schemas.OBSERVATION_TABLES),
+                files_per_batch: int = 8) -> DataFrame:
     """The observation streams of several tables as one stream of long rows."""
-    parts = [long_rows(read_stream(spark, path, name, files_per_batch), name, schemas.TIME_COLUMNS[name])
-             for name, path in folders.items()]
+    parts = [long_rows(read_stream(spark, folder, name, files_per_batch), name, schemas.TIME_COLUMNS[name]) for name in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _completed(spark: SparkSession, landing: str) -> DataFrame:
-    """The batches that have landed whole, each with the attempt that did it."""
-    record = spark.createDataFrame([], "batch_id bigint, attempt string")
-    place = f"{landing}/completed"
-    record.write.mode("ignore").parquet(place)
-    return spark.read.schema(record.schema).parquet(place)
+def _start(stream: DataFrame, process: Callable, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def land_batch(batch: DataFrame, landing: str, batch_id: int, entity: str = "PatientID",
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Append a micro-batch to the landing table once; returns that batch's landed rows.
+def touched_patients(batch: DataFrame, roster: DataFrame, specs: tuple[SourceSpec, ...]) -> DataFrame:
+    """Roster patients with a kept row in a batch of long rows."""
+    ids = None
+    for spec in specs:
+        rows = batch.where(F.col("Source") == spec.name).select(spec.entity, F.col("Time").alias(spec.time), spec.variable, spec.value)
+        part = kept_observations(rows, roster, spec).select(F.col(spec.entity).alias("PatientID"))
+        ids = part if ids is None else ids.unionByName(part)
+    return ids.distinct()
 
-    Every attempt writes to a folder of its own and is recorded when it is complete.
-    What a stopped attempt has left is never read. A batch may have no rows.
-    """
-    spark = batch.sparkSession
-    done = _completed(spark, landing).where(F.col("batch_id") == batch_id).select("attempt").first()
-    attempt = done[0] if done else uuid.uuid4().hex
-    path = f"{landing}/rows/attempt={attempt}"
-    if not done:
-        batch.withColumn(BUCKET, bucket_of(entity, buckets)).write.partitionBy(BUCKET).parquet(path)
-        record = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-        record.coalesce(1).write.mode("append").parquet(f"{landing}/completed")
-    return spark.read.schema(StructType([*batch.schema, StructField(BUCKET, IntegerType())])).parquet(path)
 
+def patient_stream(spark: SparkSession, folder: str, roster: DataFrame, target: str, checkpoint: str, specs: tuple[SourceSpec, ...],
+                   recompute: Callable[[DataFrame], DataFrame], time: str = "DateTime", available_now: bool = True,
+                   files_per_batch: int = 8) -> StreamingQuery:
+    """Keep the table at ``target`` equal to ``recompute`` over all patients while their rows arrive.
 
-def landed_rows(spark: SparkSession, landing: str, entities: DataFrame, entity: str = "PatientID",
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Every landed row of the listed entities, reading only their buckets."""
-    touched = entities.select(bucket_of(entity, buckets).alias(BUCKET)).distinct()
-    rows = (spark.read.parquet(f"{landing}/rows").join(_completed(spark, landing), on="attempt", how="left_semi")
-            .join(F.broadcast(touched), on=BUCKET, how="left_semi"))
-    return rows.join(entities.select(entity), on=entity, how="left_semi").drop(BUCKET, "attempt")
+    ``recompute`` takes a roster of some patients and returns all their rows. A
+    patient for whom it returns none leaves the table. ``target`` is created with its
+    columns before the first batch.
+    """
+    if not last_revision(spark, target):
+        nobody = roster.limit(0)
+        add_revision(recompute(nobody), target, nobody.select("PatientID"), "PatientID", time)
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        due = materialize(roster.join(touched_patients(batch, roster, specs), on="PatientID", how="left_semi"))
+        if not due.isEmpty():
+            add_revision(recompute(due), target, due.select("PatientID"), "PatientID", time)
 
-def _upsert(spark: SparkSession, target: str, rows: DataFrame, entities: DataFrame, entity: str, time: str) -> None:
-    if store_exists(spark, target):
-        replace_entities(spark, target, rows, entities, entity, time)
-    else:
-        write_store(rows, target, entity, time)
+    return _start(long_stream(spark, folder, tuple(s.name for s in specs), files_per_batch), process, checkpoint, available_now)
 
 
-def _source_rows(landed: DataFrame, spec: SourceSpec) -> DataFrame:
-    return landed.where(F.col("Source") == spec.name).select(
-        spec.entity, F.col("Time").alias(spec.time), spec.variable, spec.value)
+def regularise_stream(spark: SparkSession, folder: str, roster: DataFrame, target: str, checkpoint: str,
+                      spec: SourceSpec = presets.MONITOR, **options) -> StreamingQuery:
+    """Keep the grid of one source current; at the end it equals the grid over the whole table."""
+    return patient_stream(spark, folder, roster, target, checkpoint, (spec,),
+                          lambda due: pipelines.regularise_source(spark, folder, spec, roster=due), spec.time, **options)
 
 
-def _affected(landed_batch: DataFrame, roster: DataFrame, specs: tuple[SourceSpec, ...]) -> DataFrame:
-    ids = None
-    for spec in specs:
-        part = kept_observations(_source_rows(landed_batch, spec), roster, spec).select(spec.entity)
-        ids = part if ids is None else ids.unionByName(part)
-    return ids.distinct().checkpoint()
+def ventilation_flag_stream(spark: SparkSession, folder: str, roster: DataFrame, target: str, checkpoint: str,
+                            **options) -> StreamingQuery:
+    """Keep per-minute ventilation flags current from the four observation tables.
 
+    A late reading can change its patient's merged rows and the flags up to three
+    rows either side, so patients are recomputed whole.
+    """
+    def flags(due: DataFrame) -> DataFrame:
+        merged = pipelines.merge_sources(spark, folder, roster=due).select("PatientID", "DateTime", presets.COHORT.signal)
+        return pipelines.ventilation_flags(spark, folder, materialize(merged))
 
-def _start(stream: DataFrame, process: Callable, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return patient_stream(spark, folder, roster, target, checkpoint, presets.SOURCES, flags, **options)
 
 
-def regularise_stream(stream: DataFrame, roster: DataFrame, target: str, landing: str, checkpoint: str,
-                      spec: SourceSpec = presets.MONITOR, grid: GridSpec = presets.GRID,
-                      available_now: bool = True) -> StreamingQuery:
-    """Keep the grid of one source current from a stream of its long rows.
+def cohort_stream(spark: SparkSession, folder: str, roster: DataFrame, target: str, checkpoint: str, **options) -> StreamingQuery:
+    """Keep the ventilation cohort current from the four observation tables.
 
-    After the stream has delivered every row, the store at ``target`` equals the
-    batch grid over the whole table, late rows included.
+    Patients enter with all their rows once one of them is flagged, and leave again if
+    later readings take their last flag away.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        landed = land_batch(batch, landing, batch_id)
-        affected = _affected(landed, roster, (spec,))
-        if affected.limit(1).count() == 0:
-            return
-        rows = regularise(_source_rows(landed_rows(spark, landing, affected), spec), affected, spec, grid)
-        _upsert(spark, target, rows, affected, spec.entity, spec.time)
-
-    return _start(stream.where(F.col("Source") == spec.name), process, checkpoint, available_now)
+    rule = presets.COHORT
 
+    def rows(due: DataFrame) -> DataFrame:
+        merged = pipelines.merge_sources(spark, folder, roster=due)
+        return pipelines.cohort(merged, due, rule, "PatientID", "DateTime", presets.GRID, presets.ROSTER)
 
-def ventilation_flag_stream(stream: DataFrame, roster: DataFrame, target: str, landing: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
-    """Keep per-minute ventilation flags current from the four observation streams.
+    return patient_stream(spark, folder, admitted_after(roster, rule.cutoff, presets.ROSTER), target, checkpoint, presets.SOURCES,
+                          rows, **options)
 
-    A late reading can change its patient's merged rows and the flags up to
-    three rows either side, so affected patients are recomputed whole.
-    """
-    spec = presets.COHORT
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        landed = land_batch(batch, landing, batch_id)
-        affected = _affected(landed, roster, presets.SOURCES)
-        if affected.limit(1).count() == 0:
-            return
-        history = landed_rows(spark, landing, affected)
-        grids = [(regularise(_source_rows(history, s), affected, s, presets.GRID), s.time) for s in presets.SOURCES]
-        merged = pipelines.merge_grids(grids, presets.CONCEPTS)
-        flags = pipelines.with_flags(merged.select("PatientID", "DateTime", spec.signal), spec, "PatientID",
-                                     "DateTime", presets.GRID).select("PatientID", "DateTime", spec.signal, spec.flag)
-        _upsert(spark, target, flags, affected, "PatientID", "DateTime")
-
-    return _start(stream, process, checkpoint, available_now)
-
-
-def arrival_lag_stream(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def arrival_lag_stream(spark: SparkSession, folder: str, target: str, checkpoint: str, available_now: bool = True,
+                       files_per_batch: int = 8) -> StreamingQuery:
     """Running rows, late rows (over an hour) and largest lag per source and arrival hour.
 
     A streaming aggregation in update mode: Spark keeps one state row per source
-    and hour (no watermark, so no row is ever dropped as late) and each
-    micro-batch upserts the groups it changed.
+    and hour (no watermark, so no row is ever dropped as late) and each micro-batch
+    adds the counts it changed. Read the result with ``arrival_lags``.
     """
     lag = seconds_between("Time", "Entertime")
-    counts = (stream.select("Source", bucket_start("Entertime", 3600).alias("ArrivalHour"), lag.alias("_lag"))
-                    .groupBy("Source", "ArrivalHour")
-                    .agg(F.count(F.lit(1)).alias("Rows"), F.count_if(F.col("_lag") > 3600).alias("LateRows"),
-                         F.max("_lag").alias("MaxLagSeconds")))
+    counts = (long_stream(spark, folder, files_per_batch=files_per_batch)
+              .select("Source", bucket_start("Entertime", 3600).alias("ArrivalHour"), lag.alias("_lag"))
+              .groupBy("Source", "ArrivalHour")
+              .agg(F.count(F.lit(1)).alias("Rows"), F.count_if(F.col("_lag") > 3600).alias("LateRows"),
+                   F.max("_lag").alias("MaxLagSeconds"))
+              .withColumn("Group", F.concat_ws("|", "Source", F.col("ArrivalHour").cast("string"))))
+    if not last_revision(spark, target):
+        nothing = spark.createDataFrame([], counts.schema)
+        add_revision(nothing, target, nothing.select("Group"), "Group", "ArrivalHour")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed = batch.withColumn("_key", F.concat_ws("|", "Source", F.col("ArrivalHour").cast("string")))
-        keys = keyed.select("_key").distinct().checkpoint()
-        _upsert(spark, target, keyed, keys, "_key", "ArrivalHour")
+        changed = materialize(batch)
+        add_revision(changed, target, changed.select("Group"), "Group", "ArrivalHour")
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(process)
-                    .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(counts, process, checkpoint, available_now, "update")
+
+
+def arrival_lags(spark: SparkSession, target: str) -> DataFrame:
+    """The counts that ``arrival_lag_stream`` keeps at ``target``."""
+    return read_current(spark, target, "Group", "ArrivalHour").drop("Group")
