@@ -1,14 +1,17 @@
 """Long observations to a dense regular grid: bucket means, pivot and densify.
 
-The plan per source is: filter, semi-join the roster, one shuffle of the kept
-rows by (entity, bucket), a two-level mean inside that partitioning (first per
-exact time, then per bucket, pivoted into one column per variable), and a left
-join from the generated grid keys. No step gathers an entity into one task:
-grid keys are generated from per-entity spans in chunks of bounded length.
+The plan, for one source or several that are merged, is: filter, semi-join the
+roster, one shuffle of the kept rows by (entity, bucket), a two-level mean inside
+that partitioning (first per exact time, then per bucket, pivoted into one column per
+variable), and a left join from the generated grid keys. Each table is read once. No
+step gathers an entity into one task: grid keys are generated from per-entity spans
+in chunks of bounded length.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,19 +84,6 @@ def grid_keys(spans: DataFrame, entity: str, time: str, grid: GridSpec) -> DataF
                   .select(entity, F.explode(F.sequence(lo, hi, _step_interval(step))).alias(time)))
 
 
-def densify(means: DataFrame, entity: str, time: str, grid: GridSpec, spans: DataFrame | None = None) -> DataFrame:
-    """Add an all-NULL row for each empty bucket between an entity's first and last.
-
-    ``spans`` (from ``entity_spans``) defaults to the spans of ``means``; pass
-    the spans of the raw kept rows to compute them with map-side aggregation
-    before the bucket shuffle. Gaps stay missing: nothing is filled forward or
-    interpolated.
-    """
-    spans = entity_spans(means, entity, time, grid) if spans is None else spans
-    keys = grid_keys(spans, entity, time, grid)
-    return keys.join(means, on=[entity, time], how="left")
-
-
 def kept_observations(observations: DataFrame, roster: DataFrame | None, spec: SourceSpec,
                       roster_spec: RosterSpec = RosterSpec()) -> DataFrame:
     """Rows that feed a grid: entity and time present, valid value, listed variable, roster entity."""
@@ -104,16 +94,72 @@ def kept_observations(observations: DataFrame, roster: DataFrame | None, spec: S
     return kept
 
 
+def feeding_rows(tables: list[tuple[DataFrame, tuple[SourceSpec, ...]]], roster: DataFrame | None, grid: GridSpec,
+                 entity: str, roster_spec: RosterSpec = RosterSpec()) -> DataFrame:
+    """The kept rows of several sources in one layout, shuffled once by entity and bucket.
+
+    ``tables`` pairs each observation table with the sources that take variables from
+    it. Columns: ``entity``, ``_bucket``, ``_time``, ``_variable``, ``_value`` and
+    ``_source``, the source's number.
+    """
+    rows, number = None, 0
+    for observations, specs in tables:
+        spec = replace(specs[0], variables=tuple(v for s in specs for v in s.variables))
+        source = F.lit(number + len(specs) - 1)
+        for i, s in reversed(list(enumerate(specs[:-1], number))):
+            source = F.when(F.col(s.variable).isin(typed_ids(observations, s.variable, s.variables)), i).otherwise(source)
+        part = kept_observations(observations, roster, spec, roster_spec).select(
+            F.col(spec.entity).alias(entity), bucket_start(spec.time, grid.step_seconds).alias("_bucket"), F.col(spec.time).alias("_time"),
+            F.col(spec.variable).alias("_variable"), F.col(spec.value).alias("_value"), source.alias("_source"))
+        rows = part if rows is None else rows.unionByName(part)
+        number += len(specs)
+    # A later join on the bucket would add this filter for itself and keep the shuffle from being used twice.
+    return rows.where(F.col("_bucket").isNotNull()).repartition(F.col(entity), F.col("_bucket"))
+
+
+def joint_spans(rows: DataFrame, entity: str, grid: GridSpec) -> DataFrame:
+    """The stretches that an entity's source grids cover together, as ``_first`` and ``_last`` buckets that don't overlap.
+
+    The test for missing cells drops nothing. It makes this step read the same columns
+    as the means, so that Spark shuffles the rows once for both.
+    """
+    cells = F.count("_time") + F.count("_variable") + F.count("_value")
+    spans = (rows.groupBy(entity, "_source").agg(F.min("_bucket").alias("_first"), F.max("_bucket").alias("_last"), cells.alias("_cells"))
+             .where("_cells > 0").groupBy(entity).agg(F.sort_array(F.collect_list(F.struct("_first", "_last"))).alias("_spans")))
+    covered = F.transform("_spans", lambda span, i: F.struct(
+        F.greatest(span["_first"], add_seconds(F.array_max(F.slice("_spans", F.lit(1), i)["_last"]), F.lit(grid.step_seconds)))
+        .alias("_first"), span["_last"].alias("_last")))
+    return (spans.select(entity, F.explode(covered).alias("_span")).select(entity, "_span._first", "_span._last")
+            .where("_first <= _last"))
+
+
+def regularise_together(tables: list[tuple[DataFrame, tuple[SourceSpec, ...]]], roster: DataFrame | None, grid: GridSpec,
+                        entity: str = "PatientID", time: str = "DateTime", roster_spec: RosterSpec = RosterSpec()) -> DataFrame:
+    """The regular grids of several sources, aligned: one row per entity and bucket that at least one grid has.
+
+    Equal to regularising each source by itself and aligning the grids. Columns:
+    ``entity``, ``time`` (bucket start), then the sources' variables in order; a variable
+    may belong to one source only.
+    """
+    ids = [v for _, specs in tables for s in specs for v in s.variables]
+    repeated = sorted({str(v) for v in ids if ids.count(v) > 1})
+    if repeated:
+        raise ValueError(f"variable columns appear in more than one source: {repeated}")
+    rows = feeding_rows(tables, roster, grid, entity, roster_spec)
+    per_time = rows.groupBy(entity, "_bucket", "_source", "_time", "_variable").agg(F.avg("_value").alias("_m"))
+    means = per_time.groupBy(entity, F.col("_bucket").alias(time)).agg(
+        *[F.avg(F.when(F.col("_variable") == F.lit(i), F.col("_m"))).alias(str(i)) for i in typed_ids(rows, "_variable", ids)])
+    keys = grid_keys(joint_spans(rows, entity, grid), entity, time, grid)
+    return keys.join(means, on=[entity, time], how="left").select(entity, time, *map(str, ids))
+
+
 def regularise(observations: DataFrame, roster: DataFrame | None, spec: SourceSpec,
                grid: GridSpec = GridSpec(), roster_spec: RosterSpec = RosterSpec()) -> DataFrame:
     """Long observations to one row per entity per bucket, one mean column per variable.
 
     Keeps rows with a valid value, a listed variable and (when a roster is given)
     a roster entity; the grid runs densely per entity from its first to its last
-    bucket with a kept row. Entities with no kept row produce no rows.
-    Columns: entity, time (bucket start), then the variables in configured order.
+    bucket with a kept row, and gaps stay missing. Entities with no kept row produce
+    no rows. Columns: entity, time (bucket start), then the variables in configured order.
     """
-    kept = kept_observations(observations, roster, spec, roster_spec)
-    means = bucket_means(kept, spec, grid)
-    dense = densify(means, spec.entity, spec.time, grid, entity_spans(kept, spec.entity, spec.time, grid))
-    return dense.select(spec.entity, spec.time, *[F.col(c) for c in spec.columns])
+    return regularise_together([(observations, (spec,))], roster, grid, spec.entity, spec.time, roster_spec)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardseries import presets
+from wardseries.operators.combine import add_concepts
 from wardseries.operators.entities import admitted_after, sampled_roster
-from wardseries.operators.grid import regularise
-from wardseries.plans.pipelines import cohort, merge_grids
+from wardseries.operators.grid import regularise, regularise_together
+from wardseries.plans.pipelines import cohort
 from wardseries.sources import schemas
 from wardseries.sources.tables import read_table, table_path
 
@@ -43,11 +44,10 @@ def events_merge_hourly(spark: SparkSession, root: str, roster: DataFrame | None
 
     ``roster`` restricts the customers (default: every customer).
     """
-    events = read_events(spark, root)
     roster = customer_roster(spark, root) if roster is None else roster
-    grids = [(regularise(events, roster, s, presets.EVENT_GRID, presets.EVENT_ROSTER), s.time)
-             for s in presets.EVENT_SOURCES]
-    return merge_grids(grids, presets.EVENT_CONCEPTS, "user_id", "ts")
+    grids = regularise_together([(read_events(spark, root), presets.EVENT_SOURCES)], roster, presets.EVENT_GRID, "user_id", "ts",
+                                presets.EVENT_ROSTER)
+    return add_concepts(grids, presets.EVENT_CONCEPTS)
 
 
 def events_merged_sample(spark: SparkSession, root: str) -> DataFrame:

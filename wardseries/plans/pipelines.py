@@ -15,23 +15,26 @@ from wardseries.operators.combine import add_concepts, align
 from wardseries.operators.entities import (admitted_after, keep_entities_with, restrict_to_roster, sample_entities,
                                           sampled_roster)
 from wardseries.operators.flags import flag_nearby, keep_any_present
-from wardseries.operators.grid import regularise
+from wardseries.operators.grid import regularise, regularise_together
 from wardseries.session import materialize
 from wardseries.sources.tables import read_observations, read_roster
 from wardseries.specs import CohortSpec, ConceptSpec, GridSpec, RosterSpec, SourceSpec
 
 
-def regularise_source(spark: SparkSession, root: str, spec: SourceSpec, grid: GridSpec = presets.GRID,
-                      roster: DataFrame | None = None, entered_by: str | None = None) -> DataFrame:
-    """One source on the regular grid, restricted to the roster and to rows archived up to ``entered_by``."""
+def archived_rows(spark: SparkSession, root: str, spec: SourceSpec, entered_by: str | None = None) -> DataFrame:
+    """The rows of a source's table, or only those archived up to ``entered_by``."""
     columns = (spec.entity, spec.time, spec.variable, spec.value)
     if entered_by is None:
-        obs = read_observations(spark, root, spec.name, columns)
-    else:
-        obs = (read_observations(spark, root, spec.name, (*columns, "Entertime"))
-               .where(F.col("Entertime") <= F.lit(entered_by).cast("timestamp_ntz")))
+        return read_observations(spark, root, spec.name, columns)
+    return (read_observations(spark, root, spec.name, (*columns, "Entertime"))
+            .where(F.col("Entertime") <= F.lit(entered_by).cast("timestamp_ntz")))
+
+
+def regularise_source(spark: SparkSession, root: str, spec: SourceSpec, grid: GridSpec = presets.GRID,
+                      roster: DataFrame | None = None) -> DataFrame:
+    """One source on the regular grid, restricted to the roster."""
     roster = read_roster(spark, root) if roster is None else roster
-    return regularise(obs, roster, spec, grid, presets.ROSTER)
+    return regularise(archived_rows(spark, root, spec), roster, spec, grid, presets.ROSTER)
 
 
 def regularise_monitor(spark: SparkSession, root: str) -> DataFrame:
@@ -63,12 +66,10 @@ def merge_grids(grids: list[tuple[DataFrame, str]], concepts: tuple[ConceptSpec,
     return add_concepts(align(grids, entity, time), concepts)
 
 
-def source_grids(spark: SparkSession, root: str, grid: GridSpec = presets.GRID,
-                 sources: tuple[SourceSpec, ...] = presets.SOURCES,
-                 roster: DataFrame | None = None, entered_by: str | None = None) -> list[tuple[DataFrame, str]]:
+def source_grids(spark: SparkSession, root: str, grid: GridSpec = presets.GRID) -> list[tuple[DataFrame, str]]:
     """The regularised grid of each source, paired with its time column name."""
-    roster = read_roster(spark, root) if roster is None else roster
-    return [(regularise_source(spark, root, s, grid, roster, entered_by), s.time) for s in sources]
+    roster = read_roster(spark, root)
+    return [(regularise_source(spark, root, s, grid, roster), s.time) for s in presets.SOURCES]
 
 
 def merge_sources(spark: SparkSession, root: str, grid: GridSpec = presets.GRID,
@@ -76,9 +77,12 @@ def merge_sources(spark: SparkSession, root: str, grid: GridSpec = presets.GRID,
     """The four per-minute grids aligned per patient and minute, plus SpO2, etCO2 and Temp.
 
     ``roster`` restricts the patients (default: the stored roster), and
-    ``entered_by`` the readings to those archived by then (default: all).
+    ``entered_by`` the readings to those archived by then (default: all). The sources
+    are regularised together, which gives the same rows as aligning their grids.
     """
-    return merge_grids(source_grids(spark, root, grid, roster=roster, entered_by=entered_by), presets.CONCEPTS, "PatientID", grid.time)
+    tables = [(archived_rows(spark, root, s, entered_by), (s,)) for s in presets.SOURCES]
+    roster = read_roster(spark, root) if roster is None else roster
+    return add_concepts(regularise_together(tables, roster, grid, "PatientID", grid.time, presets.ROSTER), presets.CONCEPTS)
 
 
 def merged_sample(spark: SparkSession, root: str, merged: DataFrame | None = None,
