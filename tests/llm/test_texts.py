@@ -20,7 +20,8 @@ from wardseries.llm.token_counts import length_histogram, length_quantile, token
 from wardseries.llm.tokens import PieceEncoder
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "A b", "  a  b ", "x  y  z", "don't I'll 12 34a", "中文 字",
-             "\U0001f642 \U0001f642\U0001f642", "<|endoftext|> a", "a" * 30_000, "\t\r\n \x0b x", "\x85 x  \x1cz"]
+             "\U0001f642 \U0001f642\U0001f642", "<|endoftext|> a", "a" * 30_000, "\t\r\n \x0b x", "\x85 x  \x1cz",
+             "end <|endoftext|> of", "end  <|endoftext|>  of<|endoftext|><|endoftext|>", "x  ", "y", "<|endoftext|>", "<|endoftext|"]
 
 
 def documents(spark, texts, **columns):
@@ -120,7 +121,6 @@ def test_shingles_are_words_of_ascii_white_space():
 def test_ids_equal_the_tokenizers_library(spark):
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     expected = [reference.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
     encoder = PieceEncoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     assert [x.tolist() for x in encoder.encode(pa.array(ODD_TEXTS))] == expected

@@ -1,7 +1,8 @@
 """Byte-pair token ids for whole Arrow columns, with a bounded cache of encoded pieces.
 
 A byte-level tokenizer never merges across a space that starts a word, so texts
-are cut there and each distinct piece is encoded once. A fixed number of cache
+are cut there and each distinct piece is encoded once. The end marker of the
+vocabulary is one id wherever a text has it. A fixed number of cache
 slots, found by the piece's hash, holds where its ids lie; a piece that finds
 its slot taken replaces the older one. Memory stays bounded on any input.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -24,6 +26,8 @@ SLOTS = 1 << 21
 KEPT_IDS = 1 << 24
 # The split pattern of the rank files: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The one special token of the vocabulary; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
 # Bytes that surely begin a character other than white space: printable ASCII, and
 # lead bytes under which Unicode has no white space.
 _BEGINS_WORD = np.zeros(256, bool)
@@ -38,7 +42,8 @@ class PieceEncoder:
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
+                                          special_tokens={END_OF_TEXT: len(ranks)})
         self._forget()
 
     def _forget(self) -> None:
@@ -62,7 +67,13 @@ class PieceEncoder:
         """Where each piece's ids start, how many they are, and each row's place among the pieces."""
         size = int(offsets[-1])
         cut = (buf[:size] == 0x20) & _BEGINS_WORD[buf[1:size + 1]]
-        cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+        raw = buf.tobytes()
+        # The marker ends what stands before it, so a space there belongs to the white space it follows.
+        marked = [found.start() for found in re.finditer(re.escape(END_OF_TEXT.encode()), raw)]
+        cut[[at - 1 for at in marked if at]] = False
+        filled = offsets[:-1] < offsets[1:]
+        cut[offsets[1:][filled] - 1] = False
+        cut[offsets[:-1][filled]] = True
         begins = np.flatnonzero(cut)
         lengths = np.diff(begins, append=size)
         keys = hash_spans(buf, begins, lengths)
@@ -71,8 +82,8 @@ class PieceEncoder:
         missing = np.flatnonzero(self.keys[slots] != keys)
         if len(missing):
             new, where, which = np.unique(keys[missing], return_index=True, return_inverse=True)
-            raw, where = buf.tobytes(), missing[where]
-            encode = self.encoding.encode_ordinary
+            where = missing[where]
+            encode = functools.partial(self.encoding.encode, allowed_special="all") if marked else self.encoding.encode_ordinary
             new_starts, new_counts = self._keep([encode(raw[begin:end].decode()) for begin, end in zip(
                 begins[where].tolist(), (begins + lengths)[where].tolist())])
             starts[missing], counts[missing] = new_starts[which], new_counts[which]
