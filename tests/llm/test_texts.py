@@ -238,3 +238,15 @@ def test_main_text_without_notices_of_the_template(spark):
     found = [r.text for r in main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()]
     assert found[:8] == [f"Title {n}\nFirst part of {n}.\n" + ("Second part." if n < 3 else f"Other part of {n}.") for n in range(8)]
     assert all("First part of 0." in text for text in found[8:13])
+
+
+@pytest.mark.parametrize("pages", [2, 8, 70])
+def test_recurring_headings_and_list_entries_stay(spark, pages):
+    # Made-up recipe pages: equal headings and some equal ingredients, and one notice in the text of each.
+    names = [f"Soup number {chr(97 + i % 26)}{i}" for i in range(pages)]
+    html = [f"<html><body><nav>Home</nav><article><h1>{n}</h1><h2>Ingredients</h2><ul><li>Salt</li><li>{n} stock</li></ul>"
+            f"<p>Win a new kitchen in our summer draw!</p><h2>Method</h2><p>Boil the {n} slowly.</p><h2>Share</h2></article></body></html>"
+            for n in names]
+    rows = [(i, f"https://food.example/{i}", page) for i, page in enumerate(html)]
+    found = [r.text for r in main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()]
+    assert found == [f"{n}\nIngredients\nSalt\n{n} stock\nMethod\nBoil the {n} slowly." for n in names]

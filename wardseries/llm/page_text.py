@@ -54,8 +54,11 @@ SUPPORT = 0.5
 SINGLE = 2 / 3
 #: An element named like an aside, without the page's title, needs this many times the text outside to be taken for a wrapper.
 OUTWEIGHS = 4
-#: Fewer pages than this can't show that a text belongs to the template.
-LEAST_PAGES = 3
+#: A text in the slot belongs to the template if at least this share of its host's pages have it at the same place.
+CONSTANT = 0.9
+# Elements that name the text below them, and elements that list an article's facts.
+HEADINGS = frozenset("caption dt figcaption h1 h2 h3 h4 h5 h6 legend summary th".split())
+ITEMS = frozenset("dd li td".split())
 TEXT = "#text"
 
 
@@ -239,12 +242,17 @@ def _own_slot(counts: Counter, known: dict, blocks: list) -> int:
 
 
 def template_texts(elements: list[dict], valid: set[int], slot: int) -> list[int]:
-    """The template's texts within the slot: those that stand at one place in most pages, whatever else these say."""
+    """The template's texts within the slot: those that nearly all pages have at one place, whatever else these say.
+
+    Pages that are copies of each other count once. Entries of lists and tables are
+    never template, as articles of one kind share many.
+    """
     by_path = {e["path"]: e for e in elements}
     variety = {e["path"]: (e["contents"] & (1 << 64) - 1).bit_count() for e in elements}
     found = []
     for e in elements:
-        if e["element"] == TEXT and e["path"] in valid and variety[e["path"]] >= max(2, SUPPORT * variety[0]):
+        if (e["element"] == TEXT and e["path"] in valid and by_path.get(e["parent"], e)["element"] not in ITEMS
+                and e["pages"] >= CONSTANT * by_path[0]["pages"] and variety[e["path"]] >= max(2, CONSTANT * variety[0])):
             around = e["parent"]
             while around != slot and around in by_path and around:
                 around = by_path[around]["parent"]
@@ -253,6 +261,17 @@ def template_texts(elements: list[dict], valid: set[int], slot: int) -> list[int
     return found
 
 
+def own_texts(inside: list[tuple[int, str]], known: dict, template: set[int]) -> list[str]:
+    """The texts of a slot that aren't the template's. A heading stays if the page has text of its own below it."""
+    kept, below = [], False
+    for path, text in reversed(inside):
+        own = text_token(path, text) not in template
+        if own or below and known[path][1] in HEADINGS:
+            kept.append(text)
+        below |= own
+    return kept[::-1]
+
+
 def _deduce(table: pa.Table) -> pa.Table:
     elements = table.to_pylist()
     valid = template_paths(elements)
@@ -268,8 +287,7 @@ def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, known, blocks = read_page(page or "")
             slot = slot if slot in known else _own_slot(counts, known, blocks)
             inside = [(paths[-1], text) for paths, text in blocks if slot in paths]
-            template = set(template or ())
-            own = [text for path, text in inside if text_token(path, text) not in template] if template else []
+            own = own_texts(inside, known, set(template)) if template else []
             texts.append("\n".join(own or [text for _, text in inside]))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                           pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
@@ -282,8 +300,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     spaces, and a line break parts the blocks. Pages whose url is null or has no host
     share one template. A page that repeats its host's slot, as a list of articles does,
     gives the text of each. A page without its host's slot is read by its own elements
-    alone; null or empty html gives an empty text. Texts that most of a host's pages
-    have at the same place are left out, unless a page has nothing else.
+    alone; null or empty html gives an empty text. Texts that nearly all of a host's pages
+    have at the same place are left out, except headings of a page's own text and unless
+    a page has nothing else.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html").withColumn("host", host)
@@ -294,7 +313,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
         .groupBy("host", "path", "parent", "element", "aside")
         .agg(F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.bit_xor("occurrences").alias("occurrences"),
              F.sum("text_size").alias("text_size"), F.bit_or("contents").alias("contents"))
-        .where((F.col("element") != TEXT) | (F.col("pages") >= LEAST_PAGES)), "elements")
+        .where((F.col("element") != TEXT) | (F.col("pages") > 1)), "elements")
     sizes = elements.where("path = 0").select("host", F.col("pages").alias("host_pages"))
     slots = settle(elements.join(sizes, "host").where(F.col("pages") >= F.col("host_pages") * SUPPORT).drop("host_pages")
                    .groupBy("host").applyInArrow(_deduce, "host string, slot bigint, template array<bigint>"), "slots")
