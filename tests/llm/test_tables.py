@@ -4,8 +4,10 @@ import datetime
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from wardseries.llm import mixing, near_vectors, neighbours
 from wardseries.llm.components import connected_components
 from wardseries.llm.mixing import fair_mix
 from wardseries.llm.near_vectors import near_vector_groups
@@ -16,6 +18,16 @@ from wardseries.llm.url_history import filter_captures, url_keys
 ODD_VECTORS = [None, [], [0.0] * 8, [1.0] * 7 + [None], [1.0] * 7 + [float("nan")], [float("inf")] * 8, [1.0, 2.0]]
 
 
+@pytest.fixture(params=["usual", "tiny"])
+def sizes(request, monkeypatch):
+    """Run a test twice: as configured, and with cells, buckets and blocks so small that every group is split."""
+    if request.param == "tiny":
+        for module, values in {near_vectors: {"CELL_ROWS": 5, "BLOCK_ROWS": 4}, neighbours: {"BLOCK_ROWS": 6},
+                               mixing: {"BUCKET_ROWS": 7}}.items():
+            for name, value in values.items():
+                monkeypatch.setattr(module, name, value)
+
+
 def vector_rows(spark):
     rng = np.random.default_rng(3)
     values = rng.normal(size=(40, 8))
@@ -46,7 +58,7 @@ def test_blocks_bring_all_members_together_once(spark):
     assert len(pairs) == len(set(pairs)) == 23 * 12 + 3 * 2
 
 
-def test_vector_links_against_all_pairs(spark):
+def test_vector_links_against_all_pairs(spark, sizes):
     values, rows, vectors = vector_rows(spark)
     units = values / np.linalg.norm(values, axis=1)[:, None]
     labels = np.array([-1 if r[2] is None else r[2] for r in rows[:len(values)]])
@@ -60,7 +72,14 @@ def test_vector_links_against_all_pairs(spark):
     assert near_vector_groups(vectors.limit(0)).count() == 0
 
 
-def test_neighbours_are_complete_ranked_and_exact(spark):
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(1, [1.0, 2.0, 3.0], 0), (2, [2.0, 4.0, 6.0], 0), (3, [5.0, 1.0, 0.0], 0), (4, [1.0, 2.0], 0), (5, [1.0, 2.0], 0),
+            (6, [1.0, 2.0, 0.0], 0)]
+    found = near_vector_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6}
+
+
+def test_neighbours_are_complete_ranked_and_exact(spark, sizes):
     values, _, vectors = vector_rows(spark)
     found = nearest_neighbours(vectors, F.col("vec_id") % 10 == 0, count=5).collect()
     hits = 0
@@ -76,7 +95,24 @@ def test_neighbours_are_complete_ranked_and_exact(spark):
     assert few.count() == 6 and nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
-def test_mix_reaches_its_targets(spark):
+def test_clustered_vectors_meet_few_others(spark):
+    """Recall is high although a query meets less than a tenth of all rows."""
+    rng = np.random.default_rng(8)
+    values = (rng.normal(size=(100, 1, 16)) * 5 + rng.normal(size=(100, 40, 16))).reshape(-1, 16)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id bigint, embedding array<double>")
+    pilots = values[rng.permutation(len(values))[:64]]
+    hashes = neighbours.fitting_hashes(pilots, *neighbours.pilot_neighbours(vectors, pilots, 10), 4, 4, 20, 0.97)
+    queries, met = np.arange(0, len(values), 50), 0
+    for table in range(4):
+        own = hashes.buckets(values, table, 1)[:, 0]
+        met = met | (hashes.buckets(values[queries], table, 20)[:, :, None] == own).any(1)
+    assert met.mean() < 0.1
+    found = nearest_neighbours(vectors, F.col("vec_id") % 50 == 0).collect()
+    best = {(q, i) for q in queries.tolist() for i in np.argsort(np.linalg.norm(values - values[q], axis=1))[1:11].tolist()}
+    assert len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(best)
+
+
+def test_mix_reaches_its_targets(spark, sizes):
     rng = random.Random(4)
     sources = {"a": 400, "b": 50, "é": 300, None: 200}
     rows = [(i, " ".join(["w"] * rng.randint(1, 30)), s) for i, s in enumerate(s for s, n in sources.items() for _ in range(n))]
@@ -118,7 +154,7 @@ def test_captures_meet_the_list_of_their_day(spark):
         (False, 0, None), (True, 2, "a.b.example/x"), (False, 0, None), (True, 1, "b.example"), *[(False, 0, None)] * 4]
     paths = spark.createDataFrame([(i, f"https://b.example/{p}/x", day(6)) for i, p in enumerate(["Spam", "spam"])],
                                   "page_id bigint, url string, fetched_at timestamp")
-    listed = spark.createDataFrame([("B.example/Spam", "spam", day(5), True)],
+    listed = spark.createDataFrame([("B.example/Spam/", "spam", day(5), True)],
                                    "entry string, category string, changed_at timestamp, listed boolean")
     assert [r.entry for r in filter_captures(paths, listed).orderBy("page_id").collect()] == ["b.example/Spam", None]
     keys = spark.range(1).select(url_keys(F.lit("https://u@A.b.org:80/x//y?q#z"))).first()[0]

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from wardseries.llm import jaccard_join, line_dedup
 from wardseries.llm.edit_distance import within_edits
 from wardseries.llm.jaccard_join import jaccard_classes
 from wardseries.llm.language import UNKNOWN, fit_language_model, identify_languages
@@ -24,6 +25,16 @@ ODD_TEXTS = [None, "", " ", "\n\n", "a", "A b", "  a  b ", "x  y  z", "don't I
              "end <|endoftext|> of", "end  <|endoftext|>  of<|endoftext|><|endoftext|>", "x  ", "y", "<|endoftext|>", "<|endoftext|"]
 
 
+@pytest.fixture(params=["usual", "tiny"])
+def sizes(request, monkeypatch):
+    """Run a test twice: as configured, and with ranges and blocks so small that every group is split."""
+    if request.param == "tiny":
+        for module, values in {line_dedup: {"RANGE_ENTRIES": 500, "BLOCK_LINES": 3, "TASK_LINES": 20, "PAIRS_AT_ONCE": 5, "SLOTS": 128},
+                               jaccard_join: {"RANGE_ENTRIES": 100, "BLOCK_DOCUMENTS": 3}}.items():
+            for name, value in values.items():
+                monkeypatch.setattr(module, name, value)
+
+
 def documents(spark, texts, **columns):
     rows = [(i, t, *(v[i] for v in columns.values())) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, ", ".join(["doc_id bigint", "text string", *(f"{c} string" for c in columns)]))
@@ -62,7 +73,7 @@ def test_edit_distance_of_random_pairs(edits):
     assert found.tolist() == [edit_distance(a, b) <= edits for a, b in zip(words[::2], words[1::2])]
 
 
-def test_repeated_lines_against_all_pairs(spark):
+def test_repeated_lines_against_all_pairs(spark, sizes):
     rng = random.Random(0)
     lines = ["".join(rng.choices("abcd efghé", k=rng.randint(15, 40))) for _ in range(12)]
     texts = [None, "", "\n", "short\nshort\n \n \n\u00e9", "short\n\n\u00e9\nshorn"]
@@ -94,7 +105,7 @@ def test_repeated_lines_against_all_pairs(spark):
     assert rows[0].lines == 0 and rows[3].removed == 1 and rows[4].text == "\nshorn"
 
 
-def test_similar_documents_against_all_pairs(spark):
+def test_similar_documents_against_all_pairs(spark, sizes):
     rng = random.Random(1)
     bases = [[f"w{rng.randrange(500)}" for _ in range(rng.randint(20, 90))] for _ in range(6)]
     texts = [None, "", " \n", "one two", "One  TWO", "one two three", *(" ".join(b) for b in bases)]
@@ -183,6 +194,7 @@ def test_languages_that_were_not_learned_are_rejected(spark, learned):
     labels = [x for x in [*learned, "xc"] for _ in range(100)]
     rows = documents(spark, [" ".join(rng.choices(words[x], k=rng.randint(10, 30))) for x in labels], lang=labels)
     found = identify_languages(rows, fit_language_model(rows.where("lang != 'xc'"))).orderBy("doc_id").collect()
+    assert {r.lang_pred for r in found} == set(learned)
     accepted = {x: sum(r.accepted for r, label in zip(found, labels) if label == x) for x in set(labels)}
     assert accepted.pop("xc") <= 5 and min(accepted.values()) >= 95
 

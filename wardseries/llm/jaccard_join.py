@@ -9,10 +9,11 @@ steps, none of which loses a pair:
    within a leading part of both, so only classes with that many repeated
    leading shingles go on.
 2. Count each remaining shingle exactly and order them from rare to common. Two
-   similar sets now share one of their rarest shingles; classes that do form a
-   group.
-3. Within a group, merge each document's short inverted lists, probe the long
-   ones by binary search (DivideSkip), and keep partners that reach the overlap.
+   similar sets now share one of their rarest shingles and are of similar size;
+   classes for which both is true form a group.
+3. Within a group, merge each document's short inverted lists (by sorting their
+   entries), probe the long ones by binary search (DivideSkip), and keep partners
+   that reach the overlap.
 
 Shingles travel as packed arrays split by hash range, so one very common shingle
 is a long array in one range, never a list of pairs.
@@ -111,7 +112,7 @@ def _sum_shared(table: pa.Table) -> pa.Table:
 
 
 def _rarest(percent: int):
-    """(shingle, id) for the shared shingles among each owner's rarest, of which similar sets have one in common."""
+    """(shingle, id, size) for the shared shingles among each owner's rarest, of which similar sets have one in common."""
     def run(table: pa.Table) -> pa.Table:
         owners, hashes, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (
             ("owners", np.int64), ("hashes", np.uint64), ("counts", np.int64)))
@@ -124,7 +125,7 @@ def _rarest(percent: int):
         leading = alone + shared - least_overlap(alone + shared, percent) + 1 - alone
         rank = np.arange(len(owners)) - starts[which] - entries[which]
         chosen = (counts > 0) & (rank < leading[which])
-        return pa.table({"shingle": hashes[chosen].view(np.int64), "id": owners[chosen]})
+        return pa.table({"shingle": hashes[chosen].view(np.int64), "id": owners[chosen], "size": (alone + shared)[which][chosen]})
     return run
 
 
@@ -169,6 +170,18 @@ def _search(percent: int):
     return run
 
 
+def rare_links(rare: DataFrame, percent: int) -> DataFrame:
+    """Links that join any two sets with a common rare shingle, unless their sizes rule out that they are similar.
+
+    Sizes fall into bands of the largest possible ratio, a trifle more for rounding, so
+    similar sets lie in one band or two adjacent ones.
+    """
+    band = F.floor(F.log("size") / (F.log(F.lit(100 / percent)) * 1.001)) if percent < 100 else F.col("size")
+    placed = rare.select("shingle", "id", F.explode(F.array(band, band + 1)).alias("band"))
+    first = placed.groupBy("shingle", "band").agg(F.min("id").alias("v"))
+    return placed.join(first, ["shingle", "band"]).select(F.col("id").alias("u"), "v")
+
+
 def _ranges(shingles: DataFrame) -> int:
     entries = shingles.agg(F.sum(F.octet_length("shingles")) / 8).first()[0] or 0
     return int(entries // RANGE_ENTRIES) + 1
@@ -206,10 +219,9 @@ def jaccard_classes(documents: DataFrame, width: int = 5, percent: int = 80) ->
     ranges = _ranges(sets)
     rare = (sets.select("id", "shingles").mapInArrow(_by_range(ranges), DEALT)
             .groupBy("range").applyInArrow(_packed_by_owner(ranges, listed=True), packed)
-            .groupBy("part").applyInArrow(_rarest(percent), "shingle bigint, id bigint"))
+            .groupBy("part").applyInArrow(_rarest(percent), "shingle bigint, id bigint, size bigint"))
     rare = settle(rare, "rare-shingles")
-    first = rare.groupBy("shingle").agg(F.min("id").alias("v"))
-    groups = connected_components(rare.join(first, "shingle").select(F.col("id").alias("u"), "v"))
+    groups = connected_components(rare_links(rare, percent))
 
     blocks = meeting_blocks(groups.withColumnRenamed("node", "id"), "component", "id", BLOCK_DOCUMENTS)
     links = (blocks.join(sets, "id").select("component", "block_a", "block_b", "id", "shingles")

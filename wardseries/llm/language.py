@@ -22,9 +22,13 @@ from wardseries.llm.spans import text_blocks
 from wardseries.llm.storage import read_table
 
 UNKNOWN = "und"
+#: A class of texts in no language, which a single learned language is told from. It is never predicted.
+CONTRAST = "\0"
 BUCKET_BITS = 16
 SUBWORD_BYTES = (2, 3, 4)
 SAMPLE_PER_LANGUAGE = 2_000
+#: Training sees at most this many stretches of so many characters of a text, spread evenly over it.
+STRETCHES, STRETCH_CHARACTERS = 8, 1_000
 #: Share of correctly recognised sample texts that the rejection threshold may cost.
 REJECTED_SHARE = 0.001
 # Everything in ASCII but letters counts as a gap between words.
@@ -139,18 +143,18 @@ def train(texts: pa.Array, labels: list[str], dimensions: int = 16, steps: int =
 
 
 def with_contrast(texts: pa.Array, labels: list[str]) -> tuple[pa.Array, list[str]]:
-    """Texts of a single language, and the same with each letter moved on by one, as unknown.
+    """Texts of a single language, and the same with each letter moved on by one, as a class of their own.
 
     A softmax over one language is always certain; this gives it something to tell it from.
     """
     moved = ["".join(chr(ord(c) + 1) if c.isalpha() else c for c in text.lower()) for text in texts.to_pylist()]
-    return pa.concat_arrays([texts, pa.array(moved, texts.type)]), labels + [UNKNOWN] * len(moved)
+    return pa.concat_arrays([texts, pa.array(moved, texts.type)]), labels + [CONTRAST] * len(moved)
 
 
 def fit_language_model(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Train on up to ``per_language`` different texts of each language, chosen by a hash of the text.
 
-    Needs ``doc_id``, ``text`` and ``lang``; rows without text or lang are passed over. None without any.
+    Of longer texts only ``STRETCHES`` reach the Spark driver, which bounds its memory. Needs ``doc_id``, ``text`` and ``lang``; rows without text or lang are passed over. None without any.
     """
     usable = documents.where("lang is not null and text is not null and length(text) > 0")
     texts = usable.groupBy("lang", F.xxhash64("text").alias("place")).agg(F.min("doc_id").alias("doc_id"))
@@ -159,7 +163,12 @@ def fit_language_model(documents: DataFrame, per_language: int = SAMPLE_PER_LANG
         rank = F.row_number().over(Window.partitionBy(*group).orderBy("place", "doc_id"))
         texts = texts.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
     chosen = texts.select("doc_id")
-    sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
+    step = (F.length("text") - STRETCH_CHARACTERS) / (STRETCHES - 1)
+    stretches = F.transform(F.sequence(F.lit(0), F.lit(STRETCHES - 1)), lambda i: F.substr(
+        "text", F.floor(i * step).cast("int") + 1, F.lit(STRETCH_CHARACTERS)))
+    seen = F.when(F.length("text") > STRETCHES * STRETCH_CHARACTERS, F.array_join(stretches, " ")).otherwise(F.col("text"))
+    sample = (usable.join(F.broadcast(chosen), "doc_id").select("doc_id", seen.alias("text"), "lang")
+              .toArrow().sort_by("doc_id"))
     if not len(sample):
         return None
     texts, labels = sample["text"].combine_chunks(), sample["lang"].to_pylist()
@@ -173,9 +182,10 @@ def _judged(text: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np
         return np.full(len(text), UNKNOWN, object), np.zeros(len(text)), np.zeros(len(text), bool)
     known = np.asarray(pc.match_substring_regex(text, r"\p{L}"))
     chances = model.probabilities(text)
-    score = np.where(known, chances.max(1, initial=0), 0.0)
-    best = np.array(model.languages, object)[chances.argmax(1)]
-    return np.where(known, best, UNKNOWN), score, known & (score >= model.reject_below) & (best != UNKNOWN)
+    real = np.flatnonzero([language != CONTRAST for language in model.languages])
+    score = np.where(known, chances[:, real].max(1, initial=0), 0.0)
+    best = np.array(model.languages, object)[real[chances[:, real].argmax(1)]]
+    return np.where(known, best, UNKNOWN), score, known & (score >= model.reject_below) & (score >= chances.max(1, initial=0))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:

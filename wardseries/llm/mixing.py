@@ -65,9 +65,8 @@ def fair_mix(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budge
     """How often the mix takes each document.
 
     ``documents`` needs ``doc_id`` (unique), ``text`` and ``source``; a null source is
-    a source of its own. Returns ``doc_id``, ``source``, ``size`` (words; null text 0),
-    ``source_size``, ``target``, ``copies`` (0 to ``most_copies``) and ``taken``
-    (``copies * size``). The order within a source depends on ``seed`` and doc_id
+    a source of its own. Returns ``doc_id``, ``size`` (words; null text 0), ``source_size``,
+    ``target``, ``taken`` (``copies * size``), ``source`` and ``copies`` (0 to ``most_copies``). The order within a source depends on ``seed`` and doc_id
     alone, so reruns agree. Documents without words have size 0 and are taken once.
     """
     sizes = settle(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
@@ -93,8 +92,7 @@ def fair_mix(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budge
              .where(F.col("sent") - F.col("size") / 2 <= F.lit(spent)).groupBy("doc_id").agg(F.count("*").alias("copies")))
     once = F.when(F.col("size") > 0, 0).otherwise(1)
     return (queued.join(taken, "doc_id", "left").withColumn("copies", F.coalesce("copies", once).cast("int"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

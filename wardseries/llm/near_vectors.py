@@ -12,12 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardseries.llm.components import connected_components
 from wardseries.llm.storage import facing_blocks, read_table, settle
-from wardseries.llm.vectors import packed, unpacked, usable_rows, vector_sample
+from wardseries.llm.vectors import packed, unpacked, usable_rows, vector_samples
 
 SAMPLE = 20_000
 CELL_ROWS = 20_000
@@ -37,21 +38,23 @@ def spherical_k_means(units: np.ndarray, cells: int, passes: int = 10) -> np.nda
     return centres
 
 
-def _to_cells(centres: np.ndarray, least: float):
+def _to_cells(centres: dict[int, np.ndarray], least: float):
     reach = math.sqrt(2 - 2 * least) + 1e-9
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    apart = {width: np.linalg.norm(own[:, None] - own[None], axis=2) for width, own in centres.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, values = usable_rows(batch.column(2), centres.shape[1])
-            units = values / np.linalg.norm(values, axis=1)[:, None]
-            near = units @ centres.T
-            home = near.argmax(1)
-            vector, cell = np.nonzero(near[np.arange(len(rows)), home][:, None] - near <= reach * apart[home])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows[vector])), batch.column(1).take(pa.array(rows[vector])),
-                 pa.array(cell, pa.int32()), pa.array(cell == home[vector]), packed(units).take(pa.array(vector))],
-                ["vec_id", "label", "cell", "at_home", "unit"])
+            for width in pc.unique(pc.drop_null(pc.list_value_length(batch.column(2)))).to_pylist():
+                rows, values = usable_rows(batch.column(2), width)
+                units = values / np.linalg.norm(values, axis=1)[:, None]
+                # A length that the sample lacks is rare; its vectors share one cell.
+                near = units @ centres.get(width, np.zeros((1, width))).T
+                home = near.argmax(1)
+                vector, cell = np.nonzero(near[np.arange(len(rows)), home][:, None] - near <= reach * apart.get(width, np.zeros((1, 1)))[home])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows[vector])), batch.column(1).take(pa.array(rows[vector])),
+                     pa.array(np.full(len(cell), width, np.int32)), pa.array(cell, pa.int32()), pa.array(cell == home[vector]),
+                     packed(units).take(pa.array(vector))], ["vec_id", "label", "width", "cell", "at_home", "unit"])
     return run
 
 
@@ -83,28 +86,26 @@ def near_vector_groups(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     Needs ``vec_id`` (bigint, unique), ``embedding`` and ``label``. Returns for every
     row ``vec_id``, ``n_links``, ``component_id`` (smallest vec_id reachable by
     links) and ``kept`` (it is that one). Rows without a label and vectors that are
-    null, zero, of another length or not finite link with nothing and are kept.
+    null, zero or not finite link with nothing and are kept; only vectors of one length are compared.
     Centres are fitted on up to ``SAMPLE`` vectors; a cell aims at ``CELL_ROWS`` rows.
     """
-    labelled = vectors.where("label is not null").select("vec_id", "label", "embedding")
-    sample = vector_sample(labelled, SAMPLE)
-    alone = F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
-    if not len(sample):
-        return vectors.select("vec_id", *alone)
-    width = sample.shape[1]
-    cells = min(MOST_CELLS, len(sample), labelled.count() // CELL_ROWS + 1)
-    centres = spherical_k_means(sample / np.linalg.norm(sample, axis=1)[:, None], cells)
+    labelled = vectors.where("label is not null and size(embedding) > 0").select("vec_id", "label", "embedding")
+    samples = {width: sample for width, sample in vector_samples(labelled, SAMPLE).items() if len(sample)}
+    rows_each = labelled.count() / max(1, sum(map(len, samples.values())))
+    centres = {width: spherical_k_means(sample / np.linalg.norm(sample, axis=1)[:, None],
+                                        min(MOST_CELLS, len(sample), int(len(sample) * rows_each) // CELL_ROWS + 1))
+               for width, sample in samples.items()}
     placed = settle(labelled.mapInArrow(
-        _to_cells(centres, least), "vec_id bigint, label int, cell int, at_home boolean, unit binary"), "cells")
+        _to_cells(centres, least), "vec_id bigint, label int, width int, cell int, at_home boolean, unit binary"), "cells")
 
     def run(table: pa.Table) -> pa.Table:
         ids, is_left = table["vec_id"].to_numpy(), table["is_left"].to_numpy()
-        units = unpacked(table["unit"], width)
+        units = unpacked(table["unit"])
         found = link_block(ids[is_left], units[is_left], ids[~is_left], units[~is_left], least)
         return pa.table({"vec_id": found[0], "n_links": found[1], "root": found[2]})
 
-    blocks = facing_blocks(placed.where("at_home").drop("at_home"), placed.drop("at_home"), ["label", "cell"], "vec_id", BLOCK_ROWS)
-    links = settle(blocks.groupBy("label", "cell", "block_a", "block_b")
+    blocks = facing_blocks(placed.where("at_home").drop("at_home"), placed.drop("at_home"), ["label", "width", "cell"], "vec_id", BLOCK_ROWS)
+    links = settle(blocks.groupBy("label", "width", "cell", "block_a", "block_b")
                    .applyInArrow(run, "vec_id bigint, n_links bigint, root bigint"), "vector-links")
     groups = connected_components(links.select(F.col("vec_id").alias("u"), F.col("root").alias("v")))
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))

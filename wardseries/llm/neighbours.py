@@ -4,6 +4,10 @@ A table hashes a vector by a few random projections cut into equal steps. Near
 vectors mostly fall into the same bucket or one beside it, so a query looks into
 several buckets of each table, likeliest first. Every vector found is compared
 with the query by its exact distance.
+
+The step decides how much is compared. It is the smallest one with which a few pilot
+vectors find enough of their true neighbours, so that clustered vectors meet little
+more than their cluster, and vectors without structure as many as they need.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from wardseries.llm.storage import facing_blocks, read_table, settle
 from wardseries.llm.vectors import packed, unpacked, usable_rows, vector_sample
 
 SAMPLE = 1_000
+#: Vectors whose true neighbours, found by comparing them with all rows, set the step.
+PILOTS = 64
 BLOCK_ROWS = 5_000
 
 
@@ -80,28 +86,63 @@ def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
     return found
 
 
+def pilot_neighbours(vectors: DataFrame, pilots: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which pilot, and the vector, of each of the pilots' ``count`` nearest other vectors among all rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [(np.empty(0), np.empty((0, pilots.shape[1])))] * len(pilots)
+        for batch in batches:
+            _, values = usable_rows(batch.column(0), pilots.shape[1])
+            for i, (distances, nearest) in enumerate(best):
+                own = np.sqrt(((values - pilots[i]) ** 2).sum(1))
+                distances, nearest = np.concatenate([distances, own[own > 0]]), np.concatenate([nearest, values[own > 0]])
+                order = np.argsort(distances, kind="stable")[:count]
+                best[i] = distances[order], nearest[order]
+        for i, (distances, nearest) in enumerate(best):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distances), i)), pa.array(distances), packed(nearest)],
+                                             ["pilot", "distance", "vector"])
+
+    place = F.row_number().over(Window.partitionBy("pilot").orderBy("distance", "vector"))
+    found = (vectors.select("embedding").mapInArrow(run, "pilot bigint, distance double, vector binary")
+             .withColumn("place", place).where(F.col("place") <= count).select("pilot", "vector").toArrow())
+    return found["pilot"].to_numpy(), unpacked(found["vector"]) if len(found) else np.empty((0, pilots.shape[1]))
+
+
+def fitting_hashes(pilots: np.ndarray, of: np.ndarray, neighbours: np.ndarray, tables: int, functions: int, probes: int,
+                   recall: float) -> StableHashes:
+    """Hash tables with the smallest step that leads the pilots to at least ``recall`` of their neighbours."""
+    near = np.linalg.norm(neighbours - pilots[of], axis=1)
+    step = float(np.median(near)) / 2 if len(near) else 1.0
+    while True:
+        hashes = StableHashes(pilots.shape[1], step, tables, functions)
+        met = np.zeros(len(of), bool)
+        for table in range(tables):
+            met |= (hashes.buckets(pilots, table, probes)[of] == hashes.buckets(neighbours, table, 1)).any(1)
+        if met.sum() >= recall * len(met):
+            return hashes
+        step *= 1.25
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, tables: int = 4, functions: int = 4,
-                       probes: int = 20, steps: float = 2.0) -> DataFrame:
+                       probes: int = 20, recall: float = 0.97) -> DataFrame:
     """The nearest other vectors of each query, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Needs ``vec_id`` (bigint, unique) and ``embedding``; ``is_query`` picks the queries.
-    ``score`` is the Euclidean distance, ties go to the smaller vec_id. A step is
-    ``steps`` times the median length of up to ``SAMPLE`` vectors. Queries whose
+    ``score`` is the Euclidean distance, ties go to the smaller vec_id. The tables
+    are set so that pilot vectors find a share of ``recall`` of their neighbours. Queries whose
     buckets hold fewer than ``count`` vectors are compared with all rows instead, so
     each gets ``count`` neighbours if there are so many. Vectors that are null, zero,
     of another length or not finite take no part.
     """
     schema = "vec_id bigint, table int, bucket bigint, vector binary"
     sample = vector_sample(vectors, SAMPLE)
-    width = sample.shape[1]
-    scale = float(np.median(np.linalg.norm(sample, axis=1))) if len(sample) else 1.0
-    hashes = StableHashes(width, steps * scale, tables, functions)
     vectors = vectors.select("vec_id", "embedding")
+    pilots = sample[:PILOTS]
+    hashes = fitting_hashes(pilots, *pilot_neighbours(vectors, pilots, count), tables, functions, probes, recall)
     index = settle(vectors.mapInArrow(_hashed(hashes, 1), schema), "index")
     queries = settle(vectors.where(is_query).mapInArrow(_hashed(hashes, probes), schema), "probes")
 
     def run(table: pa.Table) -> pa.Table:
-        ids, is_left, values = table["vec_id"].to_numpy(), table["is_left"].to_numpy(), unpacked(table["vector"], width)
+        ids, is_left, values = table["vec_id"].to_numpy(), table["is_left"].to_numpy(), unpacked(table["vector"])
         found = nearest_in_block(ids[is_left], values[is_left], ids[~is_left], values[~is_left], count)
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),

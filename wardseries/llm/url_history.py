@@ -37,11 +37,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     ``entries`` has ``entry`` (a domain, or a host with a leading path), ``category``,
     ``changed_at`` and ``listed`(true when added or confirmed, false when taken off).
-    Case counts in paths but not in hosts. An interval ends before the entry's next change, or never (null). Of changes at
+    Case counts in paths but not in hosts, and slashes at the end don't count. An interval ends before the entry's next change, or never (null). Of changes at
     the same moment, one that lists wins. Changes without entry or time don't count.
     """
     host = F.substring_index("entry", "/", 1)
-    entry = F.concat(F.lower(host), F.substr("entry", F.length(host) + 1))
+    entry = F.regexp_replace(F.concat(F.lower(host), F.substr("entry", F.length(host) + 1)), "/+$", "")
     order = Window.partitionBy("entry", "category").orderBy("changed_at")
     changes = (entries.where("entry is not null and changed_at is not null")
                .groupBy(entry.alias("entry"), "category", "changed_at").agg(F.max("listed").alias("listed")))

@@ -21,18 +21,18 @@ def usable_rows(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(fits)[sound], values[sound]
 
 
-def vector_sample(vectors: DataFrame, size: int) -> np.ndarray:
-    """Up to ``size`` vectors, chosen by a hash of vec_id, as the rows of a matrix.
-
-    Their most common length sets the width. Without usable vectors the matrix has no rows.
-    """
+def vector_samples(vectors: DataFrame, size: int) -> dict[int, np.ndarray]:
+    """Up to ``size`` vectors, chosen by a hash of vec_id: a matrix for each of their lengths, the most common first."""
     rows = (vectors.where("embedding is not null and size(embedding) > 0")
             .orderBy(F.xxhash64(F.lit("sample"), "vec_id"), "vec_id").limit(size).select("embedding").toArrow())
     column = rows["embedding"].combine_chunks()
-    if not len(column):
-        return np.empty((0, 1))
     lengths, counts = np.unique(np.asarray(pc.list_value_length(column)), return_counts=True)
-    return usable_rows(column, int(lengths[counts.argmax()]))[1]
+    return {width: usable_rows(column, width)[1] for width in lengths[np.argsort(-counts, kind="stable")].tolist()}
+
+
+def vector_sample(vectors: DataFrame, size: int) -> np.ndarray:
+    """Up to ``size`` vectors of the most common length; without usable vectors the matrix has no rows."""
+    return next(iter(vector_samples(vectors, size).values()), np.empty((0, 1)))
 
 
 def packed(values: np.ndarray) -> pa.Array:
@@ -40,5 +40,6 @@ def packed(values: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in np.ascontiguousarray(values, np.float64)], pa.binary())
 
 
-def unpacked(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, width)
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """The matrix of vectors of one length; there must be at least one."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
