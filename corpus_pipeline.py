@@ -24,10 +24,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return accepted_documents(docs, fit_language_model(docs))
 
 
+def with_own_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Rename all columns but doc_id and text, so that none clashes with what an operator adds; also returns the way back."""
+    names = {c: c if c in ("doc_id", "text") else f"own_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def restored(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    return docs.select(*[F.col(own).alias(name) for name, own in names.items()])
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each line's first occurrence, and drop documents that have nothing else."""
-    cleaned = without_repeated_lines(docs).where((F.col("removed") == 0) | F.col("text").rlike(r"\S"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    own, names = with_own_names(docs)
+    cleaned = without_repeated_lines(own).where((F.col("removed") == 0) | F.col("text").rlike(r"\S"))
+    return restored(cleaned, names).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +49,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share; a document taken twice is there twice."""
-    copies = fair_mix(docs).where("copies > 0").select("doc_id", F.sequence(F.lit(1), F.col("copies")).alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copies", F.explode("_copies")).select(docs.columns)
+    own, names = with_own_names(docs)
+    copies = fair_mix(docs).where("copies > 0").select("doc_id", F.sequence(F.lit(1), F.col("copies")).alias("copies"))
+    return restored(own.join(copies, "doc_id").withColumn("copies", F.explode("copies")), names)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
