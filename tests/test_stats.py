@@ -84,7 +84,7 @@ def test_quantiles_within_allowed_rank_error(spark, data_dir, folder):
             lo = np.searchsorted(vals, q, side="left") + 1
             hi = np.searchsorted(vals, q, side="right")
             assert q in vals
-            assert lo - 0.01 * n - 1e-9 <= exact + 0.01 * n and hi + 0.01 * n + 1e-9 >= exact - 0.01 * n
+            assert lo <= exact + 0.01 * n and hi >= exact - 0.01 * n
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])

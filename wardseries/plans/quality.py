@@ -80,7 +80,7 @@ def orphan_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_range_values(spark: SparkSession, root: str) -> DataFrame:
     """Per catalogued variable with valid values: how many fall below or above its bounds."""
-    bounds = F.broadcast(read_catalogue(spark, root).select("VariableID", "LowerBound", "UpperBound"))
+    bounds = read_catalogue(spark, root).select("VariableID", "LowerBound", "UpperBound")
     v = F.col("Value")
     return (read_long(spark, root, columns=("Source", "VariableID", "Value"))
             .where(v.isNotNull())
@@ -94,7 +94,7 @@ def out_of_range_values(spark: SparkSession, root: str) -> DataFrame:
 
 def uncatalogued_variables(spark: SparkSession, root: str) -> DataFrame:
     """Variables present in the observation tables but absent from the catalogue."""
-    catalogue = F.broadcast(read_catalogue(spark, root).select("VariableID"))
+    catalogue = read_catalogue(spark, root).select("VariableID")
     return (read_long(spark, root, columns=("Source", "PatientID", "VariableID"))
             .join(catalogue, on="VariableID", how="left_anti")
             .groupBy("Source", "VariableID")
@@ -145,7 +145,7 @@ def source_volume_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled_observations(spark: SparkSession, root: str) -> DataFrame:
     """Long rows with the catalogue's variable name and unit (NULL when uncatalogued)."""
-    labels = F.broadcast(read_catalogue(spark, root).select("VariableID", "VariableName", "Unit"))
+    labels = read_catalogue(spark, root).select("VariableID", "VariableName", "Unit")
     return read_long(spark, root).join(labels, on="VariableID", how="left").select(
         *LONG_COLUMNS, "VariableName", "Unit")
 
@@ -161,8 +161,8 @@ def with_reasons(long: DataFrame, roster: DataFrame, catalogue: DataFrame) -> Da
     wrong_source, out_of_range, entered_early.
     """
     known = roster.select("PatientID").distinct().withColumn("_known", F.lit(True))
-    cat = F.broadcast(catalogue.select("VariableID", F.col("Source").alias("_cat_source"),
-                                       "LowerBound", "UpperBound", F.lit(True).alias("_catalogued")))
+    cat = catalogue.select("VariableID", F.col("Source").alias("_cat_source"), "LowerBound", "UpperBound",
+                           F.lit(True).alias("_catalogued"))
     v = F.col("Value")
     reason = (F.when(v.isNull(), F.lit("missing_value"))
                .when(F.col("_known").isNull(), F.lit("unknown_patient"))
