@@ -114,7 +114,7 @@ def _sample(buckets: int, width: int) -> Callable:
             back = order[known]
             rows = [(_own_bucket(owner, buckets), owner, None, values) for owner, values in _by_owner(owners[back], _short(keys[back]))]
             bucket = (mix(keys[asked] >> np.uint64(3)) % np.uint64(buckets)).astype(np.int64)
-            rows += [(number, None, o, k) for number, o, k in _dealt(bucket, owners[asked], _short(keys[asked]))]
+            rows += [(number, None, zstandard.compress(o, 1), k) for number, o, k in _dealt(bucket, owners[asked], _short(keys[asked]))]
             return _batch(rows, _ENTRIES)
 
         held_keys, held_owners, held = [], [], 0
@@ -143,15 +143,15 @@ def _short(keys: np.ndarray) -> np.ndarray:
     return ((keys >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFFFF8)) | (keys & np.uint64(7)).astype(np.uint32)
 
 
-def _joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+def _unpacked(column: pa.ChunkedArray, dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.decompress, column.to_pylist())), dtype)
 
 
 def _repeated_keys(table: pa.Table) -> pa.Table:
     """The keys in a bucket that may lie in repeated passages, for each document."""
     if table["bucket"][0].as_py() < 0:
         return table.select(["doc_id", "keys"])
-    keys, owners = _joined(table["keys"], np.uint32), _joined(table["owners"], np.int64)
+    keys, owners = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32), _unpacked(table["owners"], np.int64)
     order = np.argsort(keys, kind="stable")
     order = order[useful_keys(keys[order].astype(np.uint64), owners[order])]
     return pa.Table.from_batches([_batch(list(_by_owner(owners[order], keys[order])),
@@ -192,12 +192,17 @@ def repeated_spans(contexts: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
     n = len(contexts)
     right_order, right_common = sorted_ranks(contexts["right"])
     left_order, left_common = sorted_ranks(contexts["left"][:, ::-1])
+    # The most bytes that each context shares with any other, to either side.
+    ahead, behind = np.empty(n, np.int64), np.empty(n, np.int64)
+    ahead[right_order] = np.maximum(right_common, np.append(right_common[1:], 0))
+    behind[left_order] = np.maximum(left_common, np.append(left_common[1:], 0))
+    ahead, behind = np.minimum(ahead, contexts["after"]), np.minimum(behind, contexts["before"])
     least, most = np.full(n, PERIOD), np.full(n, -1)
     rank, left_rank = np.empty(n, np.int64), np.empty(n, np.int64)
     for back in range(PERIOD):
         rank[right_order] = np.cumsum(right_common < length - back)
         left_rank[left_order] = np.cumsum(left_common < back) if back else 0
-        fits = np.flatnonzero((contexts["before"] >= back) & (contexts["after"] >= length - back))
+        fits = np.flatnonzero((behind >= back) & (ahead >= length - back))
         suffix = left_rank[fits] * (n + 1) + rank[fits]
         order = np.argsort(suffix, kind="stable")
         suffix, members = suffix[order], fits[order]
@@ -232,8 +237,11 @@ def _surroundings(buckets: int, width: int, length: int) -> Callable:
     def settled(contexts: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
         around = np.column_stack((contexts["left"], contexts["right"], contexts["before"],
                                   contexts["after"] >> 8, contexts["after"] & 255)).astype(np.uint8)
-        order, common = sorted_ranks(around)
-        starts = np.flatnonzero(common < around.shape[1])
+        words = _words(around)
+        order = np.argsort(mix(words * np.arange(1, 2 * words.shape[1], 2, np.uint64)).sum(1), kind="stable")
+        ordered = words[order]
+        # Equal bytes have equal hashes. Should others share the hash, they only end a group early.
+        starts = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]).any(1)))
         owners = contexts["owner"][order]
         first = np.repeat(np.minimum.reduceat(owners, starts), np.diff(starts, append=len(order)))
         later = order[owners > first]
@@ -244,7 +252,7 @@ def _surroundings(buckets: int, width: int, length: int) -> Callable:
                 _span_rows(contexts["owner"][later], np.where(whole, at - before, 0), np.where(whole, at + after, 0))]
         asked = np.sort(order[owners == first])
         bucket = (mix(keys[asked] >> np.uint64(3)) % np.uint64(buckets)).astype(np.int64)
-        return _batch(rows + [(number, None, zstandard.compress(entries, 1)) for number, entries in _dealt(bucket, contexts[asked])], _SPANS)
+        return _batch(rows + [(number, None, zstandard.compress(entries, 3)) for number, entries in _dealt(bucket, contexts[asked])], _SPANS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_contexts, held_keys, held = [], [], 0
@@ -281,7 +289,7 @@ def _sort_bucket(length: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
             return table.select(["doc_id", "entries"])
-        contexts = np.frombuffer(b"".join(map(zstandard.decompress, table["entries"].to_pylist())), _context_type(length))
+        contexts = _unpacked(table["entries"], _context_type(length))
         starts, ends = repeated_spans(contexts, length)
         return pa.Table.from_batches([_batch(list(_span_rows(contexts["owner"], starts, ends)),
                                              pa.schema([("doc_id", pa.int64()), ("entries", pa.binary())]))])
