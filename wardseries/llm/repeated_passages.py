@@ -83,8 +83,11 @@ def useful_keys(keys: np.ndarray, owners: np.ndarray, common: int | None = None)
 
 def _dealt(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, ...]]:
     """Pack entries by bucket: the bucket and the bytes of each column's part."""
-    order = np.argsort(bucket, kind="stable")
-    present, starts = np.unique(bucket[order], return_index=True)
+    # Numbers of 16 bits are sorted in one pass; few inputs need more buckets.
+    order = np.argsort(bucket.astype(np.uint16) if 0 <= bucket.min(initial=0) <= bucket.max(initial=0) < 1 << 16 else bucket, kind="stable")
+    ordered = bucket[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(order) else order
+    present = ordered[starts]
     columns = [column[order] for column in columns]
     for number, a, b in zip(present.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]):
         yield number, *(column[a:b].tobytes() for column in columns)
@@ -106,7 +109,7 @@ def _sample(buckets: int, width: int) -> Callable:
     """Deal the keys of covered positions to buckets; those known as repeated at once go straight back to their documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settled(keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-            order = np.argsort(keys, kind="stable")
+            order = np.argsort(keys)
             sorted_keys, sorted_owners = keys[order], owners[order]
             known = useful_keys(sorted_keys, sorted_owners, COMMON)
             first = np.append(True, sorted_keys[1:] != sorted_keys[:-1])
@@ -152,7 +155,7 @@ def _repeated_keys(table: pa.Table) -> pa.Table:
     if table["bucket"][0].as_py() < 0:
         return table.select(["doc_id", "keys"])
     keys, owners = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32), _unpacked(table["owners"], np.int64)
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     order = order[useful_keys(keys[order].astype(np.uint64), owners[order])]
     return pa.Table.from_batches([_batch(list(_by_owner(owners[order], keys[order])),
                                          pa.schema([("doc_id", pa.int64()), ("keys", pa.binary())]))])
@@ -204,7 +207,7 @@ def repeated_spans(contexts: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
         left_rank[left_order] = np.cumsum(left_common < back) if back else 0
         fits = np.flatnonzero((behind >= back) & (ahead >= length - back))
         suffix = left_rank[fits] * (n + 1) + rank[fits]
-        order = np.argsort(suffix, kind="stable")
+        order = np.argsort(suffix)
         suffix, members = suffix[order], fits[order]
         starts = np.flatnonzero(np.append(True, suffix[1:] != suffix[:-1])) if len(fits) else fits
         if not len(starts):
@@ -238,7 +241,7 @@ def _surroundings(buckets: int, width: int, length: int) -> Callable:
         around = np.column_stack((contexts["left"], contexts["right"], contexts["before"],
                                   contexts["after"] >> 8, contexts["after"] & 255)).astype(np.uint8)
         words = _words(around)
-        order = np.argsort(mix(words * np.arange(1, 2 * words.shape[1], 2, np.uint64)).sum(1), kind="stable")
+        order = np.argsort(mix(words * np.arange(1, 2 * words.shape[1], 2, np.uint64)).sum(1))
         ordered = words[order]
         # Equal bytes have equal hashes. Should others share the hash, they only end a group early.
         starts = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]).any(1)))
