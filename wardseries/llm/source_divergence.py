@@ -16,6 +16,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,22 +41,25 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     holders: dict = defaultdict(Counter)
 
     def flush() -> pa.RecordBatch:
-        rows = [(lang, source, term.decode(), n, holders[lang, source][term])
-                for (lang, source), terms in counts.items() for term, n in terms.items()]
-        rows += [(*group, None, 0, 0) for group in counts]
+        groups, terms, occurrences, documents = list(counts), [], [], []
+        for group in groups:
+            own = list(counts[group])
+            terms += [*own, None]
+            occurrences += [*counts[group].values(), 0]
+            documents += [*map(holders[group].__getitem__, own), 0]
+        of = pa.array(np.repeat(np.arange(len(groups)), [len(counts[group]) + 1 for group in groups]), pa.int64())
+        columns = [pa.array([group[i] for group in groups], pa.string()).take(of) for i in (0, 1)]
+        columns += [pa.array(terms, pa.binary()).cast(pa.string()), pa.array(occurrences, pa.int64()), pa.array(documents, pa.int64())]
         counts.clear()
         holders.clear()
-        columns = list(zip(*rows)) or [[]] * 5
-        types = [pa.string()] * 3 + [pa.int64()] * 2
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                          ["lang", "source", "term", "occurrences", "holders"])
+        return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "occurrences", "holders"])
 
     for batch in batches:
         held = 0
         for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-            terms = Counter(TERM.findall(text.encode().lower()))
+            terms = TERM.findall(text.encode().lower())
             counts[lang, source].update(terms)
-            holders[lang, source].update(terms.keys())
+            holders[lang, source].update(set(terms))
             held += len(terms)
             if held > HELD_TERMS:
                 held = 0
