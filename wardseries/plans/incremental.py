@@ -26,7 +26,7 @@ from wardseries.operators.grid import entity_spans, kept_observations, regularis
 from wardseries.plans import pipelines
 from wardseries.session import fresh_location
 from wardseries.sources.revisions import add_revision, last_revision, read_current
-from wardseries.sources.sinks import write_series
+from wardseries.sources.sinks import write_series, write_with_sample
 from wardseries.sources.tables import read_observations, read_roster, read_series
 from wardseries.specs import GridSpec, SourceSpec
 
@@ -47,10 +47,8 @@ def merge_stage(spark: SparkSession, root: str, target: str, mode: str = "errori
     grids = [(read_series(spark, os.path.join(target, s.output), ("PatientID", s.time)), s.time)
              for s in presets.SOURCES]
     merged = pipelines.merge_grids(grids, presets.CONCEPTS)
-    write_series(merged, os.path.join(target, presets.MERGED_TABLE), "PatientID", "DateTime", mode)
-    written = read_series(spark, os.path.join(target, presets.MERGED_TABLE))
-    sample = sample_entities(written, read_roster(spark, root), presets.SAMPLE_STRIDE)
-    write_series(sample, os.path.join(target, presets.SAMPLE_TABLE), "PatientID", "DateTime", mode)
+    write_with_sample(merged, os.path.join(target, presets.MERGED_TABLE), os.path.join(target, presets.SAMPLE_TABLE),
+                      read_roster(spark, root), presets.SAMPLE_STRIDE, mode=mode)
 
 
 def cohort_stage(spark: SparkSession, root: str, target: str, mode: str = "errorifexists") -> None:
