@@ -260,8 +260,9 @@ def _surroundings(buckets: int, width: int, length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_contexts, held_keys, held = [], [], 0
         for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column(2)))
             ids = batch.column(0).to_numpy()
-            wanted = [np.frombuffer(b"".join(parts), np.uint32) for parts in pc.fill_null(batch.column(2), []).to_pylist()]
+            wanted = [np.frombuffer(b"".join(parts), np.uint32) for parts in batch.column(2).to_pylist()]
             for first, buf, offsets, rows, at, keys in covered_positions(batch.column(1), width):
                 here = wanted[first:first + len(offsets) - 1]
                 pairs = np.concatenate([np.uint64(i) << np.uint64(32) | part.astype(np.uint64) for i, part in enumerate(here)])
