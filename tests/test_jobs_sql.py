@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.oracle import check
-from wardseries.plans import analysis, events, incremental, pipelines, readings, roster, stats, studies
+from wardseries.plans import analysis, events, incremental, matching, pipelines, readings, roster, stats, studies
 from wardseries.plans.reference_sql import sql_text
 
 JOBS = {
@@ -30,6 +30,8 @@ JOBS = {
     "cohort_last_known": studies.cohort_last_known,
     "cohort_release_diff": studies.cohort_release_diff,
     "pneumonia_incidence": studies.pneumonia_incidence,
+    "pneumonia_case_controls": matching.pneumonia_case_controls,
+    "pneumonia_onset_course": matching.pneumonia_onset_course,
     "ventilator_day_surveillance": studies.ventilator_day_surveillance,
     "first_ventilation": analysis.first_ventilation,
     "patients_ever_ventilated": analysis.patients_ever_ventilated,
@@ -57,6 +59,7 @@ JOBS = {
     "pivot_exact_times": readings.pivot_exact_times,
     "minute_means_long": readings.minute_means_long,
     "hourly_means_sparse": readings.hourly_means_sparse,
+    "redundant_channels": readings.redundant_channels,
     "events_hourly_grid": events.events_hourly_grid,
     "events_merge_hourly": events.events_merge_hourly,
     "events_merged_sample": events.events_merged_sample,

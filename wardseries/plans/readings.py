@@ -11,7 +11,7 @@ from wardseries.operators.clean import collapse_duplicates, drop_missing, keep_v
 from wardseries.operators.entities import restrict_to_roster
 from wardseries.operators.grid import bucket_means, pivot_wide
 from wardseries.sources import schemas
-from wardseries.sources.tables import read_long, read_observations, read_roster
+from wardseries.sources.tables import read_catalogue, read_long, read_observations, read_roster
 from wardseries.specs import GridSpec
 
 MONITOR_COLUMNS = ("PatientID", "Datetime", "Entertime", "VariableID", "Value", "Status")
@@ -82,3 +82,27 @@ def minute_means_long(spark: SparkSession, root: str) -> DataFrame:
                     .agg(F.avg("Value").alias("_m"), F.count(F.lit(1)).alias("_n")))
     return (per_time.groupBy("Source", "PatientID", "VariableID", "Minute")
                     .agg(F.avg("_m").alias("Value"), F.sum("_n").alias("Readings")))
+
+
+def redundant_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of variables with readings in the same minutes of a patient: how close they are and how they correlate.
+
+    Minute means outside the catalogue's plausible bounds are left out. A minute's
+    readings are gathered first, at most one per variable, and whole days of a patient
+    stay together, so that most pairs are summed up before they are shuffled.
+    """
+    bounds = read_catalogue(spark, root).select("VariableID", "LowerBound", "UpperBound")
+    means = minute_means_long(spark, root).withColumn("Value", F.round("Value", 6)).join(bounds, "VariableID", "left")
+    plausible = F.coalesce(F.col("Value") >= F.col("LowerBound"), F.lit(True)) & F.coalesce(F.col("Value") <= F.col("UpperBound"), F.lit(True))
+    minutes = (means.where(plausible).groupBy("PatientID", "Minute")
+               .agg(F.sort_array(F.collect_list(F.struct("VariableID", "Source", "Value"))).alias("_all")).where(F.size("_all") > 1)
+               .repartition("PatientID", F.col("Minute").cast("date")))
+    pairs = (minutes.select("PatientID", "_all", F.posexplode("_all").alias("_at", "a"))
+             .select("PatientID", "a", F.explode(F.slice("_all", F.col("_at") + 2, F.size("_all"))).alias("b")))
+    a, b = F.col("a.Value"), F.col("b.Value")
+    varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    return (pairs.groupBy(F.col("a.Source").alias("SourceA"), F.col("a.VariableID").alias("VariableA"),
+                          F.col("b.Source").alias("SourceB"), F.col("b.VariableID").alias("VariableB"))
+            .agg(F.count("*").alias("Minutes"), F.countDistinct("PatientID").alias("Patients"), F.avg(F.abs(a - b)).alias("MeanAbsDiff"),
+                 F.when(varied, F.round(correlation, 6)).alias("Correlation")))

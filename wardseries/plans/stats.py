@@ -62,6 +62,17 @@ def nearest_rank_percentiles(df: DataFrame, group: list[str], value: str, percen
     return totals.join(wide, on=group).select(*group, "Rows", *[f"P{p}" for p in percents], "Max")
 
 
+def exact_medians(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Per group, ``Median``: the middle value, or the mean of the middle two of an even number.
+
+    The lower middle is the 50th percentile, and the upper one that of the negated
+    values. ``df`` is read several times, so pass a written table.
+    """
+    lower = nearest_rank_percentiles(df, group, value, (50,)).select(*group, F.col("P50").alias("_lower"))
+    upper = nearest_rank_percentiles(df.withColumn(value, -F.col(value)), group, value, (50,)).select(*group, (-F.col("P50")).alias("_upper"))
+    return lower.join(upper, group).select(*group, ((F.col("_lower") + F.col("_upper")) / 2).alias("Median"))
+
+
 def arrival_lag_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per source: rows and the exact nearest-rank median, 95th, 99th percentile and maximum archive lag."""
     lags = read_long(spark, root, columns=("Source", "Time", "Entertime")).select(
