@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wardseries.llm import jaccard_join, line_dedup
@@ -105,6 +106,34 @@ def test_repeated_lines_against_all_pairs(spark, sizes):
     assert rows[0].lines == 0 and rows[3].removed == 1 and rows[4].text == "\nshorn"
 
 
+def test_lines_of_one_template_meet_in_small_groups(spark):
+    rng = random.Random(4)
+    lines = [f"Notice {rng.randrange(10**8):08} was posted on the board of the town hall" for _ in range(4_000)]  # made up
+    lines += [line[:9] + "x" + line[10:] for line in lines[:50]]
+    contents = spark.createDataFrame([(i, bytearray(line.encode())) for i, line in enumerate(lines)], "line bigint, content binary")
+    groups = line_dedup.split_common_segments(contents.select(F.lit(1).cast("bigint").alias("segment"), "line"), contents, 2)
+    met = {}
+    for row in groups.collect():
+        met.setdefault(row.segment, set()).add(row.line)
+    assert sum(len(g) * (len(g) - 1) // 2 for g in met.values()) < 800_000  # of 8 million
+    assert all(any({i, 4_000 + i} <= g for g in met.values()) for i in range(50))
+
+    texts = ["\n".join(lines[i:i + 50]) for i in range(0, len(lines), 50)]
+    kept = [x for r in without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect() for x in r.text.split("\n") if x]
+    numbers = np.array([[*line[7:15].encode()] for line in lines], np.uint8)
+    # Equal lengths and random digits: a shifted number needs an insertion and a deletion.
+    repeated = [False] * len(lines)
+    for i in range(1, len(lines)):
+        near = (numbers[:i] != numbers[i]).sum(1) <= 2
+        for a in range(8):
+            for b in range(8):
+                if a != b:
+                    rest, own = np.delete(numbers[:i], a, 1), np.delete(numbers[i], b)
+                    near |= (rest == own).all(1)
+        repeated[i] = bool(near.any())
+    assert kept == [line for line, gone in zip(lines, repeated) if not gone]
+
+
 def test_similar_documents_against_all_pairs(spark, sizes):
     rng = random.Random(1)
     bases = [[f"w{rng.randrange(500)}" for _ in range(rng.randint(20, 90))] for _ in range(6)]

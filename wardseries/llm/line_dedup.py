@@ -5,6 +5,11 @@ than the allowed edits, so a line within that many edits has one segment
 unchanged, and at nearly the same place. Each line looks up the few substrings
 that can be such a segment of a line of its own or a smaller length; lines that
 meet are compared by a banded bit-parallel edit distance.
+
+Lines made from one template, such as dated notices, all share a segment. An edit
+changes only a few short substrings (grams), so lines within the allowed edits also
+share one of their rarest grams, which lie where such lines differ. Lines with a
+common segment therefore only meet if they share a rare gram too.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ BLOCK_LINES = 1_000
 TASK_LINES = 20_000
 PAIRS_AT_ONCE = 100_000
 SLOTS = 1 << 24
+GRAM = 3
+GRAM_SLOTS = 1 << 18
 WHITE = " \t\n\x0b\x0c\r"
 
 
@@ -130,6 +137,67 @@ def _line_texts(shortest: int, marked: np.ndarray):
     return run
 
 
+def _grams(content: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All grams of each line with the line's place in ``content``; repeats within a line are numbered and so differ."""
+    lengths = np.fromiter(map(len, content), np.int64, len(content))
+    buf = np.frombuffer(b"".join(content), np.uint8)
+    counts = np.maximum(lengths - GRAM + 1, 0)
+    owners = np.repeat(np.arange(len(content)), counts)
+    at = np.arange(len(owners)) + np.repeat(np.cumsum(lengths) - lengths - np.cumsum(counts) + counts, counts)
+    codes = sum(buf[at + i].astype(np.uint64) << np.uint64(8 * i) for i in range(GRAM))
+    codes = codes[np.lexsort((codes, owners))]
+    fresh = np.ones(len(codes), bool)
+    fresh[1:] = (codes[1:] != codes[:-1]) | (owners[1:] != owners[:-1])
+    repeat = np.arange(len(codes)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
+    return owners, mix(codes | repeat.astype(np.uint64) << np.uint64(8 * GRAM))
+
+
+def _gram_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slots, counts = np.unique(_grams(batch["content"].to_pylist())[1] % np.uint64(GRAM_SLOTS), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(counts)], ["slot", "n"])
+
+
+def _rarest_grams(edits: int, counts: np.ndarray):
+    """Each line's rarest grams, one more than ``edits`` can change; lines with too few to be sure also get gram 0."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = batch["line"].to_numpy()
+            owners, grams = _grams(batch["content"].to_pylist())
+            order = np.lexsort((grams, counts[grams % np.uint64(GRAM_SLOTS)], owners))
+            owners, grams = owners[order], grams[order]
+            totals = np.bincount(owners, minlength=len(lines))
+            rare = np.arange(len(owners)) - (np.cumsum(totals) - totals)[owners] <= GRAM * edits
+            few = lines[totals <= GRAM * edits]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate((lines[owners[rare]], few))),
+                pa.array(np.concatenate((grams[rare].view(np.int64), np.zeros(len(few), np.int64))))], ["line", "gram"])
+    return run
+
+
+def split_common_segments(meetings: DataFrame, contents: DataFrame, edits: int) -> DataFrame:
+    """Replace each segment of more than ``BLOCK_LINES`` lines by smaller groups, one for each rare gram.
+
+    ``meetings`` has ``segment`` and ``line``, ``contents`` has ``line`` and
+    ``content``; both are read several times. Two lines of a segment that are within
+    ``edits`` of each other still meet. Any fixed order of grams gives that, so their
+    counts may be kept in a table of fixed size.
+    """
+    sizes = meetings.groupBy("segment").agg((F.count("*") > BLOCK_LINES).alias("_common"))
+    sized = meetings.join(sizes, "segment")
+    common = settle(sized.where("_common").drop("_common"), "common-segments")
+    if common.isEmpty():
+        return meetings
+    texts = contents.join(common.select("line").distinct(), "line", "left_semi").select("line", "content")
+    found = texts.mapInArrow(_gram_slots, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(GRAM_SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    grams = texts.mapInArrow(_rarest_grams(edits, counts), "line bigint, gram bigint")
+    finer = settle(common.join(grams, "line").select(F.xxhash64("segment", "gram").alias("segment"), "line"), "rare-grams")
+    several = finer.groupBy("segment").agg(F.count("*").alias("_n")).where("_n > 1").select("segment")
+    return settle(sized.where("not _common").drop("_common").unionByName(finer.join(several, "segment", "left_semi")), "meetings")
+
+
 def _later_lines(edits: int):
     """Of the lines in each block, those within ``edits`` of an earlier one."""
     def run(table: pa.Table) -> pa.Table:
@@ -202,6 +270,7 @@ def without_repeated_lines(documents: DataFrame, edits: int = 2, shortest: int =
     contents = (texts.select("text").mapInArrow(_line_texts(shortest, _marked_slots(wanted)), "line bigint, content binary")
                 .groupBy("line").agg(F.min("content").alias("content")))
     contents = settle(firsts.join(wanted, "line").join(contents, "line"), "line-texts")
+    meetings = split_common_segments(meetings, contents, edits)
     tasks = meetings.count() // TASK_LINES + 1
     near = (meeting_blocks(meetings, "segment", "line", BLOCK_LINES).drop("chunk").join(contents, "line")
             .groupBy(F.pmod(F.xxhash64("segment", "block_a", "block_b"), F.lit(tasks)))
