@@ -17,7 +17,7 @@ from wardseries.llm.language import UNKNOWN, fit_language_model, identify_langua
 from wardseries.llm.line_dedup import without_repeated_lines
 from wardseries.llm.packing import pack_documents, sum_of_squares_pack
 from wardseries.llm.page_text import main_texts
-from wardseries.llm.spans import text_shingles
+from wardseries.llm.spans import hash_spans, text_shingles
 from wardseries.llm.token_counts import length_histogram, length_quantile, token_lengths, truncated_total
 from wardseries.llm.tokens import PieceEncoder
 
@@ -74,6 +74,17 @@ def test_edit_distance_of_random_pairs(edits):
     assert found.tolist() == [edit_distance(a, b) <= edits for a, b in zip(words[::2], words[1::2])]
 
 
+def test_span_hashes_depend_on_the_bytes_alone():
+    base = bytes(random.Random(5).choices(range(256), k=70_000))
+    lengths = [0, 1, 8, 9, 255, 256, 257, 512, 513, 8_192, 8_193, 70_000]
+    spans = [base[:n] for n in lengths] + [base[:n - 1] + bytes([base[n - 1] ^ 1]) for n in lengths[1:]]
+    buf = np.frombuffer(b"".join(spans) + bytes(8), np.uint8)
+    sizes = np.array([len(s) for s in spans])
+    together = hash_spans(buf, np.cumsum(sizes) - sizes, sizes)
+    alone = [hash_spans(np.frombuffer(b"?" + s + b"restrest", np.uint8), np.array([1]), np.array([len(s)]))[0] for s in spans]
+    assert together.tolist() == alone and len(set(alone)) == len(spans)
+
+
 def test_repeated_lines_against_all_pairs(spark, sizes):
     rng = random.Random(0)
     lines = ["".join(rng.choices("abcd efghé", k=rng.randint(15, 40))) for _ in range(12)]

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+PIECE_BYTES = 256
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _MASK = np.array([(1 << 8 * n) - 1 for n in range(8)] + [(1 << 64) - 1], np.uint64)
@@ -51,7 +52,20 @@ def text_blocks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, np
 
 
 def hash_spans(buf: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, eight bytes at a time; ``buf`` has eight bytes to spare."""
+    """A 64-bit hash of each span's bytes, eight bytes at a time; ``buf`` has eight bytes to spare.
+
+    A long span is hashed by pieces and then by their hashes, so that one very long
+    span doesn't keep the others waiting.
+    """
+    if len(lengths) and lengths.max() > PIECE_BYTES:
+        out, long = np.empty(len(starts), np.uint64), lengths > PIECE_BYTES
+        out[~long] = hash_spans(buf, starts[~long], lengths[~long])
+        pieces = -(-lengths[long] // PIECE_BYTES)
+        first = np.cumsum(pieces) - pieces
+        at = (np.arange(pieces.sum()) - np.repeat(first, pieces)) * PIECE_BYTES
+        hashes = hash_spans(buf, np.repeat(starts[long], pieces) + at, np.minimum(np.repeat(lengths[long], pieces) - at, PIECE_BYTES))
+        out[long] = hash_spans(np.append(hashes, np.uint64(0)).view(np.uint8), first * 8, pieces * 8)
+        return out
     eights = np.ndarray(len(buf) - 7, "<u8", buf, strides=(1,))
     out = mix(lengths.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
     which, at, left = None, starts, lengths
