@@ -7,6 +7,7 @@ from wardseries.operators.combine import align
 from wardseries.operators.grid import regularise, regularise_together
 from wardseries.plans import pipelines
 from wardseries.presets import GRID, LAB, MONITOR
+from wardseries.session import tasks_for
 from wardseries.sources.tables import read_observations, read_roster
 
 
@@ -31,6 +32,12 @@ def test_one_source_is_read_once(spark, case):
     assert final_plan(pipelines.regularise_monitor(spark, case)).count("monvals.parquet") == 1
 
 
+def test_grid_is_built_by_as_many_tasks_as_its_rows_need(spark, case):
+    """Small shuffles are not merged into one task, whose memory would grow with the table."""
+    assert tasks_for(spark.range(50_000_001)) == 501
+    assert pipelines.regularise_monitor(spark, case).rdd.getNumPartitions() == tasks_for(read_observations(spark, case, "monvals"))
+
+
 def test_regularised_together_equals_aligned_grids(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     roster = read_roster(spark, root)

@@ -19,7 +19,7 @@ from wardseries.operators.grid import bucket_means, entity_spans, kept_observati
 from wardseries.operators.sequence import halo_window, row_index
 from wardseries.plans import pipelines
 from wardseries.plans.readings import busiest_patient
-from wardseries.session import materialize
+from wardseries.session import materialize, tasks_for
 from wardseries.sources.tables import read_long, read_observations, read_roster
 from wardseries.specs import GridSpec, SourceSpec
 
@@ -159,7 +159,7 @@ def spo2_channel_agreement(spark: SparkSession, root: str) -> DataFrame:
     """
     spec = presets.MONITOR
     kept = _kept(spark, root, spec, read_roster(spark, root))
-    means = bucket_means(kept, spec, presets.GRID)
+    means = bucket_means(kept, spec, presets.GRID, tasks_for(read_observations(spark, root, spec.name)))
     diff = F.abs(F.col("4000") - F.col("8280"))
     return (means.where(F.col("4000").isNotNull() & F.col("8280").isNotNull())
                  .groupBy("PatientID")
@@ -186,7 +186,8 @@ def merged_key_provenance(spark: SparkSession, root: str) -> DataFrame:
     for (grid, time), tag in zip(grids, tags):
         part = grid.select("PatientID", F.col(time).alias("DateTime"), F.lit(tag).alias("_src"))
         keys = part if keys is None else keys.unionByName(part)
-    per_key = keys.groupBy("PatientID", "DateTime").agg(
+    tasks = tasks_for(*[read_observations(spark, root, s.name) for s in presets.SOURCES])
+    per_key = keys.repartition(tasks, "PatientID", "DateTime").groupBy("PatientID", "DateTime").agg(
         F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col("_src") == t).alias(t) for t in tags])
     return (per_key.groupBy("PatientID")
                    .agg(F.count(F.lit(1)).alias("MergedRows"), *[F.sum(t).alias(t) for t in tags],
@@ -251,7 +252,7 @@ def grid_gap_report(spark: SparkSession, root: str) -> DataFrame:
     grid = presets.GRID
     out = None
     for name, spec, kept in _grid_parts(spark, root, grid):
-        buckets = bucket_means(kept, spec, grid).select("PatientID", F.col(spec.time).alias("_t"))
+        buckets = bucket_means(kept, spec, grid, tasks_for(read_observations(spark, root, spec.name))).select("PatientID", F.col(spec.time).alias("_t"))
         indexed = row_index(buckets, "PatientID", "_t", grid.chunk_seconds)
         lagged = halo_window(indexed, "PatientID", "_idx", 1, {"_prev": lambda w: F.lag("_t").over(w)})
         gap = F.coalesce(seconds_between("_prev", "_t") / grid.step_seconds - 1, F.lit(0.0))

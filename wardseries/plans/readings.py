@@ -10,6 +10,7 @@ from wardseries.functions.columns import bucket_start
 from wardseries.operators.clean import collapse_duplicates, drop_missing, keep_variables
 from wardseries.operators.entities import restrict_to_roster
 from wardseries.operators.grid import bucket_means, pivot_wide
+from wardseries.session import tasks_for
 from wardseries.sources import schemas
 from wardseries.sources.tables import read_catalogue, read_long, read_observations, read_roster
 from wardseries.specs import GridSpec
@@ -56,14 +57,14 @@ def pivot_exact_times(spark: SparkSession, root: str) -> DataFrame:
     """Wide monitor table on exact measurement times, one mean column per listed variable."""
     kept = kept_monitor_rows(spark, root, ("PatientID", "Datetime", "VariableID", "Value"))
     spec = presets.MONITOR
-    return pivot_wide(kept, spec).select("PatientID", "Datetime", *spec.columns)
+    return pivot_wide(kept, spec, tasks_for(read_observations(spark, root, spec.name))).select("PatientID", "Datetime", *spec.columns)
 
 
 def hourly_means_sparse(spark: SparkSession, root: str) -> DataFrame:
     """Hourly means of the listed monitor variables, only for hours holding data."""
     kept = kept_monitor_rows(spark, root, ("PatientID", "Datetime", "VariableID", "Value"))
     spec = presets.MONITOR
-    means = bucket_means(kept, spec, GridSpec(step_seconds=3600))
+    means = bucket_means(kept, spec, GridSpec(step_seconds=3600), tasks_for(read_observations(spark, root, spec.name)))
     return means.select("PatientID", F.col("Datetime").alias("Hour"), *spec.columns)
 
 
@@ -77,7 +78,7 @@ def minute_means_long(spark: SparkSession, root: str) -> DataFrame:
                      columns=("Source", "PatientID", "Time", "VariableID", "Value"))
     kept = restrict_to_roster(long.where(F.col("Value").isNotNull()), read_roster(spark, root))
     per_time = (kept.withColumn("Minute", bucket_start("Time", 60))
-                    .repartition("PatientID", "Minute")
+                    .repartition(tasks_for(long), "PatientID", "Minute")
                     .groupBy("Source", "PatientID", "VariableID", "Minute", "Time")
                     .agg(F.avg("Value").alias("_m"), F.count(F.lit(1)).alias("_n")))
     return (per_time.groupBy("Source", "PatientID", "VariableID", "Minute")
