@@ -13,13 +13,17 @@ One job at a time may write to a table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardseries.session import materialize
 from wardseries.sources.sinks import write_series, write_table
 
 REVISION = "Revision"
+ROWS_PER_FILE = 500_000
 
 
 def last_revision(spark: SparkSession, path: str) -> int:
@@ -42,7 +46,9 @@ def add_revision(rows: DataFrame, path: str, entities: DataFrame, entity: str, t
     """
     spark = rows.sparkSession
     folder = f"{path}/{REVISION}={last_revision(spark, path) + 1}"
-    write_series(rows, folder, entity, time)
+    # Clustering reads its input twice, and grids compress so well that only a count of rows bounds what a task sorts.
+    rows = materialize(rows)
+    write_series(rows, folder, entity, time, files=math.ceil(rows.count() / ROWS_PER_FILE) or 1)
     listed = entities.select(F.col(entities.columns[0]).alias(entity)).distinct()
     complete = listed.select(*[F.col(entity) if f.name == entity else F.lit(None).cast(f.dataType).alias(f.name)
                                for f in rows.schema.fields])

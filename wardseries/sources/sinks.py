@@ -33,18 +33,19 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", compressi
     writer.parquet(path)
 
 
-def clustered(df: DataFrame, entity: str, time: str) -> DataFrame:
-    """Range-partition by (entity, time) and sort each partition on the same keys."""
-    return df.repartitionByRange(entity, time).sortWithinPartitions(entity, time)
+def clustered(df: DataFrame, entity: str, time: str, files: int | None = None) -> DataFrame:
+    """Range-partition by (entity, time), into ``files`` partitions if given, and sort each on the same keys."""
+    keys = (entity, time) if files is None else (files, entity, time)
+    return df.repartitionByRange(*keys).sortWithinPartitions(entity, time)
 
 
 def write_series(df: DataFrame, path: str, entity: str = "PatientID", time: str = "DateTime",
-                 mode: str = "errorifexists", compression: str = "zstd") -> None:
-    """Write a series table clustered by entity and time.
+                 mode: str = "errorifexists", compression: str = "zstd", files: int | None = None) -> None:
+    """Write a series table clustered by entity and time, as about ``files`` files if given.
 
     A result with no rows is still written, with its full column set.
     """
-    write_table(clustered(df, entity, time), path, mode, compression)
+    write_table(clustered(df, entity, time, files), path, mode, compression)
 
 
 def write_with_sample(df: DataFrame, path: str, sample_path: str, roster: DataFrame, stride: int,
