@@ -38,6 +38,22 @@ def test_grid_is_built_by_as_many_tasks_as_its_rows_need(spark, case):
     assert pipelines.regularise_monitor(spark, case).rdd.getNumPartitions() == tasks_for(read_observations(spark, case, "monvals"))
 
 
+def test_only_readings_are_shuffled_for_a_clustered_grid(spark, case):
+    """Stage tables hold the same grid, in order, though the minutes between readings are added after the last shuffle."""
+    grid, clustered = (pipelines.regularise_source(spark, case, MONITOR, cluster=c) for c in (False, True))
+    assert sorted(grid.collect(), key=str) == sorted(clustered.collect(), key=str) and grid.count() > 0
+    plan = clustered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange range") == 1 and 0 < plan.index("Generate explode") < plan.index("Exchange range")
+    for part in clustered.rdd.glom().collect():
+        assert part == sorted(part, key=lambda r: (r.PatientID, r.Datetime))
+
+
+def test_regular_grids_align_as_others(spark, data_dir):
+    grids = pipelines.source_grids(spark, f"{data_dir}/sf0.001")
+    plain, regular = align(grids), align(grids, regular=GRID)
+    assert plain.columns == regular.columns and plain.exceptAll(regular).isEmpty() and regular.exceptAll(plain).isEmpty()
+
+
 def test_regularised_together_equals_aligned_grids(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     roster = read_roster(spark, root)

@@ -26,7 +26,7 @@ from wardseries.operators.grid import entity_spans, kept_observations, regularis
 from wardseries.plans import pipelines
 from wardseries.session import fresh_location
 from wardseries.sources.revisions import add_revision, last_revision, read_current
-from wardseries.sources.sinks import write_series, write_with_sample
+from wardseries.sources.sinks import write_series, write_table, write_with_sample
 from wardseries.sources.tables import read_observations, read_roster, read_series
 from wardseries.specs import GridSpec, SourceSpec
 
@@ -38,17 +38,16 @@ def regularise_stage(spark: SparkSession, root: str, target: str, mode: str = "e
     """Write the four source grids to ``target/<output table>``."""
     roster = read_roster(spark, root)
     for spec in presets.SOURCES:
-        grid = pipelines.regularise_source(spark, root, spec, presets.GRID, roster)
-        write_series(grid, os.path.join(target, spec.output), "PatientID", spec.time, mode)
+        write_table(pipelines.regularise_source(spark, root, spec, presets.GRID, roster, cluster=True), os.path.join(target, spec.output), mode)
 
 
 def merge_stage(spark: SparkSession, root: str, target: str, mode: str = "errorifexists") -> None:
     """Read the written grids, write the merged table and its every-20th-patient sample."""
     grids = [(read_series(spark, os.path.join(target, s.output), ("PatientID", s.time)), s.time)
              for s in presets.SOURCES]
-    merged = pipelines.merge_grids(grids, presets.CONCEPTS)
+    merged = pipelines.merge_grids(grids, presets.CONCEPTS, regular=presets.GRID)
     write_with_sample(merged, os.path.join(target, presets.MERGED_TABLE), os.path.join(target, presets.SAMPLE_TABLE),
-                      read_roster(spark, root), presets.SAMPLE_STRIDE, mode=mode)
+                      read_roster(spark, root), presets.SAMPLE_STRIDE, mode=mode, clustered_rows=True)
 
 
 def cohort_stage(spark: SparkSession, root: str, target: str, mode: str = "errorifexists") -> None:

@@ -50,13 +50,14 @@ def write_series(df: DataFrame, path: str, entity: str = "PatientID", time: str
 
 def write_with_sample(df: DataFrame, path: str, sample_path: str, roster: DataFrame, stride: int,
                       entity: str = "PatientID", time: str = "DateTime", mode: str = "errorifexists",
-                      roster_spec: RosterSpec = RosterSpec()) -> DataFrame:
+                      roster_spec: RosterSpec = RosterSpec(), clustered_rows: bool = False) -> DataFrame:
     """Write a result and its every-``stride``-th-entity sample from the same computed rows.
 
     The sample is cut from the table just written, so the result is computed
-    once. Returns the written table as read back.
+    once and the sample has the table's order. ``clustered_rows`` says that ``df`` comes
+    clustered by entity and time. Returns the written table as read back.
     """
-    write_series(df, path, entity, time, mode)
+    write_table(df if clustered_rows else clustered(df, entity, time), path, mode)
     written = df.sparkSession.read.parquet(path)
-    write_series(sample_entities(written, roster, stride, entity, roster_spec), sample_path, entity, time, mode)
+    write_table(sample_entities(written, roster, stride, entity, roster_spec), sample_path, mode)
     return written
