@@ -96,6 +96,13 @@ def test_withdrawn_patients_leave_every_table(spark, scratch_dir, case):
     assert {r.TableName: (r.RemovedRows, r.RemainingRows) for r in second} == {t: (0, n) for t, (_, n) in report.items()}
 
 
+def test_withdrawal_shuffles_no_rows_of_the_tables(spark, scratch_dir):
+    write_series(rows(spark, range(100)), f"{scratch_dir}/table")
+    write_series(rows(spark, [3]), f"{scratch_dir}/withdrawn")
+    kept = incremental.without_patients(spark.read.parquet(f"{scratch_dir}/table"), spark.read.parquet(f"{scratch_dir}/withdrawn"))
+    assert kept.count() == 99 and "Exchange" not in kept._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+
+
 def test_cohort_stream_follows_late_readings_and_restarts(spark, scratch_dir, case):
     feed, target, checkpoint = (f"{scratch_dir}/{name}" for name in ("feed", "target", "checkpoint"))
     roster = read_roster(spark, case)

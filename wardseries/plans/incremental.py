@@ -24,7 +24,7 @@ from wardseries.functions.columns import seconds_between
 from wardseries.operators.entities import distinct_roster, sample_entities
 from wardseries.operators.grid import entity_spans, kept_observations, regularise
 from wardseries.plans import pipelines
-from wardseries.session import fresh_location
+from wardseries.session import fresh_location, materialize
 from wardseries.sources.revisions import add_revision, last_revision, read_current
 from wardseries.sources.sinks import write_series, write_table, write_with_sample
 from wardseries.sources.tables import read_observations, read_roster, read_series
@@ -159,6 +159,11 @@ def append_new_admissions(spark: SparkSession, root: str, target: str, sample_ta
     return read_current(spark, target, *keys)
 
 
+def without_patients(rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """``rows`` of all other patients, left in their partitions and order while ``withdrawn`` is small enough to broadcast."""
+    return rows.join(withdrawn, on="PatientID", how="left_anti")
+
+
 def withdraw_patients(spark: SparkSession, tables: str, target: str, patients: DataFrame) -> DataFrame:
     """Write the seven stage tables under ``tables`` to ``target`` without any row of ``patients``.
 
@@ -168,11 +173,10 @@ def withdraw_patients(spark: SparkSession, tables: str, target: str, patients: D
     read: delete them once the new ones are in use. Until then a run that stopped can be
     repeated with another ``target``, and a run on the new tables removes nothing.
     """
-    withdrawn = patients.select("PatientID").distinct().checkpoint()
-    keys = {s.output: s.time for s in presets.SOURCES}
+    # Stored, so that Spark knows how few they are and shuffles no rows of the tables, which are clustered already.
+    withdrawn = materialize(patients.select("PatientID").distinct())
     for table in STAGE_TABLES:
-        kept = spark.read.parquet(os.path.join(tables, table)).join(withdrawn, on="PatientID", how="left_anti")
-        write_series(kept, os.path.join(target, table), "PatientID", keys.get(table, "DateTime"))
+        write_table(without_patients(spark.read.parquet(os.path.join(tables, table)), withdrawn), os.path.join(target, table))
     before = table_counts(spark, tables).withColumnRenamed("RowCount", "_before")
     return (before.join(table_counts(spark, target), "TableName")
             .select("TableName", (F.col("_before") - F.col("RowCount")).alias("RemovedRows"), F.col("RowCount").alias("RemainingRows")))
