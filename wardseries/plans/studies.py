@@ -17,12 +17,12 @@ from wardseries.operators.flags import flagged_rows
 from wardseries.operators.sequence import carry_forward
 from wardseries.plans import pipelines
 from wardseries.plans.analysis import flagged_series
-from wardseries.session import fresh_location, materialize
+from wardseries.session import fresh_location, materialize, tasks_for
 from wardseries.sources.tables import read_outcomes, read_roster
 
 # Patients whose positions fall in one block are numbered together.
 BLOCK_POSITIONS = 10_000
-FILE_ROWS = 2_000_000
+FILE_ROWS = 500_000
 
 
 def cohort_last_known(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +129,9 @@ def merged_roster_order(spark: SparkSession, root: str, path: str | None = None)
     block of positions, patient and day, so no task sees more than one block's
     patients or one patient's day.
     """
-    merged = materialize(pipelines.merge_sources(spark, root)).withColumn("_chunk", chunk_index("DateTime", presets.GRID.chunk_seconds))
+    merged = materialize(pipelines.merge_sources(spark, root))
+    tasks = tasks_for(merged)
+    merged = merged.withColumn("_chunk", chunk_index("DateTime", presets.GRID.chunk_seconds))
     positions = distinct_roster(read_roster(spark, root)).select(
         "PatientID", "Position", F.floor(F.col("Position") / BLOCK_POSITIONS).alias("_block"))
     counts = materialize(merged.groupBy("PatientID", "_chunk").agg(F.count("*").alias("_n")))
@@ -140,7 +142,7 @@ def merged_roster_order(spark: SparkSession, root: str, path: str | None = None)
     starts = (counts.withColumn("_day_start", _before(["PatientID"], ["_chunk"])).join(patients, "PatientID")
               .select("PatientID", "_chunk", (F.col("_start") + F.col("_day_start")).alias("_start")))
     place = F.row_number().over(Window.partitionBy("PatientID", "_chunk").orderBy("DateTime"))
-    numbered = (merged.join(starts, ["PatientID", "_chunk"]).withColumn("RowNumber", F.col("_start") + place)
+    numbered = (merged.repartition(tasks, "PatientID", "_chunk").join(starts, ["PatientID", "_chunk"]).withColumn("RowNumber", F.col("_start") + place)
                 .select("RowNumber", *[c for c in merged.columns if c != "_chunk"]))
     path = path or fresh_location(spark, "roster-order")
     files = merged.count() // FILE_ROWS + 1
