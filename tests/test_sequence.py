@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardseries.operators.flags import flag_nearby, shift
 from wardseries.operators.sequence import carry_forward, halo_window, row_index
+from wardseries.session import tasks_for
 
 START = dt.datetime(2010, 3, 28, 0, 0)
 
@@ -103,3 +104,9 @@ def test_chunk_index_ignores_session_time_zone(spark):
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
     assert row.a - row.b == 31
+
+
+def test_flags_take_as_many_tasks_as_rows_need(spark):
+    """Spark would merge these small shuffles into one task, whose memory would grow with the table."""
+    df = _series(spark)
+    assert flag_nearby(df, "x", 1.0, 3, 3, "f", "e", "t", 3600).rdd.getNumPartitions() == tasks_for(df) > 1

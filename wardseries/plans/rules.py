@@ -11,7 +11,7 @@ from wardseries.operators.entities import admitted_after
 from wardseries.operators.flags import keep_any_present
 from wardseries.operators.sequence import halo_window, row_index
 from wardseries.plans.pipelines import merge_sources
-from wardseries.session import materialize
+from wardseries.session import materialize, tasks_for
 from wardseries.sources.tables import read_roster
 
 
@@ -30,9 +30,10 @@ def ventilation_rule_study(spark: SparkSession, root: str, thresholds: tuple[flo
     frames = {f"_{r}": (r, r) for r in reaches} | {"_present": (rule.before, rule.after)}
     peaks = {name: lambda w, b=before, a=after: F.max(nan_to_null(rule.signal)).over(w.rowsBetween(-b, a))
              for name, (before, after) in frames.items()}
+    tasks = tasks_for(merged)
     rows = keep_any_present(halo_window(
-        row_index(merged, "PatientID", "DateTime", presets.GRID.chunk_seconds), "PatientID", "_idx",
-        max(1, rule.before, rule.after, *reaches), peaks), rule.key_columns)
+        row_index(merged, "PatientID", "DateTime", presets.GRID.chunk_seconds, tasks=tasks), "PatientID", "_idx",
+        max(1, rule.before, rule.after, *reaches), peaks, tasks=tasks), rule.key_columns)
 
     rules = [(float(t), r, f"_flagged_{i}_{r}") for i, t in enumerate(thresholds) for r in reaches]
     patients = rows.groupBy("PatientID").agg(
