@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import golden
 from wardseries import presets
+from wardseries.operators import entities
 from wardseries.operators.entities import sample_entities
 from wardseries.plans import incremental, pipelines
 from wardseries.plans.stats import trim_outliers
@@ -45,6 +46,18 @@ def test_last_revision_of_each_patient_counts(spark, scratch_dir):
     assert found == {1: 0.0, 2: 5.0, 4: 5.0}
 
 
+@pytest.mark.parametrize("sent", [entities.SENT_ENTITIES, 0])
+def test_current_rows_are_found_without_sorting_them(spark, scratch_dir, monkeypatch, sent):
+    """Else one task would sort all rows of many patients once Spark no longer broadcasts what says which are current."""
+    monkeypatch.setattr(entities, "SENT_ENTITIES", sent)
+    target = f"{scratch_dir}/table"
+    add_revision(rows(spark, [1, 2, 3]), target, rows(spark, [1, 2, 3]), *KEYS)
+    add_revision(rows(spark, [2], 5.0), target, rows(spark, [2, 3]), *KEYS)
+    current = read_current(spark, target, *KEYS)
+    assert {r.PatientID: r.Value for r in current.collect()} == {1: 0.0, 2: 5.0}
+    assert "SortMergeJoin" not in current._jdf.queryExecution().executedPlan().toString()
+
+
 def test_interrupted_revision_is_not_seen(spark, scratch_dir):
     target = f"{scratch_dir}/table"
     add_revision(rows(spark, [1]), target, rows(spark, [1]), *KEYS)

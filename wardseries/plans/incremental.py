@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardseries import presets
 from wardseries.functions.columns import seconds_between
-from wardseries.operators.entities import distinct_roster, sample_entities
+from wardseries.operators.entities import beside_series, distinct_roster, sample_entities
 from wardseries.operators.grid import entity_spans, kept_observations, regularise
 from wardseries.plans import pipelines
 from wardseries.session import fresh_location, materialize
@@ -151,7 +151,7 @@ def append_new_admissions(spark: SparkSession, root: str, target: str, sample_ta
     new = distinct_roster(roster).join(present, on="PatientID", how="left_anti").checkpoint()
     if not new.isEmpty():
         add_revision(pipelines.merge_sources(spark, root, presets.GRID, roster=new), target, new.select("PatientID"), *keys)
-    sampled = read_current(spark, sample_target, *keys).select("PatientID").distinct()
+    sampled = beside_series(materialize(read_current(spark, sample_target, *keys).select("PatientID").distinct()))
     due = sample_entities(read_current(spark, target, *keys), roster, stride).join(sampled, on="PatientID", how="left_anti")
     entities = due.select("PatientID").distinct().checkpoint()
     if not entities.isEmpty():
@@ -161,7 +161,7 @@ def append_new_admissions(spark: SparkSession, root: str, target: str, sample_ta
 
 def without_patients(rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """``rows`` of all other patients, left in their partitions and order while ``withdrawn`` is small enough to broadcast."""
-    return rows.join(withdrawn, on="PatientID", how="left_anti")
+    return rows.join(beside_series(withdrawn), on="PatientID", how="left_anti")
 
 
 def withdraw_patients(spark: SparkSession, tables: str, target: str, patients: DataFrame) -> DataFrame:

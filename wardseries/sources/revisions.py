@@ -19,11 +19,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardseries.operators.entities import beside_series
 from wardseries.session import materialize
-from wardseries.sources.sinks import write_series, write_table
+from wardseries.sources.sinks import ROWS_PER_FILE, write_series, write_table
 
 REVISION = "Revision"
-ROWS_PER_FILE = 500_000
 
 
 def last_revision(spark: SparkSession, path: str) -> int:
@@ -59,4 +59,4 @@ def read_current(spark: SparkSession, path: str, entity: str, time: str) -> Data
     """The current rows of all entities. What marks a complete revision is found by a filter pushed into the scan."""
     table = spark.read.parquet(path)
     last = table.where(F.col(time).isNull()).groupBy(entity).agg(F.max(REVISION).alias(REVISION))
-    return table.where(F.col(time).isNotNull()).join(last, on=[entity, REVISION], how="left_semi").drop(REVISION)
+    return table.where(F.col(time).isNotNull()).join(beside_series(last), on=[entity, REVISION], how="left_semi").drop(REVISION)

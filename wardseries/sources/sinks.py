@@ -16,6 +16,8 @@ from wardseries.specs import RosterSpec
 
 
 WRITE_MODES = ("errorifexists", "append", "ignore")
+#: About how many rows one task sorts and writes, for tables whose number of files is given.
+ROWS_PER_FILE = 500_000
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "zstd",
