@@ -1,11 +1,14 @@
 """Plans of the merge: every table is read once and its rows are shuffled once. Rows are made up."""
 
+import re
+
 import pytest
 
 from tests import golden
+from wardseries.operators import entities
 from wardseries.operators.combine import align
 from wardseries.operators.grid import regularise, regularise_together
-from wardseries.plans import pipelines
+from wardseries.plans import analysis, pipelines
 from wardseries.presets import GRID, LAB, MONITOR
 from wardseries.session import tasks_for
 from wardseries.sources.tables import read_observations, read_roster
@@ -22,6 +25,29 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@pytest.fixture()
+def large_roster(spark):
+    """Lets Spark take every table for too large to be broadcast by itself."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    yield
+    spark.conf.set(threshold, before)
+
+
+@pytest.mark.parametrize("sent", [entities.SENT_ENTITIES, 0])
+@pytest.mark.parametrize("job", [
+    analysis.merged_key_provenance,
+])
+def test_the_roster_is_joined_without_sorting_a_patients_readings(spark, case, large_roster, monkeypatch, job, sent):
+    """One long stay can hold a tenth of all readings. More patients than are sent to all tasks give the same rows."""
+    expected = sorted(job(spark, case).collect(), key=str)
+    monkeypatch.setattr(entities, "SENT_ENTITIES", sent)
+    found = job(spark, case)
+    assert sorted(found.collect(), key=str) == expected != []
+    assert not re.search(r"SortMergeJoin \[PatientID#\d+L?\]", final_plan(found))
+
+
 def test_merge_reads_each_table_once(spark, case):
     plan = final_plan(pipelines.merge_sources(spark, case))
     assert "ReusedExchange" in plan or "ReusedQueryStage" in plan
