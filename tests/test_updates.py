@@ -9,6 +9,7 @@ from tests import golden
 from wardseries import presets
 from wardseries.operators import entities
 from wardseries.operators.entities import sample_entities
+from wardseries.operators.grid import regularise
 from wardseries.plans import incremental, pipelines
 from wardseries.plans.stats import trim_outliers
 from wardseries.sources.revisions import add_revision, last_revision, read_current
@@ -58,6 +59,16 @@ def test_current_rows_are_found_without_sorting_them(spark, scratch_dir, monkeyp
     assert "SortMergeJoin" not in current._jdf.queryExecution().executedPlan().toString()
 
 
+def test_late_readings_are_folded_in_without_sorting_the_grid(spark, scratch_dir, case):
+    target, cut = f"{scratch_dir}/grid", "2010-03-01 10:03:00"
+    early = spark.read.parquet(table_path(case, "monvals")).where(F.col("Entertime") <= F.lit(cut).cast("timestamp_ntz"))
+    roster = read_roster(spark, case)
+    add_revision(regularise(early, roster, presets.MONITOR), target, roster.select("PatientID"), "PatientID", "Datetime")
+    found = incremental.upsert_late_readings(spark, case, target, cut)
+    assert content(found) == content(pipelines.regularise_monitor(spark, case)) != content(early)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_interrupted_revision_is_not_seen(spark, scratch_dir):
     target = f"{scratch_dir}/table"
     add_revision(rows(spark, [1]), target, rows(spark, [1]), *KEYS)
