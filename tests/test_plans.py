@@ -40,6 +40,7 @@ def large_roster(spark):
     analysis.merged_key_provenance,
     analysis.merged_variable_coverage,
     analysis.export_merged_long,
+    pipelines.regularise_monitor,
 ])
 def test_the_roster_is_joined_without_sorting_a_patients_readings(spark, case, large_roster, monkeypatch, job, sent):
     """One long stay can hold a tenth of all readings. More patients than are sent to all tasks give the same rows."""
