@@ -8,7 +8,7 @@ from tests import golden
 from wardseries.operators import entities
 from wardseries.operators.combine import align
 from wardseries.operators.grid import regularise, regularise_together
-from wardseries.plans import analysis, pipelines
+from wardseries.plans import analysis, pipelines, readings
 from wardseries.presets import GRID, LAB, MONITOR
 from wardseries.session import tasks_for
 from wardseries.sources.tables import read_observations, read_roster
@@ -41,6 +41,7 @@ def large_roster(spark):
     analysis.merged_variable_coverage,
     analysis.export_merged_long,
     pipelines.regularise_monitor,
+    readings.hourly_means_sparse,
 ])
 def test_the_roster_is_joined_without_sorting_a_patients_readings(spark, case, large_roster, monkeypatch, job, sent):
     """One long stay can hold a tenth of all readings. More patients than are sent to all tasks give the same rows."""
