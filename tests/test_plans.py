@@ -8,7 +8,7 @@ from tests import golden
 from wardseries.operators import entities
 from wardseries.operators.combine import align
 from wardseries.operators.grid import regularise, regularise_together
-from wardseries.plans import analysis, pipelines, readings
+from wardseries.plans import analysis, pipelines, readings, studies
 from wardseries.presets import GRID, LAB, MONITOR
 from wardseries.session import tasks_for
 from wardseries.sources.tables import read_observations, read_roster
@@ -52,6 +52,15 @@ def test_the_roster_is_joined_without_sorting_a_patients_readings(spark, case, l
     assert not re.search(r"SortMergeJoin \[PatientID#\d+L?\]", final_plan(found))
 
 
+def test_releases_are_compared_by_as_many_tasks_as_their_rows_need(spark, case, large_roster, monkeypatch):
+    monkeypatch.setattr(studies, "tasks_for", lambda *tables: 23)
+    found = studies.cohort_release_diff(spark, case, "2010-03-01 10:05:30")
+    assert [tuple(r) for r in found.collect()] == [(7, "changed", 1, 0, 0)]
+    plan = final_plan(found)
+    assert len(re.findall(r"hashpartitioning\(PatientID#\d+L?, DateTime#\d+, 23\), REPARTITION_BY_NUM", plan)) == 2
+    assert not re.search(r"SortMergeJoin \[PatientID#\d+L?\]", plan)
+
+
 def test_merge_reads_each_table_once(spark, case):
     plan = final_plan(pipelines.merge_sources(spark, case))
     assert "ReusedExchange" in plan or "ReusedQueryStage" in plan

@@ -105,7 +105,9 @@ def cohort_release_diff(spark: SparkSession, root: str, entered_by: str = "2012-
     for c, kind in cells:
         changed = changed | _differs(F.col("_old")[c], F.col("_new")[c], kind)
     in_old, in_new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
-    return (old.join(new, keys, "full_outer").groupBy("PatientID")
+    # Sorted for the join by tasks whose share doesn't grow with the releases.
+    tasks = tasks_for(old, new)
+    return (old.repartition(tasks, *keys).join(new.repartition(tasks, *keys), keys, "full_outer").groupBy("PatientID")
             .agg(F.count_if(~in_old).alias("AddedRows"), F.count_if(~in_new).alias("RemovedRows"),
                  F.count_if(in_old & in_new & changed).alias("ChangedRows"),
                  F.max(in_old).alias("_was_in"), F.max(in_new).alias("_is_in"))
