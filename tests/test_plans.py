@@ -8,7 +8,7 @@ from tests import golden
 from wardseries.operators import entities
 from wardseries.operators.combine import align
 from wardseries.operators.grid import regularise, regularise_together
-from wardseries.plans import analysis, pipelines, readings, studies
+from wardseries.plans import analysis, pipelines, readings, research, studies
 from wardseries.presets import GRID, LAB, MONITOR
 from wardseries.session import tasks_for
 from wardseries.sources.tables import read_observations, read_roster
@@ -61,6 +61,12 @@ def test_releases_are_compared_by_as_many_tasks_as_their_rows_need(spark, case,
     assert not re.search(r"SortMergeJoin \[PatientID#\d+L?\]", plan)
 
 
+def test_a_release_is_written_by_as_many_tasks_as_its_rows_need(spark, case, large_roster, monkeypatch, scratch_dir):
+    monkeypatch.setattr(research, "ROWS_PER_FILE", 1)
+    release = research.cohort_research_release(spark, case, f"{scratch_dir}/release", f"{scratch_dir}/key")
+    assert release.count() == 4 and len(release.inputFiles()) >= 4
+
+
 def test_merge_reads_each_table_once(spark, case):
     plan = final_plan(pipelines.merge_sources(spark, case))
     assert "ReusedExchange" in plan or "ReusedQueryStage" in plan
