@@ -12,6 +12,7 @@ from wardseries.operators.entities import sample_entities
 from wardseries.operators.grid import regularise
 from wardseries.plans import incremental, pipelines
 from wardseries.plans.stats import trim_outliers
+from wardseries.sources import revisions
 from wardseries.sources.revisions import add_revision, last_revision, read_current
 from wardseries.sources.sinks import write_series
 from wardseries.sources.tables import read_roster, table_path
@@ -69,6 +70,27 @@ def test_late_readings_are_folded_in_without_sorting_the_grid(spark, scratch_dir
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture()
+def no_wide_shuffle(monkeypatch):
+    """Refuses to shuffle and sort the rows of a finished grid, of which a task would hold very many."""
+    def refuse(*args, **options):
+        raise AssertionError("the grid's rows are shuffled again")
+
+    monkeypatch.setattr(revisions, "write_series", refuse)
+
+
+def test_late_readings_are_written_without_shuffling_the_grid(spark, scratch_dir, case, no_wide_shuffle):
+    target, cut = f"{scratch_dir}/grid", "2010-03-01 10:03:00"
+    early = spark.read.parquet(table_path(case, "monvals")).where(F.col("Entertime") <= F.lit(cut).cast("timestamp_ntz"))
+    patients = read_roster(spark, case).select("PatientID")
+    grid = regularise(early, patients, presets.MONITOR, cluster=True)
+    add_revision(grid, target, patients, "PatientID", "Datetime", clustered_rows=True)
+    found = incremental.upsert_late_readings(spark, case, target, cut)
+    assert content(found) == content(pipelines.regularise_monitor(spark, case)) != content(grid)
+    # One file for a small update's rows and one for the patients that they complete.
+    assert len([f for f in found.inputFiles() if "Revision=2" in f]) == 2
+
+
 def test_interrupted_revision_is_not_seen(spark, scratch_dir):
     target = f"{scratch_dir}/table"
     add_revision(rows(spark, [1]), target, rows(spark, [1]), *KEYS)

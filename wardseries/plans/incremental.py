@@ -106,7 +106,7 @@ def resume_regularise(spark: SparkSession, root: str, target: str, spec: SourceS
     obs = read_observations(spark, root, spec.name, (entity, time, spec.variable, spec.value))
     if not last_revision(spark, target):
         nobody = expected.select(entity).limit(0)
-        add_revision(regularise(obs, nobody.withColumnRenamed(entity, "PatientID"), spec, grid), target, nobody, entity, time)
+        add_revision(regularise(obs, nobody.withColumnRenamed(entity, "PatientID"), spec, grid, cluster=True), target, nobody, entity, time, clustered_rows=True)
     have = read_current(spark, target, entity, time).groupBy(entity).agg(
         F.count(F.lit(1)).alias("_n"), F.countDistinct(time).alias("_keys"), F.min(time).alias("_lo"), F.max(time).alias("_hi"))
     complete = ((F.col("_n") == F.col("_rows")) & (F.col("_keys") == F.col("_rows"))
@@ -114,7 +114,8 @@ def resume_regularise(spark: SparkSession, root: str, target: str, spec: SourceS
     due = (expected.join(have, on=entity, how="full").where(~F.coalesce(complete, F.lit(False)))
            .select(F.col(entity).alias("PatientID")).checkpoint())
     if not due.isEmpty():
-        add_revision(regularise(obs, due.join(read_roster(spark, root), "PatientID", "left_semi"), spec, grid), target, due, entity, time)
+        rows = regularise(obs, due.join(read_roster(spark, root), "PatientID", "left_semi"), spec, grid, cluster=True)
+        add_revision(rows, target, due, entity, time, clustered_rows=True)
     return read_current(spark, target, entity, time)
 
 
@@ -132,7 +133,7 @@ def upsert_late_readings(spark: SparkSession, root: str, target: str, cut: str,
     late = kept_observations(obs.where(F.col("Entertime") > F.lit(cut).cast("timestamp_ntz")), roster, spec)
     affected = late.select(F.col(entity).alias("PatientID")).distinct().checkpoint()
     if not affected.isEmpty():
-        add_revision(regularise(obs.drop("Entertime"), affected, spec, grid), target, affected, entity, time)
+        add_revision(regularise(obs.drop("Entertime"), affected, spec, grid, cluster=True), target, affected, entity, time, clustered_rows=True)
     return read_current(spark, target, entity, time)
 
 

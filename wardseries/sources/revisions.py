@@ -37,18 +37,23 @@ def last_revision(spark: SparkSession, path: str) -> int:
     return table.agg(F.max(REVISION)).first()[0] or 1
 
 
-def add_revision(rows: DataFrame, path: str, entities: DataFrame, entity: str, time: str) -> None:
+def add_revision(rows: DataFrame, path: str, entities: DataFrame, entity: str, time: str, clustered_rows: bool = False) -> None:
     """Make ``rows`` the complete rows of every entity in ``entities``; creates the table if it is missing.
 
     ``rows`` holds no other entities and no missing times. Both may be empty; a table
     created without rows has its columns all the same. ``entities`` is read after
     ``rows`` is written, so it must not depend on what the table holds at that time.
+    ``clustered_rows`` says that ``rows`` come clustered by entity and time. They are then
+    written as they come, while others are shuffled in full width.
     """
     spark = rows.sparkSession
     folder = f"{path}/{REVISION}={last_revision(spark, path) + 1}"
-    # Clustering reads its input twice, and grids compress so well that only a count of rows bounds what a task sorts.
-    rows = materialize(rows)
-    write_series(rows, folder, entity, time, files=math.ceil(rows.count() / ROWS_PER_FILE) or 1)
+    if clustered_rows:
+        write_table(rows, folder)
+    else:
+        # Clustering reads its input twice, and grids compress so well that only a count of rows bounds what a task sorts.
+        rows = materialize(rows)
+        write_series(rows, folder, entity, time, files=math.ceil(rows.count() / ROWS_PER_FILE) or 1)
     listed = entities.select(F.col(entities.columns[0]).alias(entity)).distinct()
     complete = listed.select(*[F.col(entity) if f.name == entity else F.lit(None).cast(f.dataType).alias(f.name)
                                for f in rows.schema.fields])
