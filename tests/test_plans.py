@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests import golden
+from wardseries import session
 from wardseries.operators import entities
 from wardseries.operators.combine import align
 from wardseries.operators.grid import regularise, regularise_together
@@ -52,6 +53,21 @@ def test_the_roster_is_joined_without_sorting_a_patients_readings(spark, case, l
     assert not re.search(r"SortMergeJoin \[PatientID#\d+L?\]", final_plan(found))
 
 
+@pytest.mark.parametrize("job", [
+    analysis.merged_variable_coverage,
+])
+def test_tasks_that_read_many_rows_do_not_hold_them(spark, case, monkeypatch, job):
+    """With many partitions Spark holds what a task shuffles, so rows of files that pack many go through fewer first."""
+    expected = sorted(job(spark, case).collect(), key=str)
+    monkeypatch.setattr(session, "UNHELD_PARTITIONS", 2)
+    monkeypatch.setattr(session, "ROWS_HELD", 0)
+    found = job(spark, case)
+    assert sorted(found.collect(), key=str) == expected != []
+    plan = final_plan(found)
+    assert re.search(r"hashpartitioning\(PatientID#\d+L?, \w*[tT]ime#\d+, 2\), REPARTITION_BY_NUM", plan)
+    assert plan.count("monvals.parquet") == 1
+
+
 def test_releases_are_compared_by_as_many_tasks_as_their_rows_need(spark, case, large_roster, monkeypatch):
     monkeypatch.setattr(studies, "tasks_for", lambda *tables: 23)
     found = studies.cohort_release_diff(spark, case, "2010-03-01 10:05:30")
