@@ -91,6 +91,13 @@ def test_late_readings_are_written_without_shuffling_the_grid(spark, scratch_dir
     assert len([f for f in found.inputFiles() if "Revision=2" in f]) == 2
 
 
+def test_streamed_readings_are_written_without_shuffling_the_grid(spark, scratch_dir, case, no_wide_shuffle):
+    target, folder = f"{scratch_dir}/grid", f"{scratch_dir}/feed"
+    spark.read.parquet(table_path(case, "monvals")).repartition(2).write.parquet(table_path(folder, "monvals"))
+    jobs.regularise_stream(spark, folder, read_roster(spark, case), target, f"{scratch_dir}/progress", files_per_batch=1).awaitTermination()
+    assert content(read_current(spark, target, "PatientID", "Datetime")) == content(pipelines.regularise_monitor(spark, case)) != []
+
+
 def test_interrupted_revision_is_not_seen(spark, scratch_dir):
     target = f"{scratch_dir}/table"
     add_revision(rows(spark, [1]), target, rows(spark, [1]), *KEYS)

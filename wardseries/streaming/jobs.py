@@ -69,21 +69,22 @@ def touched_patients(batch: DataFrame, roster: DataFrame, specs: tuple[SourceSpe
 
 def patient_stream(spark: SparkSession, folder: str, roster: DataFrame, target: str, checkpoint: str, specs: tuple[SourceSpec, ...],
                    recompute: Callable[[DataFrame], DataFrame], time: str = "DateTime", available_now: bool = True,
-                   files_per_batch: int = 8) -> StreamingQuery:
+                   files_per_batch: int = 8, clustered_rows: bool = False) -> StreamingQuery:
     """Keep the table at ``target`` equal to ``recompute`` over all patients while their rows arrive.
 
     ``recompute`` takes a roster of some patients and returns all their rows. A
     patient for whom it returns none leaves the table. ``target`` is created with its
-    columns before the first batch.
+    columns before the first batch. ``clustered_rows`` says that the rows come clustered by
+    patient and time, so that they need not be shuffled again.
     """
     if not last_revision(spark, target):
         nobody = roster.limit(0)
-        add_revision(recompute(nobody), target, nobody.select("PatientID"), "PatientID", time)
+        add_revision(recompute(nobody), target, nobody.select("PatientID"), "PatientID", time, clustered_rows)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         due = materialize(roster.join(touched_patients(batch, roster, specs), on="PatientID", how="left_semi"))
         if not due.isEmpty():
-            add_revision(recompute(due), target, due.select("PatientID"), "PatientID", time)
+            add_revision(recompute(due), target, due.select("PatientID"), "PatientID", time, clustered_rows)
 
     return _start(long_stream(spark, folder, tuple(s.name for s in specs), files_per_batch), process, checkpoint, available_now)
 
@@ -92,7 +93,8 @@ def regularise_stream(spark: SparkSession, folder: str, roster: DataFrame, targe
                       spec: SourceSpec = presets.MONITOR, **options) -> StreamingQuery:
     """Keep the grid of one source current; at the end it equals the grid over the whole table."""
     return patient_stream(spark, folder, roster, target, checkpoint, (spec,),
-                          lambda due: pipelines.regularise_source(spark, folder, spec, roster=due), spec.time, **options)
+                          lambda due: pipelines.regularise_source(spark, folder, spec, roster=due, cluster=True), spec.time,
+                          clustered_rows=True, **options)
 
 
 def ventilation_flag_stream(spark: SparkSession, folder: str, roster: DataFrame, target: str, checkpoint: str,
