@@ -56,6 +56,9 @@ def test_the_roster_is_joined_without_sorting_a_patients_readings(spark, case, l
 @pytest.mark.parametrize("job", [
     analysis.merged_variable_coverage,
     analysis.export_merged_long,
+    readings.hourly_means_sparse,
+    readings.minute_means_long,
+    analysis.spo2_channel_agreement,
 ])
 def test_tasks_that_read_many_rows_do_not_hold_them(spark, case, monkeypatch, job):
     """With many partitions Spark holds what a task shuffles, so rows of files that pack many go through fewer first."""

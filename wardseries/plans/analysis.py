@@ -19,7 +19,7 @@ from wardseries.operators.grid import bucket_means, entity_spans, kept_observati
 from wardseries.operators.sequence import halo_window, row_index
 from wardseries.plans import pipelines
 from wardseries.plans.readings import busiest_patient
-from wardseries.session import materialize, tasks_for
+from wardseries.session import materialize, ready_to_shuffle, tasks_for
 from wardseries.sources.tables import read_long, read_observations, read_roster
 from wardseries.specs import GridSpec, SourceSpec
 
@@ -27,9 +27,9 @@ SOURCE_NAMES = {"monvals": presets.MONITOR, "dervals": presets.DERIVED, "labres"
                 "observrec": presets.OBSERVED}
 
 
-def _kept(spark: SparkSession, root: str, spec: SourceSpec, roster: DataFrame) -> DataFrame:
+def _kept(spark: SparkSession, root: str, spec: SourceSpec, roster: DataFrame, tasks: int = 1) -> DataFrame:
     obs = read_observations(spark, root, spec.name, (spec.entity, spec.time, spec.variable, spec.value))
-    return kept_observations(obs, roster, spec)
+    return kept_observations(ready_to_shuffle(obs, tasks, spec.entity, spec.time), roster, spec)
 
 
 def merged_value_columns() -> list[str]:
@@ -158,8 +158,8 @@ def spo2_channel_agreement(spark: SparkSession, root: str) -> DataFrame:
     used directly, without the dense grid.
     """
     spec = presets.MONITOR
-    kept = _kept(spark, root, spec, read_roster(spark, root))
-    means = bucket_means(kept, spec, presets.GRID, tasks_for(read_observations(spark, root, spec.name)))
+    tasks = tasks_for(read_observations(spark, root, spec.name))
+    means = bucket_means(_kept(spark, root, spec, read_roster(spark, root), tasks), spec, presets.GRID, tasks)
     diff = F.abs(F.col("4000") - F.col("8280"))
     return (means.where(F.col("4000").isNotNull() & F.col("8280").isNotNull())
                  .groupBy("PatientID")

@@ -10,7 +10,7 @@ from wardseries.functions.columns import bucket_start
 from wardseries.operators.clean import collapse_duplicates, drop_missing, keep_variables
 from wardseries.operators.entities import restrict_to_roster
 from wardseries.operators.grid import bucket_means, pivot_wide
-from wardseries.session import tasks_for
+from wardseries.session import ready_to_shuffle, tasks_for
 from wardseries.sources import schemas
 from wardseries.sources.tables import read_catalogue, read_long, read_observations, read_roster
 from wardseries.specs import GridSpec
@@ -35,10 +35,11 @@ def patient_monitor_readings(spark: SparkSession, root: str, patient: int | None
     return monvals.where(F.col("PatientID") == target)
 
 
-def kept_monitor_rows(spark: SparkSession, root: str, columns=MONITOR_COLUMNS) -> DataFrame:
-    """Monitor rows with a valid value, a listed variable and a roster patient."""
+def kept_monitor_rows(spark: SparkSession, root: str, columns=MONITOR_COLUMNS, tasks: int = 1) -> DataFrame:
+    """Monitor rows with a valid value, a listed variable and a roster patient, to be shuffled into ``tasks`` partitions if given."""
     spec = presets.MONITOR
-    rows = keep_variables(drop_missing(read_observations(spark, root, "monvals", columns)), spec.variables)
+    stored = ready_to_shuffle(read_observations(spark, root, "monvals", columns), tasks, "PatientID", "Datetime")
+    rows = keep_variables(drop_missing(stored), spec.variables)
     return restrict_to_roster(rows, read_roster(spark, root))
 
 
@@ -62,9 +63,10 @@ def pivot_exact_times(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_means_sparse(spark: SparkSession, root: str) -> DataFrame:
     """Hourly means of the listed monitor variables, only for hours holding data."""
-    kept = kept_monitor_rows(spark, root, ("PatientID", "Datetime", "VariableID", "Value"))
     spec = presets.MONITOR
-    means = bucket_means(kept, spec, GridSpec(step_seconds=3600), tasks_for(read_observations(spark, root, spec.name)))
+    tasks = tasks_for(read_observations(spark, root, spec.name))
+    kept = kept_monitor_rows(spark, root, ("PatientID", "Datetime", "VariableID", "Value"), tasks)
+    means = bucket_means(kept, spec, GridSpec(step_seconds=3600), tasks)
     return means.select("PatientID", F.col("Datetime").alias("Hour"), *spec.columns)
 
 
@@ -76,9 +78,10 @@ def minute_means_long(spark: SparkSession, root: str) -> DataFrame:
     """
     long = read_long(spark, root, tables=tuple(schemas.OBSERVATION_TABLES),
                      columns=("Source", "PatientID", "Time", "VariableID", "Value"))
-    kept = restrict_to_roster(long.where(F.col("Value").isNotNull()), read_roster(spark, root))
+    tasks = tasks_for(long)
+    kept = restrict_to_roster(ready_to_shuffle(long, tasks, "PatientID", "Time").where(F.col("Value").isNotNull()), read_roster(spark, root))
     per_time = (kept.withColumn("Minute", bucket_start("Time", 60))
-                    .repartition(tasks_for(long), "PatientID", "Minute")
+                    .repartition(tasks, "PatientID", "Minute")
                     .groupBy("Source", "PatientID", "VariableID", "Minute", "Time")
                     .agg(F.avg("Value").alias("_m"), F.count(F.lit(1)).alias("_n")))
     return (per_time.groupBy("Source", "PatientID", "VariableID", "Minute")
