@@ -72,6 +72,14 @@ def test_tasks_that_read_many_rows_do_not_hold_them(spark, case, monkeypatch, jo
     assert plan.count("monvals.parquet") == 1
 
 
+def test_one_crowded_file_among_small_ones_counts(spark, monkeypatch):
+    """A task that reads very many rows holds them, however few the others read."""
+    monkeypatch.setattr(session, "ROWS_HELD", 50)
+    small, crowded = spark.range(0, 70, 1, 7), spark.range(70, 170, 1, 1)
+    assert session.ready_to_shuffle(small.union(crowded), 201, "id").rdd.getNumPartitions() == session.UNHELD_PARTITIONS
+    assert session.ready_to_shuffle(small, 201, "id").rdd.getNumPartitions() == 7
+
+
 def test_releases_are_compared_by_as_many_tasks_as_their_rows_need(spark, case, large_roster, monkeypatch):
     monkeypatch.setattr(studies, "tasks_for", lambda *tables: 23)
     found = studies.cohort_release_diff(spark, case, "2010-03-01 10:05:30")
