@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import golden
 from wardseries import session
@@ -12,7 +13,7 @@ from wardseries.operators.grid import regularise, regularise_together
 from wardseries.plans import analysis, pipelines, readings, research, studies
 from wardseries.presets import GRID, LAB, MONITOR
 from wardseries.session import tasks_for
-from wardseries.sources.tables import read_observations, read_roster
+from wardseries.sources.tables import read_observations, read_roster, table_path
 
 
 @pytest.fixture()
@@ -89,6 +90,30 @@ def test_releases_are_compared_by_as_many_tasks_as_their_rows_need(spark, case,
     assert not re.search(r"SortMergeJoin \[PatientID#\d+L?\]", plan)
 
 
+def test_releases_are_built_only_for_patients_with_later_readings(spark, case, monkeypatch):
+    merge, merged = pipelines.merge_sources, []
+
+    def noted(*args, **options):
+        merged.append(merge(*args, **options))
+        return merged[-1]
+
+    monkeypatch.setattr(pipelines, "merge_sources", noted)
+    assert studies.cohort_release_diff(spark, case, "2010-03-01 10:05:30").count() == 1
+    assert [{r.PatientID for r in rows.select("PatientID").distinct().collect()} for rows in merged] == [{7}, {7}]
+
+
+def test_readings_without_an_entry_time_are_only_in_the_newer_release(spark, case, scratch_dir):
+    """The result is also right where no patient has later readings, and where rows are repeated."""
+    assert studies.cohort_release_diff(spark, case, "2010-03-02 00:00:00").collect() == []
+    for name in ("generaldata", "monvals", "dervals", "labres", "observrec"):
+        table = spark.read.parquet(table_path(case, name))
+        if name == "labres":
+            table = table.union(table).withColumn("Entertime", F.lit(None).cast("timestamp_ntz"))
+        table.write.parquet(table_path(f"{scratch_dir}/undated", name))
+    found = studies.cohort_release_diff(spark, f"{scratch_dir}/undated", "2010-03-02 00:00:00")
+    assert [tuple(r) for r in found.collect()] == [(7, "changed", 1, 0, 0)]
+
+
 def test_a_release_is_written_by_as_many_tasks_as_its_rows_need(spark, case, large_roster, monkeypatch, scratch_dir):
     monkeypatch.setattr(research, "ROWS_PER_FILE", 1)
     release = research.cohort_research_release(spark, case, f"{scratch_dir}/release", f"{scratch_dir}/key")

cohort_release_diff: build releases only for patients with later readings

Symptom: Comparing two data releases cost twice a full cohort build, however few readings the newer release added.
Evidence: Half of the rows merged and flagged belonged to patients whose readings were all archived before the earlier release, so both sides were equal.
Fix: Patients with readings that the earlier release lacks are found first, by one filtered scan, and both releases are merged and flagged for them alone.
Effect: at 1 GB of input CPU 1735 -> 1081 s, shuffle 4.07 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.56 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 7601 -> 4001 s, shuffle 24.87 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 26.13 -> 27.30 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 369 -> 349 MB; with hot keys, at 1 GB of input CPU 1608 -> 1079 s, shuffle 4.04 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.57 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -7,6 +7,8 @@ a patient's series into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +16,12 @@ from wardseries import presets
 from wardseries.functions.columns import add_seconds, chunk_index, seconds_between
 from wardseries.operators.entities import admitted_after, distinct_roster
 from wardseries.operators.flags import flagged_rows
+from wardseries.operators.grid import kept_observations
 from wardseries.operators.sequence import carry_forward
 from wardseries.plans import pipelines
 from wardseries.plans.analysis import flagged_series
 from wardseries.session import fresh_location, materialize, tasks_for
-from wardseries.sources.tables import read_outcomes, read_roster
+from wardseries.sources.tables import read_observations, read_outcomes, read_roster
 
 # Patients whose positions fall in one block are numbered together.
 BLOCK_POSITIONS = 10_000
@@ -92,12 +95,27 @@ def _differs(a: Column, b: Column, kind: str) -> Column:
     return unequal & F.coalesce(F.abs(a - b) > F.greatest(F.abs(a), F.abs(b)) * 1e-9, F.lit(True))
 
 
+def patients_with_later_readings(spark: SparkSession, root: str, roster: DataFrame, entered_by: str) -> DataFrame:
+    """Patients of ``roster`` with a reading that feeds a grid and was not archived by ``entered_by``."""
+    later = F.col("Entertime").isNull() | (F.col("Entertime") > F.lit(entered_by).cast("timestamp_ntz"))
+    parts = []
+    for spec in presets.SOURCES:
+        readings = read_observations(spark, root, spec.name, (spec.entity, spec.time, "Entertime", spec.variable, spec.value))
+        parts.append(kept_observations(readings.where(later), roster, spec, presets.ROSTER).select(F.col(spec.entity).alias("PatientID")))
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 def cohort_release_diff(spark: SparkSession, root: str, entered_by: str = "2012-04-01 00:00:00") -> DataFrame:
-    """Patients whose cohort rows differ between the readings archived by ``entered_by`` and all readings."""
+    """Patients whose cohort rows differ between the readings archived by ``entered_by`` and all readings.
+
+    A patient's cohort rows depend on that patient's readings alone, so both releases are
+    built only for patients with readings that the earlier one lacks.
+    """
     eligible = admitted_after(read_roster(spark, root), presets.COHORT.cutoff, presets.ROSTER)
-    earlier = pipelines.merge_sources(spark, root, roster=eligible, entered_by=entered_by)
+    touched = materialize(patients_with_later_readings(spark, root, eligible, entered_by))
+    earlier = pipelines.merge_sources(spark, root, roster=touched, entered_by=entered_by)
     keys = ["PatientID", "DateTime"]
-    new = pipelines.ventilation_cohort(spark, root)
+    new = pipelines.ventilation_cohort(spark, root, pipelines.merge_sources(spark, root, roster=touched))
     cells = [(c, kind) for c, kind in new.dtypes if c not in keys]
     old, new = (release.select(*keys, F.struct(*[c for c, _ in cells]).alias(name)) for release, name in (
         (pipelines.ventilation_cohort(spark, root, earlier), "_old"), (new, "_new")))
