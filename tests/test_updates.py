@@ -98,6 +98,20 @@ def test_streamed_readings_are_written_without_shuffling_the_grid(spark, scratch
     assert content(read_current(spark, target, "PatientID", "Datetime")) == content(pipelines.regularise_monitor(spark, case)) != []
 
 
+def test_a_batch_of_all_sources_is_read_once(spark, case):
+    """Rows of a batch come from a finished plan, which runs again wherever the batch is used."""
+    at = dt.datetime(2010, 3, 1, 10)
+    batch = spark.createDataFrame([
+        ("monvals", 7, at, 2010, 40.0), ("monvals", 7, at, 2010, 40.0), ("labres", 9, at, 20000700, 11.0), ("monvals", 99, at, 2010, 40.0),
+        # Listed for another source, without a value, without a time, and without a patient.
+        ("monvals", 8, at, 20000700, 11.0), ("monvals", 8, at, 2010, None), ("monvals", 8, at, 2010, float("nan")),
+        ("monvals", 8, None, 2010, 40.0), ("monvals", None, at, 2010, 40.0), (None, 8, at, 2010, 40.0), ("monvals", 8, at, None, 40.0),
+    ], "Source string, PatientID bigint, Time timestamp_ntz, VariableID bigint, Value double")
+    found = jobs.touched_patients(batch, read_roster(spark, case), presets.SOURCES)
+    assert content(found) == [(7,), (9,)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Scan ExistingRDD") == 1
+
+
 def test_interrupted_revision_is_not_seen(spark, scratch_dir):
     target = f"{scratch_dir}/table"
     add_revision(rows(spark, [1]), target, rows(spark, [1]), *KEYS)

@@ -18,6 +18,9 @@ ordinary streaming aggregation whose changed counts are added in the same way.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardseries import presets
 from wardseries.functions.columns import bucket_start, seconds_between
+from wardseries.operators.clean import typed_ids
 from wardseries.operators.entities import admitted_after
 from wardseries.operators.grid import kept_observations
 from wardseries.plans import pipelines
@@ -58,13 +62,15 @@ def _start(stream: DataFrame, process: Callable, checkpoint: str, available_now:
 
 
 def touched_patients(batch: DataFrame, roster: DataFrame, specs: tuple[SourceSpec, ...]) -> DataFrame:
-    """Roster patients with a kept row in a batch of long rows."""
-    ids = None
-    for spec in specs:
-        rows = batch.where(F.col("Source") == spec.name).select(spec.entity, F.col("Time").alias(spec.time), spec.variable, spec.value)
-        part = kept_observations(rows, roster, spec).select(F.col(spec.entity).alias("PatientID"))
-        ids = part if ids is None else ids.unionByName(part)
-    return ids.distinct()
+    """Roster patients with a kept row in a batch of long rows.
+
+    Spark pushes no filter into a batch and reads its files again for each use, so one
+    filter serves all sources.
+    """
+    spec = replace(specs[0], variables=tuple(v for s in specs for v in s.variables))
+    listed = reduce(or_, [(F.col("Source") == s.name) & F.col(s.variable).isin(typed_ids(batch, s.variable, s.variables)) for s in specs])
+    rows = batch.where(listed).select(spec.entity, F.col("Time").alias(spec.time), spec.variable, spec.value)
+    return kept_observations(rows, roster, spec).select(F.col(spec.entity).alias("PatientID")).distinct()
 
 
 def patient_stream(spark: SparkSession, folder: str, roster: DataFrame, target: str, checkpoint: str, specs: tuple[SourceSpec, ...],
